@@ -94,11 +94,15 @@ def decode_all_topics(spark: SparkSession, messages: DataFrame, registry: REG.Re
     decoded rows and the table path.
     """
     summaries = []
-    topics = sorted(s[: -len("-value")] for s in registry.latest if s.endswith("-value"))
+    present = {r.topic for r in messages.groupBy("topic").count().limit(10_000).collect()}
+    topics = sorted(s[: -len("-value")] for s in registry.latest
+                    if s.endswith("-value") and s[: -len("-value")] in present)
     for topic in topics:
         path = f"{out_folder}/{topic}"
-        decoded = M.decode_topic(messages, registry, topic,
-                                 keep=["topic", "partition", "offset", "timestamp", "schema_id"])
+        reader = M.reader_node(registry, topic)
+        own = {n for n, _ in reader["fields"]} if reader["type"] == "record" else set()
+        keep = [c for c in ("topic", "partition", "offset", "timestamp", "schema_id") if c not in own]
+        decoded = M.decode_topic(messages, registry, topic, keep=keep)
         decoded.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(path)
         table = spark.read.parquet(path)
         version = registry.latest[REG.subject_for(topic)][0]
