@@ -27,3 +27,16 @@ def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner",
                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join a large table or stream to a lookup table, broadcasting it when bounded."""
     return big.join(bounded_broadcast(small, max_rows), on=on, how=how)
+
+
+def pin_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Materialise a lookup table on the driver as a local relation, after a size check.
+
+    Long-running streams use this for rules and baselines: the table is read
+    once at start-up (restart the query to pick up changes), and each
+    micro-batch joins against the pinned copy without rescanning or recounting.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"lookup table exceeds {max_rows} rows; join it without pinning")
+    return df.sparkSession.createDataFrame(rows, df.schema)
