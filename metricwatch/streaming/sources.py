@@ -43,7 +43,7 @@ def kafka_topic_source(spark: SparkSession, topic: str, options: Mapping[str, st
 
 
 def file_stream(spark: SparkSession, folder: str, name: str | None = None,
-                schema: T.StructType | None = None, *,
+                schema: T.StructType | str | None = None, *,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A table arriving as Parquet files under ``folder``, as a stream.
 
