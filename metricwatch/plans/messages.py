@@ -103,7 +103,7 @@ def decode_all_topics(spark: SparkSession, messages: DataFrame, registry: REG.Re
         own = {n for n, _ in reader["fields"]} if reader["type"] == "record" else set()
         keep = [c for c in ("topic", "partition", "offset", "timestamp", "schema_id") if c not in own]
         decoded = M.decode_topic(messages, registry, topic, keep=keep)
-        decoded.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(path)
+        decoded.filter(F.col("reason").isNull()).drop("reason").write.parquet(path)
         table = spark.read.parquet(path)
         version = registry.latest[REG.subject_for(topic)][0]
         summaries.append(table.agg(F.count(F.lit(1)).alias("rows")).select(
@@ -179,6 +179,11 @@ def rule_coverage(rules: DataFrame, registry: REG.Registry) -> DataFrame:
     )
 
 
+def rule_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid rules that can never alert: no schema subject for the topic, or no such numeric field."""
+    return rule_coverage(RL.rules_scan(read_table(spark, folder, "rule_lines")), registry_of(spark, folder))
+
+
 def run_alert_job(spark: SparkSession, rule_lines: DataFrame, schema_versions: DataFrame,
                   messages: DataFrame, out_folder: str, *, two_sided: bool = False,
                   model: str = D.DEFAULT_MODEL,
@@ -191,13 +196,13 @@ def run_alert_job(spark: SparkSession, rule_lines: DataFrame, schema_versions: D
     registry = REG.load_registry(schema_versions)
     rules = RL.rules_scan(rule_lines)
     paths = {k: f"{out_folder}/{k}" for k in ("decoded", "alerts", "rejects", "rule_report")}
-    M.decode_all(messages, registry).write.mode("overwrite").parquet(paths["decoded"])
+    M.decode_all(messages, registry).write.parquet(paths["decoded"])
     decoded = spark.read.parquet(paths["decoded"])
-    M.rejects(decoded).write.mode("overwrite").parquet(paths["rejects"])
+    M.rejects(decoded).write.parquet(paths["rejects"])
     alerts = D.detect_anomalies(readings_for_detection(decoded), rules, two_sided=two_sided,
                                 model=model, metric_label=metric_label)
-    alerts.write.mode("overwrite").parquet(paths["alerts"])
-    rule_coverage(rules, registry).write.mode("overwrite").parquet(paths["rule_report"])
+    alerts.write.parquet(paths["alerts"])
+    rule_coverage(rules, registry).write.parquet(paths["rule_report"])
     return paths
 
 
@@ -241,12 +246,12 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, registry: REG.Regi
     """
     unique = messages.dropDuplicates(["topic", "partition", "offset"])
     staged = f"{readings_path}_staging/{_run_id()}"
-    M.decode_all(unique, registry).write.mode("overwrite").parquet(staged)
+    M.decode_all(unique, registry).write.parquet(staged)
     decoded = spark.read.parquet(staged)
     readings = (M.long_readings(decoded)
                 .select("topic", "partition", "offset", "schema_id",
                         F.timestamp_millis("time").alias("time"), "host", "metric", "value"))
-    _merge_append(spark, readings, readings_path, READINGS_KEY)
+    _merge_append(spark, readings, readings_path, READINGS_KEY, unique=True)
     _merge_append(spark, M.rejects(decoded), rejects_path, ["topic", "partition", "offset"])
 
 
@@ -255,13 +260,17 @@ def _run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def _merge_append(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> None:
-    """Append rows whose key is not yet in the table at ``path`` (insert-only merge)."""
+def _merge_append(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
+                  unique: bool = False) -> None:
+    """Append rows whose key is not yet in the table at ``path`` (insert-only merge).
+
+    ``unique`` states that ``rows`` hold each key once already, which saves a shuffle.
+    """
     try:
         existing = spark.read.parquet(path).select(*key)
     except Exception:
         existing = None
-    new = rows.dropDuplicates(key)
+    new = rows if unique else rows.dropDuplicates(key)
     if existing is not None:
         new = new.join(existing, key, "left_anti")
     new.write.mode("append").parquet(path)

@@ -58,3 +58,42 @@ TOPIC_SOURCE_SQL = """
 SELECT topic, "partition", "offset", "timestamp"::TIMESTAMP AS "timestamp", timestamp_type, key, value
 FROM metric_messages WHERE topic = 'host.cpu'
 """
+
+# Valid rules that can never alert: no subject for the topic, or the metric is no numeric
+# field of the subject's latest schema (JSON-text subjects measure latency_ms only).
+RULE_REPORT_SQL = r"""
+WITH rl AS (
+  SELECT line_no, line,
+         regexp_replace(line, '([:\[,]\s*)NaN(\s*[,}\]])', '\1null\2', 'g') AS s
+  FROM rule_lines
+), rules AS (
+  SELECT line_no, json_extract_string(s, '$.topic') AS topic, json_extract_string(s, '$.metric') AS metric
+  FROM rl
+  WHERE NOT regexp_matches(line, '^\s*$') AND coalesce(json_valid(s), false) AND json_type(s) = 'OBJECT'
+    AND json_type(s, '$.topic') = 'VARCHAR' AND json_type(s, '$.metric') = 'VARCHAR'
+    AND coalesce(json_type(s, '$.up_threshold'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+    AND coalesce(json_type(s, '$.down_threshold'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+), latest AS (
+  SELECT regexp_replace(subject, '-value$', '') AS topic, schema FROM (
+    SELECT *, row_number() OVER (PARTITION BY subject ORDER BY version DESC) AS rn FROM schema_versions
+  ) WHERE rn = 1 AND subject LIKE '%-value'
+), fields AS (
+  SELECT topic, f.name AS metric, f.type AS type
+  FROM latest, LATERAL (SELECT unnest(from_json(json_extract(schema, '$.fields'),
+                                                 '[{"name":"VARCHAR","type":"JSON"}]')) AS f)
+  WHERE schema <> '"string"'
+), numeric AS (
+  SELECT topic, metric FROM fields
+  WHERE metric NOT IN ('time', 'host', 'device', 'iface', 'status', 'detail')
+    AND (CAST(type AS VARCHAR) IN ('"int"', '"long"', '"float"', '"double"')
+         OR (json_type(type) = 'ARRAY' AND list_has_any(
+               CAST(json_extract_string(type, '$[*]') AS VARCHAR[]), ['int', 'long', 'float', 'double'])))
+  UNION ALL
+  SELECT topic, 'latency_ms' FROM latest WHERE schema = '"string"'
+)
+SELECT r.line_no, r.topic, r.metric,
+       CASE WHEN r.topic NOT IN (SELECT topic FROM latest) THEN 'no_subject' ELSE 'no_field' END AS problem
+FROM rules r
+WHERE r.topic NOT IN (SELECT topic FROM latest)
+   OR NOT EXISTS (SELECT 1 FROM numeric n WHERE n.topic = r.topic AND n.metric = r.metric)
+"""

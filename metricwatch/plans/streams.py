@@ -8,7 +8,6 @@ root, and returns what the sink holds as a batch DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from metricwatch.operators import detect as D
 from metricwatch.operators import readings as R
@@ -108,7 +107,7 @@ def sigma_detect_stream(spark: SparkSession, folder: str, k: float = S.DEFAULT_S
         (read_table(spark, folder, "cpu_samples"), R.CPU_TOPIC, R.CPU_METRICS),
         (read_table(spark, folder, "mem_samples"), R.MEM_TOPIC, R.MEM_METRICS),
     ])
-    S.series_baseline(history).write.mode("overwrite").parquet(f"{work}/baseline")
+    S.series_baseline(history).write.parquet(f"{work}/baseline")
     baseline = spark.read.parquet(f"{work}/baseline")
     readings = R.union_metrics([
         (SRC.file_stream(spark, folder, "cpu_samples"), R.CPU_TOPIC, R.CPU_METRICS),
@@ -119,7 +118,3 @@ def sigma_detect_stream(spark: SparkSession, folder: str, k: float = S.DEFAULT_S
         "time timestamp, host string, topic string, metric string, value double, mean double, "
         "stddev double, z double, anomaly string"
     ).parquet(f"{work}/flags")
-
-
-def select_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from metricwatch.functions import avro as AV
 from metricwatch.functions.frames import BAD_BODY, HEADER_BYTES, frame_schema_id, header_reason
+from metricwatch.functions.partitioning import spread
 from metricwatch.sources.registry import STRING_SCHEMA, Registry
 
 # Layout of JSON text bodies (subjects whose schema is "string").
@@ -136,7 +137,7 @@ def decode_topic(messages: DataFrame, registry: Registry, topic: str,
     if reader_text is None:
         raise ValueError(f"no schema subject for topic {topic!r}")
     reader = AV.cached_schema(reader_text)
-    framed = with_header(messages.filter(F.col("topic") == topic), registry)
+    framed = with_header(spread(messages.filter(F.col("topic") == topic)), registry)
     base = framed.select(*keep, *[c for c in ("value", "schema_id") if c not in keep], "reason")
     fields: list[T.StructField] = [base.schema[c] for c in keep]
     fields.append(T.StructField("reason", T.StringType(), True))
@@ -248,7 +249,7 @@ def decode_all(messages: DataFrame, registry: Registry) -> DataFrame:
     """
     topics = {s[: -len("-value")] for s in registry.latest if s.endswith("-value")}
     readers = {t: registry.reader_schema(t) for t in topics}
-    framed = with_header(messages, registry).select(
+    framed = with_header(spread(messages), registry).select(
         "topic", "partition", "offset", "timestamp", "value", "schema_id", "reason")
     fn = partial(_long_batches, writers=registry.writer_schemas(), readers=readers)
     out = framed.mapInArrow(fn, LONG_SCHEMA)

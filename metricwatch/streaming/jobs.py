@@ -90,6 +90,9 @@ def start_alert_job(messages: DataFrame, rules: DataFrame, registry: Registry, o
         .withWatermark("event_time", WATERMARK)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Each output of a micro-batch lives in its own batch-id folder and is
+        # written with overwrite: a batch replayed after a failure replaces
+        # what its earlier attempt left, so every alert is written once.
         batch = batch.drop("event_time").persist()
         try:
             alerts = D.detect_anomalies(_readings(batch), pinned_rules, two_sided=two_sided).persist()
@@ -112,14 +115,6 @@ def _readings(decoded: DataFrame) -> DataFrame:
             .select(F.timestamp_millis("time").alias("time"), "host", "value", "metric", "topic"))
 
 
-def read_batches(spark, path: str, columns: list[str]) -> DataFrame:
-    """Everything a batch-keyed output folder holds (empty when nothing was written)."""
-    try:
-        return spark.read.parquet(path).select(*columns)
-    except Exception:
-        return None
-
-
 # --- stateful jobs -------------------------------------------------------------------
 
 def metric_alignment(cpu: DataFrame, mem: DataFrame, out_path: str, checkpoint: str, *,
