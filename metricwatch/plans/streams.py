@@ -24,10 +24,17 @@ def _rules(spark: SparkSession, folder: str) -> DataFrame:
     return RL.rules_scan(read_table(spark, folder, "rule_lines"))
 
 
-def topic_source(spark: SparkSession, folder: str, topic: str = "host.cpu") -> DataFrame:
-    """One topic of the message table read as a stream from the earliest record."""
+def topic_source(spark: SparkSession, folder: str, topic: str = "host.cpu",
+                 starting: str = SRC.EARLIEST) -> DataFrame:
+    """One topic of the message table read as a stream, every column unchanged.
+
+    With ``starting="latest"`` (the live default of the source) only records
+    that arrive after the start are read, so a finished table gives no rows.
+    """
     work = work_folder(spark, "topic-source")
     stream = SRC.file_topic_source(spark, folder, topic)
+    if starting == SRC.LATEST:
+        J.skip_existing(stream, f"{work}/checkpoint")
     J.append_to_folder(stream, f"{work}/out", f"{work}/checkpoint")
     return spark.read.schema(SRC.MESSAGE_SCHEMA).parquet(f"{work}/out")
 

@@ -46,6 +46,17 @@ def _start(writer, checkpoint: str, trigger: str | None) -> StreamingQuery:
     return q
 
 
+def skip_existing(stream: DataFrame, checkpoint: str) -> None:
+    """Start a file stream at the latest position: mark every file present now as seen.
+
+    A Kafka source starts at the latest offsets by itself; a file source always
+    begins with the files already in its folder.  One available-now pass into
+    the no-op sink records them in a new checkpoint, so a query started on that
+    checkpoint only sees files that arrive afterwards.
+    """
+    _start(stream.writeStream.format("noop"), checkpoint, AVAILABLE_NOW)
+
+
 def append_to_folder(df: DataFrame, path: str, checkpoint: str,
                      trigger: str | None = AVAILABLE_NOW) -> StreamingQuery:
     """Append a stream to a Parquet folder; the file sink's log makes it exactly-once."""

@@ -54,7 +54,8 @@ def file_stream(spark: SparkSession, folder: str, name: str | None = None,
     """
     base = folder.rstrip("/")
     if schema is None:
-        schema = spark.read.parquet(f"{base}/{name}.parquet" if name else base).schema
+        schema = (spark.read.parquet(f"{base}/{name}.parquet") if name else
+                  spark.read.option("recursiveFileLookup", "true").parquet(base)).schema
     reader = spark.readStream.schema(schema)
     if name:
         reader = reader.option("pathGlobFilter", f"{name}.parquet")
