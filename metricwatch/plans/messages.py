@@ -234,6 +234,11 @@ def top_alerting_hosts(spark: SparkSession, folder: str, n: int = 10) -> DataFra
 # --- ingest ---------------------------------------------------------------------------
 
 READINGS_KEY = ["topic", "partition", "offset", "metric"]
+READINGS_COLUMNS = ["topic", "partition", "offset", "schema_id", "time", "host", "metric", "value"]
+# The readings table is partitioned by topic and the record's bus day, so a
+# merge only reads back the partitions its new rows can collide with.
+PARTITION_COLUMNS = ["topic", "day"]
+MAX_TOUCHED_PARTITIONS = 100_000
 
 
 def ingest_messages(spark: SparkSession, messages: DataFrame, registry: REG.Registry,
@@ -243,16 +248,21 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, registry: REG.Regi
     Re-read records (same topic, partition, offset) are decoded once.  Rows whose
     key is already in the table are skipped, so replaying a range or restarting
     after a failure leaves the table unchanged; rejects are merged the same way.
+    A re-read copy carries the same bus timestamp, so the day partition of a
+    key never changes and the merge only scans partitions the batch touches.
     """
     unique = messages.dropDuplicates(["topic", "partition", "offset"])
     staged = f"{readings_path}_staging/{_run_id()}"
-    M.decode_all(unique, registry).write.parquet(staged)
+    M.decode_all(unique, registry).withColumn("day", F.to_date("timestamp")).write.parquet(staged)
     decoded = spark.read.parquet(staged)
-    readings = (M.long_readings(decoded)
-                .select("topic", "partition", "offset", "schema_id",
-                        F.timestamp_millis("time").alias("time"), "host", "metric", "value"))
+    readings = (M.long_readings(decoded.drop("day"))
+                .select(*[c for c in READINGS_COLUMNS if c != "time"],
+                        F.timestamp_millis("time").alias("time"),
+                        F.to_date("timestamp").alias("day"))
+                .select(*READINGS_COLUMNS, "day"))
+    rejects = M.rejects(decoded.drop("day")).withColumn("day", F.to_date("timestamp"))
     _merge_append(spark, readings, readings_path, READINGS_KEY, unique=True)
-    _merge_append(spark, M.rejects(decoded), rejects_path, ["topic", "partition", "offset"])
+    _merge_append(spark, rejects, rejects_path, ["topic", "partition", "offset"])
 
 
 def _run_id() -> str:
@@ -264,16 +274,25 @@ def _merge_append(spark: SparkSession, rows: DataFrame, path: str, key: list[str
                   unique: bool = False) -> None:
     """Append rows whose key is not yet in the table at ``path`` (insert-only merge).
 
-    ``unique`` states that ``rows`` hold each key once already, which saves a shuffle.
+    The table is partitioned by (topic, day); only the partitions present in
+    ``rows`` are read back for the anti-join.  ``unique`` states that ``rows``
+    hold each key once already, which saves a shuffle.
     """
+    new = rows if unique else rows.dropDuplicates(key)
+    touched = new.select(*PARTITION_COLUMNS).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
+    if len(touched) > MAX_TOUCHED_PARTITIONS:
+        raise ValueError("batch touches too many partitions; ingest it in smaller ranges")
     try:
-        existing = spark.read.parquet(path).select(*key)
+        existing = spark.read.parquet(path)
     except Exception:
         existing = None
-    new = rows if unique else rows.dropDuplicates(key)
-    if existing is not None:
-        new = new.join(existing, key, "left_anti")
-    new.write.mode("append").parquet(path)
+    if existing is not None and touched:
+        topics = sorted({r.topic for r in touched if r.topic is not None})
+        days = sorted({r.day for r in touched if r.day is not None})
+        existing = existing.filter(F.col("topic").isin(topics) & F.col("day").isin(days))
+        new = new.join(existing.select(*key, *[c for c in PARTITION_COLUMNS if c not in key]),
+                       key + [c for c in PARTITION_COLUMNS if c not in key], "left_anti")
+    new.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
 def message_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,4 +301,4 @@ def message_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     reg = registry_of(spark, folder)
     for _ in range(2):
         ingest_messages(spark, _messages(spark, folder), reg, f"{out}/readings", f"{out}/rejects")
-    return spark.read.parquet(f"{out}/readings")
+    return spark.read.parquet(f"{out}/readings").select(*READINGS_COLUMNS)

@@ -278,7 +278,7 @@ def long_readings(decoded: DataFrame) -> DataFrame:
     """Decoded messages as long readings: one row per message and numeric field."""
     return (
         decoded.filter(F.col("reason").isNull())
-        .select("topic", "partition", "offset", "schema_id", "time", "host",
+        .select("topic", "partition", "offset", "timestamp", "schema_id", "time", "host",
                 F.explode("numbers").alias("metric", "value"))
     )
 
