@@ -37,6 +37,11 @@ def floor_to_hour(ts: Column) -> Column:
     return F.timestamp_millis(ms - F.pmod(ms, F.lit(MS_PER_HOUR)))
 
 
+def utc_day(ts: Column) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))
+
+
 def local_wall_clock(ms: Column, zone: str) -> Column:
     """Epoch milliseconds as wall-clock time (timestamp_ntz) in ``zone``.
 

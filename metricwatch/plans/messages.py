@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch.functions.joins import bounded_broadcast
+from metricwatch.functions.time import utc_day
 from metricwatch.operators import alerts as A
 from metricwatch.operators import detect as D
 from metricwatch.operators import quality as Q
@@ -253,14 +254,14 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, registry: REG.Regi
     """
     unique = messages.dropDuplicates(["topic", "partition", "offset"])
     staged = f"{readings_path}_staging/{_run_id()}"
-    M.decode_all(unique, registry).withColumn("day", F.to_date("timestamp")).write.parquet(staged)
+    M.decode_all(unique, registry).withColumn("day", utc_day(F.col("timestamp"))).write.parquet(staged)
     decoded = spark.read.parquet(staged)
     readings = (M.long_readings(decoded.drop("day"))
                 .select(*[c for c in READINGS_COLUMNS if c != "time"],
                         F.timestamp_millis("time").alias("time"),
-                        F.to_date("timestamp").alias("day"))
+                        utc_day(F.col("timestamp")).alias("day"))
                 .select(*READINGS_COLUMNS, "day"))
-    rejects = M.rejects(decoded.drop("day")).withColumn("day", F.to_date("timestamp"))
+    rejects = M.rejects(decoded.drop("day")).withColumn("day", utc_day(F.col("timestamp")))
     _merge_append(spark, readings, readings_path, READINGS_KEY, unique=True)
     _merge_append(spark, rejects, rejects_path, ["topic", "partition", "offset"])
 
