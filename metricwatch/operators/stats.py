@@ -1,9 +1,10 @@
 """Statistics per series: event-time windows, baselines, sigma detection, quantiles.
 
 A series is (topic, metric, host).  Baselines are computed by one grouped
-aggregation and joined back to readings; the join broadcasts the baseline only
-when its row count is proven small and otherwise relies on a shuffle join with
-adaptive skew splitting, since a hot host can own a large share of readings.
+aggregation and joined back to readings.  The baseline is not counted up front
+(that would compute it twice): adaptive execution measures its shuffle output
+and broadcasts it only when that is below the broadcast threshold, otherwise it
+keeps a shuffle join and splits partitions of a hot host (skew join).
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricwatch.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from metricwatch.functions.joins import bounded_broadcast
 from metricwatch.functions.time import floor_to_hour
 from metricwatch.operators.readings import percent_complement
 
@@ -77,16 +78,14 @@ def _usable_baseline(baseline: DataFrame) -> DataFrame:
                    .select(*SERIES, "mean", "stddev")
 
 
-def sigma_detect(readings: DataFrame, baseline: DataFrame, k: float = DEFAULT_SIGMA, *,
-                 max_baseline_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def sigma_detect(readings: DataFrame, baseline: DataFrame, k: float = DEFAULT_SIGMA) -> DataFrame:
     """Readings more than ``k`` deviations from their series mean.
 
     Values are idle/free style percentages, so a reading far *below* the mean
     is unusually high usage ('up') and one far above is 'down'.
     """
     r = clean_readings(readings).filter(F.col("host").isNotNull())
-    b = bounded_broadcast(_usable_baseline(baseline), max_baseline_rows)
-    j = r.join(b, SERIES, "inner")
+    j = r.join(_usable_baseline(baseline), SERIES, "inner")
     lo = F.col("mean") - F.lit(float(k)) * F.col("stddev")
     hi = F.col("mean") + F.lit(float(k)) * F.col("stddev")
     label = F.when(F.col("value") < lo, "up").when(F.col("value") > hi, "down")
@@ -97,14 +96,12 @@ def sigma_detect(readings: DataFrame, baseline: DataFrame, k: float = DEFAULT_SI
     )
 
 
-def host_sigma_detect(readings: DataFrame, baseline: DataFrame, host_rules: DataFrame, *,
-                      max_baseline_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def host_sigma_detect(readings: DataFrame, baseline: DataFrame, host_rules: DataFrame) -> DataFrame:
     """Sigma detection with each rule's per-host sigma, for the hosts a rule names."""
     hr = host_rules.filter(F.col("host").isNotNull() & F.col("sigma").isNotNull()) \
                    .select("line_no", "topic", "metric", "host", "sigma")
     r = clean_readings(readings).filter(F.col("host").isNotNull())
-    b = bounded_broadcast(_usable_baseline(baseline), max_baseline_rows)
-    j = r.join(bounded_broadcast(hr), SERIES, "inner").join(b, SERIES, "inner")
+    j = r.join(bounded_broadcast(hr), SERIES, "inner").join(_usable_baseline(baseline), SERIES, "inner")
     lo = F.col("mean") - F.col("sigma") * F.col("stddev")
     hi = F.col("mean") + F.col("sigma") * F.col("stddev")
     label = F.when(F.col("value") < lo, "up").when(F.col("value") > hi, "down")

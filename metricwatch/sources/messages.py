@@ -52,7 +52,7 @@ def reader_node(registry: Registry, topic: str) -> dict | None:
 
 
 def json_fields() -> list[tuple[str, T.DataType]]:
-    st = T._parse_datatype_string(JSON_BODY_SCHEMA)
+    st = T.StructType.fromDDL(JSON_BODY_SCHEMA)
     return [(f.name, f.dataType) for f in st.fields]
 
 
@@ -96,7 +96,7 @@ def _typed_batches(batches, writers: dict[int, str], reader_text: str, keep: lis
             parts_idx.append(sel)
             parts.append(vals)
         out_t = AV.arrow_type(reader)
-        decoded = AV._merge(parts_idx, parts, n, out_t)
+        decoded = AV.merge_parts(parts_idx, parts, n, out_t)
         body_bad = pa.array(np.where(cand & ~exact_all, BAD_BODY, None), pa.string())
         reason = pa.compute.coalesce(reason, body_bad)
         cols = [rb.column(c) for c in keep] + [reason]
@@ -202,18 +202,18 @@ def _long_batches(batches, writers: dict[int, str], readers: dict[str, str]):
                 fields = vals.flatten()
                 if "time" in names:
                     t_idx.append(sel)
-                    t_parts.append(AV._cast_or_null(fields[names.index("time")], pa.int64()))
-                    h_parts.append(AV._cast_or_null(fields[names.index("host")], pa.string())
+                    t_parts.append(AV.cast_or_null(fields[names.index("time")], pa.int64()))
+                    h_parts.append(AV.cast_or_null(fields[names.index("host")], pa.string())
                                    if "host" in names else pa.nulls(sel.size, pa.string()))
                 for i, (fname, fnode) in enumerate(node["fields"]):
                     if fname in TAG_FIELDS or not AV.is_numeric(fnode):
                         continue
                     m_rows.append(sel)
                     m_keys.append(np.full(sel.size, fname, dtype=object))
-                    m_vals.append(AV._cast_or_null(fields[i], pa.float64()))
-        time = AV._merge(t_idx, t_parts, n, pa.int64())
-        host = AV._merge(t_idx, h_parts, n, pa.string())
-        js = AV._merge(j_idx, j_parts, n, pa.string())
+                    m_vals.append(AV.cast_or_null(fields[i], pa.float64()))
+        time = AV.merge_parts(t_idx, t_parts, n, pa.int64())
+        host = AV.merge_parts(t_idx, h_parts, n, pa.string())
+        js = AV.merge_parts(j_idx, j_parts, n, pa.string())
         counts = np.zeros(n, dtype=np.int64)
         if m_rows:
             rows = np.concatenate(m_rows)

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from metricwatch.plans import samples as SQ
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_flagship_broadcasts_rules_and_never_shuffles_samples(spark, small):
