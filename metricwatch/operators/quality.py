@@ -123,19 +123,28 @@ def late_readings(samples: DataFrame, lateness_ms: int = DEFAULT_LATENESS_MS,
 
     For a sample, W is the largest event time among samples received strictly
     earlier; it is late when ``time < W - lateness``.  This is a prefix maximum
-    in arrival order, computed in three levels so that no task sees the whole
-    table: arrival blocks (``block_ms``) carry the maximum of all earlier
-    blocks, arrival buckets (``bucket_ms``) inside a block carry the maximum of
-    earlier buckets of that block, and rows inside a bucket take the maximum of
-    rows strictly earlier in the same bucket.
+    in arrival order, computed without ever ordering the table in one task:
+
+    1. rows are combined per arrival instant (microsecond), so a burst of
+       deliveries stamped alike becomes one row;
+    2. arrival blocks (``block_ms``) carry the maximum of all earlier blocks -
+       an ordered pass over one row per block;
+    3. arrival buckets (``bucket_ms``) inside a block carry the maximum of the
+       earlier buckets of that block;
+    4. arrival instants inside a bucket take the maximum of earlier instants of
+       the same bucket.
+
+    Every ordered pass sees a number of rows bounded by the time span or the
+    clock resolution, not by the data volume.  Rows then pick up the W of their
+    arrival instant with an equi-join.
     """
     rows = (samples.filter(F.col("time").isNotNull())
-            .select("host", "time", "received_at",
-                    F.unix_micros("received_at").alias("_us")))
-    rows = rows.withColumn("_bucket", F.floor(F.col("_us") / F.lit(bucket_ms * 1000)).cast("long")) \
-               .withColumn("_block", F.floor(F.col("_us") / F.lit(block_ms * 1000)).cast("long"))
+            .select("host", "time", "received_at", F.unix_micros("received_at").alias("_us")))
+    per_us = (rows.groupBy("_us").agg(F.max("time").alias("_umax"))
+              .withColumn("_bucket", F.floor(F.col("_us") / F.lit(bucket_ms * 1000)).cast("long"))
+              .withColumn("_block", F.floor(F.col("_us") / F.lit(block_ms * 1000)).cast("long")))
 
-    per_bucket = rows.groupBy("_block", "_bucket").agg(F.max("time").alias("_bmax"))
+    per_bucket = per_us.groupBy("_block", "_bucket").agg(F.max("_umax").alias("_bmax"))
     per_block = per_bucket.groupBy("_block").agg(F.max("_bmax").alias("_kmax"))
     earlier = Window.unboundedPreceding
     block_carry = per_block.withColumn(
@@ -145,15 +154,16 @@ def late_readings(samples: DataFrame, lateness_ms: int = DEFAULT_LATENESS_MS,
         "_bcarry",
         F.max("_bmax").over(Window.partitionBy("_block").orderBy("_bucket").rowsBetween(earlier, -1)),
     ).join(block_carry, "_block") \
-     .select("_block", "_bucket", F.greatest("_bcarry", "_kcarry").alias("_carry"))
+     .select("_bucket", F.greatest("_bcarry", "_kcarry").alias("_carry"))
 
-    in_bucket = Window.partitionBy("_bucket").orderBy("_us").rangeBetween(earlier, -1)
-    with_w = rows.withColumn("_local", F.max("time").over(in_bucket)) \
-        .join(bucket_carry, ["_block", "_bucket"]) \
-        .withColumn("_w", F.greatest("_local", "_carry"))
+    in_bucket = Window.partitionBy("_bucket").orderBy("_us").rowsBetween(earlier, -1)
+    marks = (per_us.withColumn("_local", F.max("_umax").over(in_bucket))
+             .join(bucket_carry, "_bucket")
+             .select("_us", F.greatest("_local", "_carry").alias("_w")))
     mark = F.col("_w") - F.lit(lateness_ms)
     return (
-        with_w.filter(F.col("_w").isNotNull() & (F.col("time") < mark))
+        rows.join(marks, "_us")
+        .filter(F.col("_w").isNotNull() & (F.col("time") < mark))
         .select("host", "time", "received_at",
                 mark.alias("watermark_ms"), (mark - F.col("time")).alias("behind_ms"))
     )

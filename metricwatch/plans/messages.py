@@ -262,8 +262,11 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, registry: REG.Regi
                         utc_day(F.col("timestamp")).alias("day"))
                 .select(*READINGS_COLUMNS, "day"))
     rejects = M.rejects(decoded.drop("day")).withColumn("day", utc_day(F.col("timestamp")))
-    _merge_append(spark, readings, readings_path, READINGS_KEY, unique=True)
-    _merge_append(spark, rejects, rejects_path, ["topic", "partition", "offset"])
+    touched = decoded.select(*PARTITION_COLUMNS).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
+    if len(touched) > MAX_TOUCHED_PARTITIONS:
+        raise ValueError("batch touches too many partitions; ingest it in smaller ranges")
+    _merge_append(spark, readings, readings_path, READINGS_KEY, touched, unique=True)
+    _merge_append(spark, rejects, rejects_path, ["topic", "partition", "offset"], touched)
 
 
 def _run_id() -> str:
@@ -272,17 +275,14 @@ def _run_id() -> str:
 
 
 def _merge_append(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
-                  unique: bool = False) -> None:
+                  touched: list, unique: bool = False) -> None:
     """Append rows whose key is not yet in the table at ``path`` (insert-only merge).
 
-    The table is partitioned by (topic, day); only the partitions present in
-    ``rows`` are read back for the anti-join.  ``unique`` states that ``rows``
-    hold each key once already, which saves a shuffle.
+    The table is partitioned by (topic, day); only the ``touched`` partitions
+    (those the new rows fall in) are read back for the anti-join.  ``unique``
+    states that ``rows`` hold each key once already, which saves a shuffle.
     """
     new = rows if unique else rows.dropDuplicates(key)
-    touched = new.select(*PARTITION_COLUMNS).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-    if len(touched) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError("batch touches too many partitions; ingest it in smaller ranges")
     try:
         existing = spark.read.parquet(path)
     except Exception:
