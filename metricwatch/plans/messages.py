@@ -33,16 +33,19 @@ def _schemas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def registry_of(spark: SparkSession, folder: str) -> REG.Registry:
+    """The registry export of the folder, pinned on the driver."""
     return REG.load_registry(_schemas(spark, folder))
 
 
 # --- registry and frames ------------------------------------------------------------
 
 def latest_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The highest registered version of every subject."""
     return REG.latest_schema(_schemas(spark, folder))
 
 
 def schema_version_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per topic and writer schema id, with the id's subject, version and whether it is latest."""
     from metricwatch.functions.frames import frame_schema_id, has_magic
     v = F.col("value")
     frames = (_messages(spark, folder)
@@ -52,14 +55,17 @@ def schema_version_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: rows, records, offset range and offsets missing from it."""
     return Q.offset_gaps(_messages(spark, folder))
 
 
 def reread_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that were read more than once under the same topic, partition and offset."""
     return Q.reread_records(_messages(spark, folder))
 
 
 def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads a producer sent more than once under different offsets."""
     return Q.duplicate_records(_messages(spark, folder))
 
 
@@ -118,6 +124,7 @@ def decode_all_topics(spark: SparkSession, messages: DataFrame, registry: REG.Re
 
 
 def decode_all_topics_dynamic(spark: SparkSession, folder: str) -> DataFrame:
+    """Every input topic decoded into its own typed table under its latest schema."""
     return decode_all_topics(spark, _messages(spark, folder), registry_of(spark, folder),
                              work_folder(spark, "decoded-topics"))
 
@@ -225,10 +232,12 @@ def two_sided_alert_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alerts_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts and distinct hosts of the batch alert job per topic and rule thresholds."""
     return A.alerts_by_topic(threshold_alert_job(spark, folder))
 
 
 def top_alerting_hosts(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` hosts that raised most alerts in the batch alert job."""
     return A.top_alerting_hosts(threshold_alert_job(spark, folder), n)
 
 

@@ -19,11 +19,13 @@ def alert_schema(spark: SparkSession, folder: str) -> tuple[str, int]:
 
 
 def conform_to_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """CPU alerts reordered and typed to the alert subject's latest schema."""
     text, _ = alert_schema(spark, folder)
     return PB.conform_to_schema(S.local_alert_time(spark, folder), text)
 
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """CPU alerts framed and Avro-encoded under the alert subject's latest schema."""
     text, schema_id = alert_schema(spark, folder)
     ok, _ = PB.split_encodable(PB.conform_to_schema(S.local_alert_time(spark, folder), text), text)
     return PB.encode_messages(ok, text, schema_id)
@@ -46,6 +48,7 @@ def publish_alerts(alerts: DataFrame, schema_text: str, schema_id: int, out_fold
 
 
 def alert_publish_job(spark: SparkSession, folder: str, topic: str = PB.ALERT_TOPIC) -> DataFrame:
+    """CPU alerts conformed, encoded and appended as value-only records to the alert topic."""
     text, schema_id = alert_schema(spark, folder)
     out = work_folder(spark, "alert-topic")
     paths = publish_alerts(S.detect_anomalies(spark, folder), text, schema_id, out, topic)

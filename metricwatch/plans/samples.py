@@ -45,22 +45,27 @@ def sample_readings(spark: SparkSession, folder: str) -> DataFrame:
 # --- rules -----------------------------------------------------------------
 
 def rules_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid rules of the rule file with typed thresholds and the per-host sigma list."""
     return _rules(spark, folder)
 
 
 def rules_project(spark: SparkSession, folder: str) -> DataFrame:
+    """The four rule columns detection uses (topic, metric, both thresholds)."""
     return RL.rules_project(_rules(spark, folder))
 
 
 def subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (topic, metric) pairs the rules subscribe to."""
     return RL.subscriptions(_rules(spark, folder))
 
 
 def rules_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-blank rule lines that are not usable rules, with the reason."""
     return RL.rules_validation(read_table(spark, folder, "rule_lines"))
 
 
 def host_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per rule and entry of its per-host sigma list."""
     return RL.host_rules(_rules(spark, folder))
 
 
@@ -68,19 +73,23 @@ def host_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_long(spark: SparkSession, folder: str, topic: str = R.CPU_TOPIC,
                    metric: str = "idle") -> DataFrame:
+    """One metric of the CPU samples as long readings with a timestamp event time."""
     return R.normalize_long(_cpu(spark, folder), topic, metric)
 
 
 def normalize_prefixed(spark: SparkSession, folder: str, prefix: str = "mem",
                        field: str = "free") -> DataFrame:
+    """One metric of the memory samples with columns prefixed by a series label."""
     return R.normalize_prefixed(_mem(spark, folder), prefix, field)
 
 
 def union_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Every metric of both sample archives as one long readings table."""
     return sample_readings(spark, folder)
 
 
 def percent_complement(spark: SparkSession, folder: str) -> DataFrame:
+    """CPU idle turned into used percentage (100 - idle), unclamped."""
     cpu = _cpu(spark, folder)
     return cpu.select("host", "time", R.percent_complement(F.col("idle")).alias("value"))
 
@@ -88,10 +97,12 @@ def percent_complement(spark: SparkSession, folder: str) -> DataFrame:
 def static_threshold(spark: SparkSession, folder: str, topic: str = R.CPU_TOPIC,
                      field: str = "idle", threshold: int = 90,
                      model: str = D.DEFAULT_MODEL) -> DataFrame:
+    """Samples whose raw metric is strictly above a fixed integer threshold."""
     return D.static_threshold(_cpu(spark, folder), topic, field, threshold, model=model)
 
 
 def attach_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Long readings joined with every rule of their topic and metric."""
     enriched = D.attach_rules(sample_readings(spark, folder), RL.rules_project(_rules(spark, folder)))
     return enriched.select("time", "value", "host", "metric", "topic", "down_threshold", "up_threshold")
 
@@ -111,12 +122,14 @@ def _cpu_enriched(spark: SparkSession, folder: str, metric: str = "idle") -> Dat
 
 
 def classify_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """CPU idle readings with rules, labelled 'up' when usage reaches the upper threshold."""
     labelled = D.classify(_cpu_enriched(spark, folder))
     return labelled.select("host", F.col("raw_time").alias("time"), "value",
                            "up_threshold", "down_threshold", "anomaly")
 
 
 def classify_two_sided(spark: SparkSession, folder: str) -> DataFrame:
+    """All readings with rules, labelled 'up', 'down' or 'not anomaly'."""
     enriched = D.attach_rules(sample_readings(spark, folder), _rules(spark, folder))
     labelled = D.classify(enriched, two_sided=True)
     return labelled.select("time", "host", "metric", "topic", "value",
@@ -124,22 +137,26 @@ def classify_two_sided(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def point_window(spark: SparkSession, folder: str) -> DataFrame:
+    """CPU readings with rules and a zero-length window at their event time."""
     w = D.point_window(_cpu_enriched(spark, folder))
     return w.select("host", "metric", "topic", "value", "up_threshold", "down_threshold",
                     *D.WINDOW_COLUMNS)
 
 
 def readings_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Complement, point window and label of the rule-enriched CPU readings, through Spark SQL."""
     enriched = _cpu_enriched(spark, folder).drop("raw_time")
     return D.readings_sql(spark, enriched)
 
 
 def valid_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled CPU readings that can be published (label set, no NaN threshold, times set)."""
     return D.valid_alerts(readings_sql(spark, folder))
 
 
 def format_alerts(spark: SparkSession, folder: str, model: str = D.DEFAULT_MODEL,
                   metric_label: str | None = D.DEFAULT_METRIC_LABEL) -> DataFrame:
+    """Valid CPU alerts in the eleven-field published layout."""
     return D.format_alerts(valid_alerts(spark, folder), model=model, metric_label=metric_label)
 
 
@@ -152,32 +169,39 @@ def detect_anomalies(spark: SparkSession, folder: str, topic: str = R.CPU_TOPIC,
 
 
 def tiered_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per alerting reading naming the highest threshold tier it reached."""
     return A.tiered_alerts(detect_anomalies(spark, folder))
 
 
 def local_alert_time(spark: SparkSession, folder: str, zone: str = A.DEFAULT_DISPLAY_ZONE) -> DataFrame:
+    """CPU alerts plus the alert time as wall-clock time in a display zone."""
     return A.local_alert_time(detect_anomalies(spark, folder), zone)
 
 
 def alerts_to_json(spark: SparkSession, folder: str) -> DataFrame:
+    """CPU alerts rendered as JSON objects with null fields kept."""
     return A.alerts_to_json(detect_anomalies(spark, folder))
 
 
 def alert_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """CPU alerts per host, UTC hour and upper threshold."""
     return A.alert_counts_hourly(detect_anomalies(spark, folder))
 
 
 def alert_episodes(spark: SparkSession, folder: str, gap_ms: int = A.DEFAULT_EPISODE_GAP_MS) -> DataFrame:
+    """CPU alerts of each host and rule merged into episodes separated by quiet gaps."""
     return A.alert_episodes(detect_anomalies(spark, folder), gap_ms)
 
 
 def rule_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Upper and lower alerts each valid rule alone would raise over the sample history."""
     return _rule_alert_counts(sample_readings(spark, folder), _rules(spark, folder))
 
 
 # --- alignment -------------------------------------------------------------------
 
 def align_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """CPU idle and memory free paired on host and exact event time."""
     from metricwatch.operators.align import align_metrics as _align
     left = R.normalize_prefixed(_cpu(spark, folder), "cpu", "idle", watermark=None)
     right = R.normalize_prefixed(_mem(spark, folder), "mem", "free", watermark=None)
@@ -187,22 +211,27 @@ def align_metrics(spark: SparkSession, folder: str) -> DataFrame:
 # --- data quality ------------------------------------------------------------------
 
 def readings_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host, the CPU sample defects that change alert results."""
     return Q.readings_quality(_cpu(spark, folder))
 
 
 def dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """One CPU sample per host and event time, the one received last."""
     return Q.dedup_readings(_cpu(spark, folder))
 
 
 def late_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """CPU samples that arrived behind a 20-second event-time watermark."""
     return Q.late_readings(_cpu(spark, folder))
 
 
 def arrival_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host, delay from event time to arrival and samples later than 20 seconds."""
     return Q.arrival_delay_stats(_cpu(spark, folder))
 
 
 def host_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and host, first and last event time and number of samples."""
     return Q.host_last_seen([(_cpu(spark, folder), R.CPU_TOPIC), (_mem(spark, folder), R.MEM_TOPIC)])
 
 
@@ -211,6 +240,7 @@ SILENT_AS_OF = datetime(2025, 3, 6, tzinfo=timezone.utc)
 
 def silent_hosts(spark: SparkSession, folder: str, as_of: datetime = SILENT_AS_OF,
                  silence_minutes: int = 15) -> DataFrame:
+    """Hosts whose CPU samples stopped more than ``silence_minutes`` before ``as_of``."""
     as_of_ms = int(as_of.timestamp() * 1000)
     return Q.silent_hosts(_cpu(spark, folder), as_of_ms, silence_minutes * 60_000)
 
@@ -218,32 +248,39 @@ def silent_hosts(spark: SparkSession, folder: str, as_of: datetime = SILENT_AS_O
 # --- statistics ------------------------------------------------------------------------
 
 def window_stats(spark: SparkSession, folder: str, length: str = S.DEFAULT_WINDOW) -> DataFrame:
+    """Per host, CPU idle statistics in tumbling event-time windows."""
     return S.window_stats(_cpu(spark, folder), "idle", length=length)
 
 
 def series_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Historical mean and deviation of every (topic, metric, host) series."""
     return S.series_baseline(sample_readings(spark, folder))
 
 
 def sigma_detect(spark: SparkSession, folder: str, k: float = S.DEFAULT_SIGMA) -> DataFrame:
+    """Readings more than ``k`` deviations from their series mean."""
     readings = sample_readings(spark, folder)
     return S.sigma_detect(readings, S.series_baseline(readings), k)
 
 
 def host_sigma_detect(spark: SparkSession, folder: str) -> DataFrame:
+    """Sigma detection with the per-host sigma listed in the rules."""
     readings = sample_readings(spark, folder)
     return S.host_sigma_detect(readings, S.series_baseline(readings),
                                RL.host_rules(_rules(spark, folder)))
 
 
 def approx_distinct_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct reporting hosts per topic and UTC hour."""
     return S.approx_distinct_hosts([(_cpu(spark, folder), R.CPU_TOPIC),
                                     (_mem(spark, folder), R.MEM_TOPIC)])
 
 
 def approx_used_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host, approximate median, 95th and 99th percentile of CPU usage."""
     return S.approx_used_quantiles(_cpu(spark, folder))
 
 
 def suggested_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Upper and lower thresholds per topic and metric from the 99th and 1st percentiles of usage."""
     return S.suggested_thresholds(sample_readings(spark, folder))
