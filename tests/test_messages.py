@@ -205,3 +205,26 @@ def test_topic_report_and_dynamic_tables(spark, medium):
     tables = {r.topic: r for r in MQ.decode_all_topics_dynamic(spark, medium).collect()}
     assert "steal" in tables["host.cpu"].columns and "latency_ms" in tables["app.health"].columns
     assert tables["host.cpu"].rows == MQ.decode_messages(spark, medium).count()
+
+
+def test_topic_summary_and_top_hosts_match_brute_force(spark, folder):
+    alerts = brute_alerts(spark, folder)
+    per_host = Counter()
+    groups = {}
+    for k, n in alerts.items():
+        host, topic, up, down, t = k[0], k[10], k[3], k[4], k[7]
+        if host is not None:
+            per_host[host] += n
+        g = groups.setdefault((topic, up, down), [0, set(), None, None])
+        g[0] += n
+        if host is not None:
+            g[1].add(host)
+        g[2] = t if g[2] is None else min(g[2], t)
+        g[3] = t if g[3] is None else max(g[3], t)
+    ranked = sorted(per_host.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
+    want_top = [(i + 1, h, n) for i, (h, n) in enumerate(ranked)]
+    got_top = sorted((r.rank, r.host, r.alerts) for r in MQ.top_alerting_hosts(spark, folder).collect())
+    assert got_top == want_top
+    want = Counter({(t, u, d, g[0], len(g[1]), g[2], g[3]): 1 for (t, u, d), g in groups.items()})
+    got = spark_rows(MQ.alerts_by_topic(spark, folder))
+    assert got == want, diff(got, want)
