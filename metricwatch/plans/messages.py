@@ -261,7 +261,7 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, registry: REG.Regi
     A re-read copy carries the same bus timestamp, so the day partition of a
     key never changes and the merge only scans partitions the batch touches.
     """
-    unique = messages.dropDuplicates(["topic", "partition", "offset"])
+    unique = M.drop_reread_copies(messages)
     staged = f"{readings_path}_staging/{_run_id()}"
     M.decode_all(unique, registry).withColumn("day", utc_day(F.col("timestamp"))).write.parquet(staged)
     decoded = spark.read.parquet(staged)

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from metricwatch.functions import avro as AV
 from metricwatch.functions.frames import BAD_BODY, HEADER_BYTES, frame_schema_id, header_reason
+from metricwatch.functions.joins import DEFAULT_BROADCAST_ROWS
 from metricwatch.functions.partitioning import spread
 from metricwatch.sources.registry import STRING_SCHEMA, Registry
 
@@ -274,6 +275,28 @@ def decode_all(messages: DataFrame, registry: Registry) -> DataFrame:
     )
 
 
+RECORD_KEY = ["topic", "partition", "offset"]
+
+
+def drop_reread_copies(messages: DataFrame, max_keys: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Keep one row per record (topic, partition, offset); re-read copies are identical.
+
+    Deduplicating the whole table would shuffle every payload.  Instead the
+    keys that occur more than once are found with a shuffle of the key columns
+    only; when there are at most ``max_keys`` of them they are broadcast, rows
+    with other keys pass through untouched and only the copies are
+    deduplicated.  With more re-read keys than that, a plain deduplication runs.
+    """
+    repeated = (messages.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") >= 2).select(*RECORD_KEY))
+    if repeated.limit(max_keys + 1).count() > max_keys:
+        return messages.dropDuplicates(RECORD_KEY)
+    keys = F.broadcast(repeated)
+    singles = messages.join(keys, RECORD_KEY, "left_anti")
+    copies = messages.join(keys, RECORD_KEY, "left_semi").dropDuplicates(RECORD_KEY)
+    return singles.unionByName(copies)
+
+
 def long_readings(decoded: DataFrame) -> DataFrame:
     """Decoded messages as long readings: one row per message and numeric field."""
     return (
