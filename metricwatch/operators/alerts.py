@@ -109,3 +109,29 @@ def alert_episodes(alerts: DataFrame, gap_ms: int = DEFAULT_EPISODE_GAP_MS) -> D
         F.sum("n").alias("alerts"),
         F.max("peak").alias("peak"),
     ).select(*series, "start_time", "end_time", "alerts", "peak")
+
+
+def alert_delay_stats(alerting: DataFrame, lateness_ms: int = 20_000,
+                      accuracy: int = 10_000) -> DataFrame:
+    """Per topic: how long after the event the bus recorded the readings that alert.
+
+    ``alerting`` holds valid alert rows that still carry the reading's event
+    ``time`` and the bus record ``timestamp``.  For topics stamped at append
+    time this is the delivery delay an alert inherits; for topics stamped at
+    creation it is zero.  Columns: topic, alerts, avg_delay_ms, p50_delay_ms,
+    p95_delay_ms, max_delay_ms and late_alerts (delay above ``lateness_ms``).
+    """
+    delay = F.unix_millis("timestamp") - F.unix_millis("time")
+    q = F.percentile_approx("_d", [0.5, 0.95], accuracy)
+    return (
+        alerting.withColumn("_d", delay)
+        .groupBy("topic").agg(
+            F.count(F.lit(1)).alias("alerts"),
+            F.avg("_d").alias("avg_delay_ms"),
+            q.alias("_q"),
+            F.max("_d").alias("max_delay_ms"),
+            F.count(F.when(F.col("_d") > lateness_ms, 1)).alias("late_alerts"),
+        )
+        .select("topic", "alerts", "avg_delay_ms", F.col("_q")[0].alias("p50_delay_ms"),
+                F.col("_q")[1].alias("p95_delay_ms"), "max_delay_ms", "late_alerts")
+    )

@@ -187,6 +187,19 @@ def rule_coverage(rules: DataFrame, registry: REG.Registry) -> DataFrame:
     )
 
 
+def alert_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic, the delay from event time to bus record time of the readings that alert."""
+    registry = registry_of(spark, folder)
+    rules = RL.rules_scan(read_table(spark, folder, "rule_lines"))
+    decoded = M.decode_all(_messages(spark, folder), registry)
+    readings = (M.long_readings(decoded)
+                .select(F.timestamp_millis("time").alias("time"), "host", "value", "metric", "topic",
+                        "timestamp"))
+    alerting = (D.attach_rules(readings, rules).transform(D.point_window)
+                .transform(D.classify).transform(D.valid_alerts))
+    return A.alert_delay_stats(alerting)
+
+
 def rule_report(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rules that can never alert: no schema subject for the topic, or no such numeric field."""
     return rule_coverage(RL.rules_scan(read_table(spark, folder, "rule_lines")), registry_of(spark, folder))

@@ -228,3 +228,33 @@ def test_topic_summary_and_top_hosts_match_brute_force(spark, folder):
     want = Counter({(t, u, d, g[0], len(g[1]), g[2], g[3]): 1 for (t, u, d), g in groups.items()})
     got = spark_rows(MQ.alerts_by_topic(spark, folder))
     assert got == want, diff(got, want)
+
+
+def test_alert_delays_match_brute_force(spark, folder):
+    rules = SQ.rules_scan(spark, folder).collect()
+    delays = {}
+    for r, reason, rec, numeric in brute_decode(spark, folder):
+        if reason is not None or rec.get("time") is None:
+            continue
+        for metric in numeric:
+            x = rec.get(metric)
+            if x is None:
+                continue
+            v = 100.0 - float(x)
+            for rule in rules:
+                up, down = rule.up_threshold, rule.down_threshold
+                if rule.topic != r.topic or rule.metric != metric or up is None or math.isnan(up):
+                    continue
+                if down is not None and math.isnan(down):
+                    continue
+                if math.isnan(v) or v >= up:
+                    ms = int(r.timestamp.timestamp() * 1_000_000) // 1000 - rec["time"]
+                    delays.setdefault(r.topic, []).append(ms)
+    got = {row.topic: row for row in MQ.alert_delay_stats(spark, folder).collect()}
+    assert set(got) == set(delays)
+    for topic, ds in delays.items():
+        row = got[topic]
+        assert row.alerts == len(ds) and row.max_delay_ms == max(ds)
+        assert row.late_alerts == sum(d > 20_000 for d in ds)
+        assert abs(row.avg_delay_ms - sum(ds) / len(ds)) <= 1e-6 * max(1.0, abs(row.avg_delay_ms))
+        assert row.p50_delay_ms in ds and row.p95_delay_ms in ds
