@@ -128,3 +128,36 @@ def test_arrays_maps_and_enums_decode():
                                      np.array([len(body)]), AV.parse_schema(schema))
     assert exact.all()
     assert values.to_pylist() == [{"xs": [1, -1], "m": [("k", 3)], "e": "B"}]
+
+
+CPU = ('{"type":"record","name":"cpu","fields":[{"name":"time","type":"long"},{"name":"host","type":"string"},'
+       '{"name":"idle","type":["null","double"]},{"name":"tags","type":{"type":"array","items":"string"}},'
+       '{"name":"attrs","type":{"type":"map","values":["null","long"]}}]}')
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.binary(max_size=64), min_size=1, max_size=30))
+def test_random_bytes_never_crash_the_decoder(bodies):
+    # Made-up corrupted bodies: arbitrary bytes read under a record schema.
+    data, starts, ends = AV.binary_parts(pa.array(bodies, pa.binary()))
+    values, exact = AV.decode_values(data, starts, ends, AV.parse_schema(CPU))
+    assert len(values) == len(bodies)
+    simple = ('{"type":"record","name":"s","fields":[{"name":"time","type":"long"},'
+              '{"name":"host","type":"string"},{"name":"idle","type":["null","double"]}]}')
+    v2, exact2 = AV.decode_values(data, starts, ends, AV.parse_schema(simple))
+    for b, ok, got in zip(bodies, exact2, v2.to_pylist()):
+        try:
+            want = decode_exact(simple, b)
+        except (Truncated, IndexError):
+            assert not ok
+            continue
+        assert ok and got["time"] == want["time"] and got["host"] == want["host"]
+
+
+def test_recursive_schema_is_refused():
+    node = AV.parse_schema('{"type":"record","name":"n","fields":[{"name":"next","type":["null","n"]}]}')
+    try:
+        AV.spark_type(node)
+        raise AssertionError("recursive schema accepted")
+    except ValueError:
+        pass
