@@ -23,12 +23,6 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     return F.broadcast(small) if n <= max_rows else small
 
 
-def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a large table or stream to a lookup table, broadcasting it when bounded."""
-    return big.join(bounded_broadcast(small, max_rows), on=on, how=how)
-
-
 def pin_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Materialise a lookup table on the driver as a local relation, after a size check.
 
