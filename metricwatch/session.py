@@ -59,3 +59,32 @@ def work_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def recommended_conf(input_bytes: int, total_cores: int, *,
+                     target_partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Settings for a cluster session sized to the input, for ``spark-submit --conf``.
+
+    File splits aim at ``target_partition_bytes`` each, so a task's share fits
+    executor memory whatever the data volume.  Shuffles here move projected
+    columns after map-side aggregation, about a quarter of the input at most,
+    so the shuffle partition count is sized for that, kept between three waves
+    of the cores and 100k; adaptive execution coalesces it down and splits
+    partitions where one key (a hot host or topic) holds much more than its
+    share.  Arrow batches stay at 10k rows, which bounds the memory of each
+    Python decoding task.
+    """
+    by_volume = -(-input_bytes // (4 * target_partition_bytes))
+    shuffle_parts = min(max(total_cores * 3, by_volume), 100_000)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(int(shuffle_parts)),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
