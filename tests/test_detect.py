@@ -14,7 +14,7 @@ from metricwatch.sources import rules as RL
 T0 = 1704067200000  # 2024-01-01 00:00:00 UTC
 NAN = float("nan")
 
-# (host, time, idle) samples; each row exercises one edge.
+# Made-up (host, time, idle) samples for the test; each row exercises one edge.
 SAMPLES = [
     ("a", T0 + 1999, 5.0),   # milliseconds are dropped from alert times
     ("b", T0, 10.0),          # exactly on the threshold: inclusive
@@ -42,6 +42,7 @@ def _alerts(spark, lines, **kw):
     return D.detect_anomalies(readings, _rules(spark, lines), **kw).collect()
 
 
+# Made-up rule lines for the test, in the rule file's format.
 RULE = '{"topic": "cpu", "metric": "idle", "up_threshold": 90.0, "down_threshold": 10.0}'
 
 
@@ -77,6 +78,7 @@ def test_static_threshold_is_strict_and_skips_null_and_nan(spark):
 
 
 def test_rule_line_classification(spark):
+    # Made-up rule file lines, including deliberately broken ones.
     lines = [
         RULE,
         "",

@@ -30,6 +30,7 @@ def _brute_late(rows, lateness=20_000):
 
 
 def test_late_rows_with_ties_bursts_and_null_times(spark):
+    # Made-up samples: random arrivals, some late, a burst stamped alike, a null time.
     rng = random.Random(7)
     rows = []
     t0 = 1_740_960_000_000
@@ -62,6 +63,7 @@ def test_episodes_split_on_gaps_only(spark):
 
 
 def test_duplicate_payloads_compare_bytes(spark):
+    # Made-up bus records with re-reads, a producer retry and null payloads.
     rows = [("t", 0, 1, b"x"), ("t", 0, 1, b"x"), ("t", 0, 2, b"x"), ("t", 1, 2, b"y"),
             ("t", 0, 3, None), ("t", 0, 4, None), ("u", 0, 9, b"x")]
     df = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
