@@ -254,9 +254,9 @@ FROM w WHERE wm IS NOT NULL AND time < wm - 20000
 """
 
 ARRIVAL_DELAY_STATS_SQL = """
-SELECT host, count(*) AS rows, avg(epoch_ms(received_at) - time) AS avg_delay_ms,
-       max(epoch_ms(received_at) - time) AS max_delay_ms,
-       count(*) FILTER (WHERE epoch_ms(received_at) - time > 20000) AS late_rows
+SELECT host, count(*) AS rows, avg(epoch_us(received_at) // 1000 - time) AS avg_delay_ms,
+       max(epoch_us(received_at) // 1000 - time) AS max_delay_ms,
+       count(*) FILTER (WHERE epoch_us(received_at) // 1000 - time > 20000) AS late_rows
 FROM cpu_samples WHERE host IS NOT NULL AND time IS NOT NULL GROUP BY host
 """
 
