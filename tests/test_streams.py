@@ -64,3 +64,31 @@ def test_live_job_runs_until_stopped(spark, small, tmp_path):
     finally:
         q.stop()
     assert os.path.isdir(tmp_path / "out" / "alerts")
+
+
+def test_late_row_alerts_but_is_not_aligned(spark, tmp_path):
+    # Made-up samples of one host, one file per micro-batch, event times in seconds:
+    # the 50 s row arrives after the watermark has passed 280 s.
+    seconds = [100, 200, 300, 50, 290]
+    t0 = 1_704_067_200_000
+    for i, s in enumerate(seconds):
+        row = [(t0 + s * 1000, "a", 1.0, 1.0, 1.0, 1.0, None)]
+        spark.createDataFrame(row, "time long, host string, idle double, user double, system double, "
+                                   "iowait double, received_at timestamp") \
+            .coalesce(1).write.parquet(str(tmp_path / "cpu" / f"f{i}"))
+        spark.createDataFrame([(t0 + s * 1000, "a", 50.0)], "time long, host string, free double") \
+            .coalesce(1).write.parquet(str(tmp_path / "mem" / f"f{i}"))
+    rules = spark.createDataFrame(
+        [(1, '{"topic": "host.cpu", "metric": "idle", "up_threshold": 90.0, "down_threshold": 10.0}')],
+        "line_no long, line string")
+    cpu = SRC.file_stream(spark, str(tmp_path / "cpu"), None, max_files_per_trigger=1)
+    J.stream_detect(cpu, RL.rules_scan(rules), str(tmp_path / "alerts"), str(tmp_path / "ck1"))
+    alerted = sorted(r.anomaly_time for r in spark.read.parquet(str(tmp_path / "alerts")).collect())
+    assert alerted == sorted(t0 + s * 1000 for s in seconds)
+
+    cpu = SRC.file_stream(spark, str(tmp_path / "cpu"), None, max_files_per_trigger=1)
+    mem = SRC.file_stream(spark, str(tmp_path / "mem"), None, max_files_per_trigger=1)
+    J.metric_alignment(cpu, mem, str(tmp_path / "pairs"), str(tmp_path / "ck2"))
+    aligned = sorted(int(r.cpu_time.timestamp()) - t0 // 1000
+                     for r in spark.read.parquet(str(tmp_path / "pairs")).collect())
+    assert aligned == [100, 200, 290, 300]
