@@ -135,3 +135,22 @@ def alert_delay_stats(alerting: DataFrame, lateness_ms: int = 20_000,
         .select("topic", "alerts", "avg_delay_ms", F.col("_q")[0].alias("p50_delay_ms"),
                 F.col("_q")[1].alias("p95_delay_ms"), "max_delay_ms", "late_alerts")
     )
+
+
+def rule_flapping(episodes: DataFrame) -> DataFrame:
+    """Per host and rule: how often alerting starts and stops, from the alert episodes.
+
+    A rule whose threshold sits inside the normal noise of a host produces many
+    short episodes.  Columns: host, up_threshold, down_threshold, episodes,
+    alerts, short_episodes (a single alert), mean_episode_ms (end minus start,
+    averaged) and first_start / last_end (epoch ms).
+    """
+    length = F.col("end_time") - F.col("start_time")
+    return episodes.groupBy("host", "up_threshold", "down_threshold").agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.sum("alerts").alias("alerts"),
+        F.count(F.when(F.col("alerts") == 1, 1)).alias("short_episodes"),
+        F.avg(length).alias("mean_episode_ms"),
+        F.min("start_time").alias("first_start"),
+        F.max("end_time").alias("last_end"),
+    )

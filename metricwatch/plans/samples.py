@@ -193,6 +193,11 @@ def alert_episodes(spark: SparkSession, folder: str, gap_ms: int = A.DEFAULT_EPI
     return A.alert_episodes(detect_anomalies(spark, folder), gap_ms)
 
 
+def rule_flapping(spark: SparkSession, folder: str, gap_ms: int = A.DEFAULT_EPISODE_GAP_MS) -> DataFrame:
+    """Per host and CPU rule, how many alert episodes start and stop and how short they are."""
+    return A.rule_flapping(alert_episodes(spark, folder, gap_ms))
+
+
 def rule_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Upper and lower alerts each valid rule alone would raise over the sample history."""
     return _rule_alert_counts(sample_readings(spark, folder), _rules(spark, folder))

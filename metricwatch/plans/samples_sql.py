@@ -329,3 +329,10 @@ WHERE r.time IS NOT NULL AND r.value IS NOT NULL AND NOT isnan(r.value)
   AND b.stddev IS NOT NULL AND b.stddev <> 0
   AND (r.value < b.mean - hr.sigma * b.stddev OR r.value > b.mean + hr.sigma * b.stddev)
 """
+
+RULE_FLAPPING_SQL = "WITH ep AS (" + ALERT_EPISODES_SQL + """)
+SELECT host, up_threshold, down_threshold, count(*) AS episodes, sum(alerts) AS alerts,
+       count(*) FILTER (WHERE alerts = 1) AS short_episodes, avg(end_time - start_time) AS mean_episode_ms,
+       min(start_time) AS first_start, max(end_time) AS last_end
+FROM ep GROUP BY host, up_threshold, down_threshold
+"""
