@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricwatch.functions.joins import bounded_broadcast
+from metricwatch.functions.joins import bounded_broadcast, pin_small
 from metricwatch.functions.time import utc_day
 from metricwatch.operators import alerts as A
 from metricwatch.operators import detect as D
@@ -215,7 +215,7 @@ def run_alert_job(spark: SparkSession, rule_lines: DataFrame, schema_versions: D
     ``rule_report``.
     """
     registry = REG.load_registry(schema_versions)
-    rules = RL.rules_scan(rule_lines)
+    rules = pin_small(RL.rules_scan(rule_lines))
     paths = {k: f"{out_folder}/{k}" for k in ("decoded", "alerts", "rejects", "rule_report")}
     M.decode_all(messages, registry).write.parquet(paths["decoded"])
     decoded = spark.read.parquet(paths["decoded"])
