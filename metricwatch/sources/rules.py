@@ -111,3 +111,19 @@ def host_rules(rules: DataFrame) -> DataFrame:
         .select("line_no", "topic", "metric", "up_threshold", "down_threshold",
                 F.col("h.name").alias("host"), F.col("h.sigma").cast("double").alias("sigma"))
     )
+
+
+MAX_RULE_LINES = 1_000_000
+
+
+def read_rule_file(spark, path: str, max_lines: int = MAX_RULE_LINES) -> DataFrame:
+    """The operators' rule file (JSON Lines text) as ``line_no, line``, numbered from 1.
+
+    The file is small and read once at start-up: its lines are collected in
+    file order (bounded by ``max_lines``) and numbered on the driver.
+    """
+    lines = spark.read.text(path, wholetext=False).limit(max_lines + 1).collect()
+    if len(lines) > max_lines:
+        raise ValueError(f"rule file has more than {max_lines} lines")
+    return spark.createDataFrame([(i, r.value) for i, r in enumerate(lines, start=1)],
+                                 "line_no long, line string")

@@ -84,14 +84,17 @@ def alert_job_outputs(out_folder: str) -> dict[str, str]:
 def start_alert_job(messages: DataFrame, rules: DataFrame, registry: Registry, out_folder: str,
                     checkpoint: str, *, alert_topic: str = PB.ALERT_TOPIC,
                     alert_subject: str = PB.ALERT_SUBJECT, two_sided: bool = False,
-                    trigger: str | None = None) -> StreamingQuery:
+                    trigger: str | None = None,
+                    kafka_options: dict[str, str] | None = None) -> StreamingQuery:
     """Stream messages, detect threshold alerts per micro-batch and publish them.
 
     Input and output schemas and the rules are pinned at start-up.  Each
     micro-batch writes, keyed by its batch id: ``alerts`` (the alert rows),
     ``messages`` (value-only framed records for ``alert_topic``),
     ``alert_rejects`` (alerts the output schema cannot carry) and ``rejects``
-    (undecodable messages with a reason).
+    (undecodable messages with a reason).  With ``kafka_options`` the framed
+    records are also sent to ``alert_topic`` on Kafka (options passed through
+    unchanged; Kafka delivery is at-least-once).
     """
     pinned_rules = pin_small(rules)
     _, schema_id, schema_text = registry.latest[alert_subject]
@@ -112,6 +115,12 @@ def start_alert_job(messages: DataFrame, rules: DataFrame, registry: Registry, o
             alerts.write.mode("overwrite").parquet(f"{outs['alerts']}/{part}")
             PB.as_bus_records(PB.encode_messages(ok, schema_text, schema_id), alert_topic) \
                 .write.mode("overwrite").parquet(f"{outs['messages']}/{part}")
+            if kafka_options:
+                writer = batch.sparkSession.read.parquet(f"{outs['messages']}/{part}") \
+                    .select("value").write.format("kafka").option("topic", alert_topic)
+                for k, v in kafka_options.items():
+                    writer = writer.option(k, v)
+                writer.save()
             bad.write.mode("overwrite").parquet(f"{outs['alert_rejects']}/{part}")
             M.rejects(batch).write.mode("overwrite").parquet(f"{outs['rejects']}/{part}")
             alerts.unpersist()

@@ -92,3 +92,18 @@ def test_late_row_alerts_but_is_not_aligned(spark, tmp_path):
     aligned = sorted(int(r.cpu_time.timestamp()) - t0 // 1000
                      for r in spark.read.parquet(str(tmp_path / "pairs")).collect())
     assert aligned == [100, 200, 290, 300]
+
+
+def test_launcher_runs_the_live_job_over_a_landing_folder(spark, small, tmp_path):
+    from metricwatch.plans import messages as MQ
+    from metricwatch.streaming.__main__ import main
+    lines = [r.line for r in spark.read.parquet(f"{small}/rule_lines.parquet").orderBy("line_no").collect()]
+    (tmp_path / "rules.jsonl").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    spark.read.parquet(f"{small}/metric_messages.parquet").write.parquet(str(tmp_path / "landing" / "a"))
+    main(["--rules", str(tmp_path / "rules.jsonl"),
+          "--registry", f"{small}/schema_versions.parquet",
+          "--out", str(tmp_path / "out"), "--checkpoint", str(tmp_path / "ck"),
+          "--messages-folder", str(tmp_path / "landing"), "--starting", "earliest", "--available-now"])
+    got = spark_rows(spark.read.parquet(str(tmp_path / "out" / "alerts")).drop("batch"))
+    want = spark_rows(MQ.threshold_alert_job(spark, small))
+    assert got == want, diff(got, want)
