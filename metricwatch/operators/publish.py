@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from metricwatch.functions import avro as AV
 from metricwatch.functions.frames import frame_prefix
+from metricwatch.functions.workers import ensure_on_workers
 
 ALERT_SUBJECT = "metric-alerts-value"
 ALERT_TOPIC = "metric-alerts"
@@ -83,6 +84,7 @@ def encode_messages(conformed: DataFrame, schema_text: str, schema_id: int,
     """
     keep = keep or []
     fields = [conformed.schema[k] for k in keep] + [T.StructField("value", T.BinaryType(), True)]
+    ensure_on_workers(conformed.sparkSession)
     fn = partial(_encode_batches, schema_text=schema_text, schema_id=int(schema_id), keep=keep)
     return conformed.mapInArrow(fn, T.StructType(fields))
 
@@ -116,6 +118,7 @@ def decode_framed(values: DataFrame, schema_text: str) -> DataFrame:
                                              names=[f.name for f in out_t.fields] + ["exact"])
 
     schema = T.StructType(list(out_t.fields) + [T.StructField("exact", T.BooleanType(), True)])
+    ensure_on_workers(values.sparkSession)
     return values.select("value").mapInArrow(run, schema)
 
 

@@ -26,6 +26,7 @@ from metricwatch.functions import avro as AV
 from metricwatch.functions.frames import BAD_BODY, HEADER_BYTES, frame_schema_id, header_reason
 from metricwatch.functions.joins import DEFAULT_BROADCAST_ROWS
 from metricwatch.functions.partitioning import spread
+from metricwatch.functions.workers import ensure_on_workers
 from metricwatch.sources.registry import STRING_SCHEMA, Registry
 
 # Layout of JSON text bodies (subjects whose schema is "string").
@@ -146,6 +147,7 @@ def decode_topic(messages: DataFrame, registry: Registry, topic: str,
         fields.append(T.StructField("json", T.StringType(), True))
     else:
         fields += [T.StructField(n, AV.spark_type(f), True) for n, f in reader["fields"]]
+    ensure_on_workers(messages.sparkSession)
     fn = partial(_typed_batches, writers=registry.writer_schemas(), reader_text=reader_text,
                  keep=list(keep))
     out = base.mapInArrow(fn, T.StructType(fields))
@@ -252,6 +254,7 @@ def decode_all(messages: DataFrame, registry: Registry) -> DataFrame:
     readers = {t: registry.reader_schema(t) for t in topics}
     framed = with_header(spread(messages), registry).select(
         "topic", "partition", "offset", "timestamp", "value", "schema_id", "reason")
+    ensure_on_workers(messages.sparkSession)
     fn = partial(_long_batches, writers=registry.writer_schemas(), readers=readers)
     out = framed.mapInArrow(fn, LONG_SCHEMA)
     parsed = F.from_json(F.col("json"), JSON_BODY_SCHEMA, {"mode": "PERMISSIVE"})
