@@ -245,3 +245,39 @@ def schema_version_usage(frames: DataFrame, registry: DataFrame) -> DataFrame:
     return counts.join(bounded_broadcast(reg), "schema_id", "left").select(
         "topic", "schema_id", "rows", "subject", "version", "is_latest"
     )
+
+
+def metric_coverage(tables: list[tuple[DataFrame, str]], accuracy: int = 10_000) -> DataFrame:
+    """Per topic and UTC hour: samples that arrived against those the agents' grids promise.
+
+    Each host samples on a fixed grid; its interval is taken as the median gap
+    between consecutive distinct sample times.  Gaps are computed inside
+    (topic, host, hour) partitions, which hold at most one hour of one host, so
+    a host with a large share of the rows is still spread over many tasks.  A
+    host expected to report in an hour owes ``3_600_000 / interval`` samples.
+    Columns: topic, hour, hosts, samples (distinct times), expected, coverage.
+    Hosts silent for a whole hour do not appear (see ``silent_hosts``).
+    """
+    parts = [df.select(F.lit(topic).alias("topic"), "host", "time") for df, topic in tables]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    times = (rows.filter(F.col("host").isNotNull() & F.col("time").isNotNull())
+             .withColumn("hour", F.col("time") - F.pmod(F.col("time"), F.lit(3_600_000)))
+             .groupBy("topic", "host", "hour", "time").agg(F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy("topic", "host", "hour").orderBy("time")
+    gaps = times.withColumn("_gap", F.col("time") - F.lag("time").over(w))
+    interval = (gaps.filter(F.col("_gap") > 0).groupBy("topic", "host")
+                .agg(F.percentile_approx("_gap", 0.5, accuracy).alias("_interval")))
+    per_host_hour = (times.groupBy("topic", "host", "hour").agg(F.count(F.lit(1)).alias("samples"))
+                     .join(interval, ["topic", "host"])
+                     .withColumn("expected", F.lit(3_600_000.0) / F.col("_interval")))
+    return (
+        per_host_hour.groupBy("topic", "hour").agg(
+            F.count(F.lit(1)).alias("hosts"),
+            F.sum("samples").alias("samples"),
+            F.sum("expected").alias("expected"),
+        )
+        .select("topic", F.timestamp_millis("hour").alias("hour"), "hosts", "samples", "expected",
+                (F.col("samples") / F.col("expected")).alias("coverage"))
+    )

@@ -240,6 +240,11 @@ def host_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     return Q.host_last_seen([(_cpu(spark, folder), R.CPU_TOPIC), (_mem(spark, folder), R.MEM_TOPIC)])
 
 
+def metric_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and UTC hour, samples that arrived against those the agents' sampling grids promise."""
+    return Q.metric_coverage([(_cpu(spark, folder), R.CPU_TOPIC), (_mem(spark, folder), R.MEM_TOPIC)])
+
+
 SILENT_AS_OF = datetime(2025, 3, 6, tzinfo=timezone.utc)
 
 

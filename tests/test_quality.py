@@ -70,3 +70,42 @@ def test_duplicate_payloads_compare_bytes(spark):
     got = [(r.topic, bytes(r.value), r.records, r.rows, r.first_offset)
            for r in Q.duplicate_records(df).collect()]
     assert got == [("t", b"x", 2, 3, 1)]
+
+
+def test_metric_coverage_matches_brute_force(spark, small):
+    from collections import defaultdict
+    from metricwatch.plans import samples as SQ
+    rows = defaultdict(set)
+    for topic, table in (("host.cpu", "cpu_samples"), ("host-mem", "mem_samples")):
+        for r in spark.read.parquet(f"{small}/{table}.parquet").select("host", "time").collect():
+            if r.host is not None and r.time is not None:
+                rows[(topic, r.host)].add(r.time)
+    interval, per_hour = {}, defaultdict(lambda: defaultdict(int))
+    for key, ts in rows.items():
+        gaps = []
+        by_hour = defaultdict(list)
+        for t in ts:
+            by_hour[t - t % 3_600_000].append(t)
+        for hour, hts in by_hour.items():
+            hts.sort()
+            gaps += [b - a for a, b in zip(hts, hts[1:]) if b > a]
+            per_hour[key][hour] = len(hts)
+        if gaps:
+            interval[key] = sorted(gaps)
+    got = {(r.topic, int(r.hour.timestamp() * 1000)): r for r in SQ.metric_coverage(spark, small).collect()}
+    import math
+    want = defaultdict(lambda: [0, 0, 0.0])
+    for key, hours in per_hour.items():
+        if key not in interval:
+            continue
+        gaps = interval[key]
+        median = gaps[math.ceil(0.5 * len(gaps)) - 1]   # the sketch is exact at this size
+        for hour, n in hours.items():
+            w = want[(key[0], hour)]
+            w[0] += 1
+            w[1] += n
+            w[2] += 3_600_000 / median
+    assert set(got) == set(want)
+    for k, (hosts, samples, expected) in want.items():
+        assert got[k].hosts == hosts and got[k].samples == samples
+        assert abs(got[k].expected - expected) <= 1e-6 * expected
