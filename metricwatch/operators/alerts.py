@@ -154,3 +154,37 @@ def rule_flapping(episodes: DataFrame) -> DataFrame:
         F.min("start_time").alias("first_start"),
         F.max("end_time").alias("last_end"),
     )
+
+
+def alert_suppression(alerts: DataFrame, quiet_ms: int = DEFAULT_EPISODE_GAP_MS) -> DataFrame:
+    """The first alert of every burst, with how many repeats it stands for.
+
+    A series is (topic, host, up_threshold, down_threshold); a null host is a
+    series of its own.  Alerts of a series that follow the previous one within
+    ``quiet_ms`` are suppressed.  Each kept row carries the eleven alert
+    columns of the first alert (the greatest value among alerts at that same
+    instant, NaN above every number), ``suppressed`` (the alerts it stands for minus one) and
+    ``last_time`` (epoch ms of the last alert it covers).  Like
+    ``alert_episodes``, the ordered pass runs over ``quiet_ms``-wide buckets.
+    """
+    series = ["topic", "host", "up_threshold", "down_threshold"]
+    # Earliest alert first; at one instant the greatest value, NaN counting above all.
+    first = F.min(F.struct(F.col("anomaly_time").alias("_t"),
+                           F.when(F.isnan("value"), 0).otherwise(1).alias("_nan_last"),
+                           (-F.col("value")).alias("_neg"),
+                           *[F.col(c) for c in ALERT_COLUMNS]))
+    buckets = (
+        alerts.withColumn("bucket", F.floor(F.col("anomaly_time") / F.lit(quiet_ms)).cast("long"))
+        .groupBy(*series, "bucket")
+        .agg(F.min("anomaly_time").alias("first"), F.max("anomaly_time").alias("last"),
+             F.count(F.lit(1)).alias("n"), first.alias("head"))
+    )
+    w = Window.partitionBy(*series).orderBy("bucket")
+    prev_last = F.lag("last").over(w)
+    numbered = buckets.withColumn(
+        "new", F.when(prev_last.isNull() | ((F.col("first") - prev_last) > F.lit(quiet_ms)), 1).otherwise(0)
+    ).withColumn("burst", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    bursts = numbered.groupBy(*series, "burst").agg(
+        F.min("head").alias("head"), F.sum("n").alias("n"), F.max("last").alias("last_time"))
+    return bursts.select(*[F.col(f"head.{c}").alias(c) for c in ALERT_COLUMNS],
+                         (F.col("n") - 1).alias("suppressed"), "last_time")

@@ -193,6 +193,12 @@ def alert_episodes(spark: SparkSession, folder: str, gap_ms: int = A.DEFAULT_EPI
     return A.alert_episodes(detect_anomalies(spark, folder), gap_ms)
 
 
+def alert_suppression(spark: SparkSession, folder: str,
+                      quiet_ms: int = A.DEFAULT_EPISODE_GAP_MS) -> DataFrame:
+    """CPU alerts with repeats inside a quiet period suppressed: the first of each burst and its count."""
+    return A.alert_suppression(detect_anomalies(spark, folder), quiet_ms)
+
+
 def rule_flapping(spark: SparkSession, folder: str, gap_ms: int = A.DEFAULT_EPISODE_GAP_MS) -> DataFrame:
     """Per host and CPU rule, how many alert episodes start and stop and how short they are."""
     return A.rule_flapping(alert_episodes(spark, folder, gap_ms))

@@ -336,3 +336,24 @@ SELECT host, up_threshold, down_threshold, count(*) AS episodes, sum(alerts) AS
        min(start_time) AS first_start, max(end_time) AS last_end
 FROM ep GROUP BY host, up_threshold, down_threshold
 """
+
+ALERT_SUPPRESSION_SQL = "WITH a AS (" + DETECT_ANOMALIES_SQL + """)
+, o AS (
+  SELECT *, CASE WHEN anomaly_time - lag(anomaly_time) OVER w <= 300000 THEN 0 ELSE 1 END AS brk
+  FROM a WINDOW w AS (PARTITION BY topic, host, up_threshold, down_threshold ORDER BY anomaly_time)
+), e AS (
+  SELECT *, sum(brk) OVER (PARTITION BY topic, host, up_threshold, down_threshold
+                           ORDER BY anomaly_time, brk DESC
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep
+  FROM o
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, host, up_threshold, down_threshold, ep
+                               ORDER BY anomaly_time, value DESC) AS rn,
+         count(*) OVER (PARTITION BY topic, host, up_threshold, down_threshold, ep) AS n,
+         max(anomaly_time) OVER (PARTITION BY topic, host, up_threshold, down_threshold, ep) AS last_time
+  FROM e
+)
+SELECT host, anomaly, value, up_threshold, down_threshold, window_start_time, window_end_time,
+       anomaly_time, model, metric, topic, n - 1 AS suppressed, last_time
+FROM r WHERE rn = 1
+"""

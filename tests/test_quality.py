@@ -109,3 +109,19 @@ def test_metric_coverage_matches_brute_force(spark, small):
     for k, (hosts, samples, expected) in want.items():
         assert got[k].hosts == hosts and got[k].samples == samples
         assert abs(got[k].expected - expected) <= 1e-6 * expected
+
+
+def test_alert_suppression_keeps_the_first_of_each_burst(spark):
+    from metricwatch.operators.detect import ALERT_SCHEMA
+    quiet = 300_000
+    # Made-up alerts of one host and rule, two at the first instant, plus a null-host series.
+    times = [0, 0, 100_000, 400_001, 500_000, 2_000_000]
+    values = [95.0, 97.0, 91.0, 99.0, 92.0, 93.0]
+    rows = [("h", "up", v, 90.0, 10.0, t, t, t, "threshold", "usedpercent", "host.cpu")
+            for t, v in zip(times, values)]
+    rows.append((None, "up", 96.0, 90.0, 10.0, 0, 0, 0, "threshold", "usedpercent", "host.cpu"))
+    df = spark.createDataFrame(rows, ALERT_SCHEMA)
+    got = sorted(((r.host or "", r.anomaly_time, r.value, r.suppressed, r.last_time)
+                  for r in A.alert_suppression(df, quiet).collect()))
+    assert got == [("", 0, 96.0, 0, 0), ("h", 0, 97.0, 2, 100_000), ("h", 400_001, 99.0, 1, 500_000),
+                   ("h", 2_000_000, 93.0, 0, 2_000_000)]
