@@ -7,17 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampType
 
 MS_PER_HOUR = 3_600_000
+# Largest magnitude of epoch milliseconds a timestamp (microseconds in a long) holds.
+MAX_EPOCH_MS = 9_223_372_036_854_775
 
 
-def epoch_ms_to_timestamp(c: Column, source_type: DataType | None = None) -> Column:
+def epoch_ms_to_timestamp(c: Column | str, source_type: DataType | None = None) -> Column:
     """Epoch milliseconds -> timestamp, exact to the millisecond.
 
     A column that is already a timestamp passes through unchanged, so a field
-    declared as Avro ``timestamp-millis`` is not read as a number twice.
+    declared as Avro ``timestamp-millis`` is not read as a number twice.  A
+    value outside the range a timestamp can hold (a corrupt record) gives null
+    instead of failing the job.
     """
+    c = F.col(c) if isinstance(c, str) else c
     if isinstance(source_type, TimestampType):
         return c
-    return F.timestamp_millis(c.try_cast("long"))
+    ms = c.try_cast("long")
+    return F.when(ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(ms))
 
 
 def whole_second_ms(ms: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricwatch.functions.time import floor_to_hour, local_wall_clock
+from metricwatch.functions.time import epoch_ms_to_timestamp, floor_to_hour, local_wall_clock
 from metricwatch.operators.detect import ALERT_COLUMNS
 
 DEFAULT_DISPLAY_ZONE = "+03:00"
@@ -47,7 +47,7 @@ def alerts_to_json(alerts: DataFrame) -> DataFrame:
 
 def alert_counts_hourly(alerts: DataFrame) -> DataFrame:
     """Alerts per host, UTC hour and upper threshold (dashboard feed)."""
-    hour = floor_to_hour(F.timestamp_millis("anomaly_time"))
+    hour = floor_to_hour(epoch_ms_to_timestamp("anomaly_time"))
     return alerts.groupBy("host", hour.alias("hour"), "up_threshold").agg(
         F.count(F.lit(1)).alias("alerts")
     )

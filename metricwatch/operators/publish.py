@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from metricwatch.functions import avro as AV
 from metricwatch.functions.frames import frame_prefix
 from metricwatch.functions.workers import ensure_on_workers
+from metricwatch.functions.time import epoch_ms_to_timestamp
 
 ALERT_SUBJECT = "metric-alerts-value"
 ALERT_TOPIC = "metric-alerts"
@@ -48,7 +49,7 @@ def conform_to_schema(df: DataFrame, schema_text: str) -> DataFrame:
         src = df.schema[name].dataType
         c = F.col(name)
         if isinstance(target, T.TimestampType) and isinstance(src, (T.LongType, T.IntegerType)):
-            c = F.timestamp_millis(c)
+            c = epoch_ms_to_timestamp(c)
         elif src != target:
             c = c.cast(target)
         cols.append(c.alias(name))

@@ -278,6 +278,6 @@ def metric_coverage(tables: list[tuple[DataFrame, str]], accuracy: int = 10_000)
             F.sum("samples").alias("samples"),
             F.sum("expected").alias("expected"),
         )
-        .select("topic", F.timestamp_millis("hour").alias("hour"), "hosts", "samples", "expected",
+        .select("topic", epoch_ms_to_timestamp("hour").alias("hour"), "hosts", "samples", "expected",
                 (F.col("samples") / F.col("expected")).alias("coverage"))
     )

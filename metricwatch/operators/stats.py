@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch.functions.joins import bounded_broadcast
-from metricwatch.functions.time import floor_to_hour
+from metricwatch.functions.time import epoch_ms_to_timestamp, floor_to_hour
 from metricwatch.operators.readings import percent_complement
 
 SERIES = ["topic", "metric", "host"]
@@ -36,7 +36,7 @@ def window_stats(samples: DataFrame, value_col: str = "idle", *, time_col: str =
     windows once).
     """
     v = F.col(value_col).cast("double")
-    ts = F.timestamp_millis(F.col(time_col))
+    ts = epoch_ms_to_timestamp(F.col(time_col))
     rows = (samples.filter(F.col(time_col).isNotNull() & v.isNotNull())
             .select(ts.alias("_ts"), "host", v.alias("_v"), F.col(time_col).alias("_t"),
                     F.col("received_at")))
@@ -120,7 +120,7 @@ def approx_distinct_hosts(tables: list[tuple[DataFrame, str]], rsd: float = DEFA
         allp = allp.unionByName(p)
     return (
         allp.filter(F.col("time").isNotNull() & F.col("host").isNotNull())
-        .groupBy("topic", floor_to_hour(F.timestamp_millis("time")).alias("hour"))
+        .groupBy("topic", floor_to_hour(epoch_ms_to_timestamp("time")).alias("hour"))
         .agg(F.approx_count_distinct("host", rsd).alias("hosts"))
     )
 

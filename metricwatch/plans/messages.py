@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch.functions.joins import bounded_broadcast, pin_small
-from metricwatch.functions.time import utc_day
+from metricwatch.functions.time import epoch_ms_to_timestamp, utc_day
 from metricwatch.operators import alerts as A
 from metricwatch.operators import detect as D
 from metricwatch.operators import quality as Q
@@ -167,7 +167,7 @@ def _all_fields(reg: REG.Registry, topic: str) -> list[str]:
 def readings_for_detection(decoded: DataFrame) -> DataFrame:
     """Decoded messages as long readings with event time, ready for rule matching."""
     return (M.long_readings(decoded)
-            .select(F.timestamp_millis("time").alias("time"), "host", "value", "metric", "topic"))
+            .select(epoch_ms_to_timestamp("time").alias("time"), "host", "value", "metric", "topic"))
 
 
 def rule_coverage(rules: DataFrame, registry: REG.Registry) -> DataFrame:
@@ -193,7 +193,7 @@ def alert_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
     rules = RL.rules_scan(read_table(spark, folder, "rule_lines"))
     decoded = M.decode_all(_messages(spark, folder), registry)
     readings = (M.long_readings(decoded)
-                .select(F.timestamp_millis("time").alias("time"), "host", "value", "metric", "topic",
+                .select(epoch_ms_to_timestamp("time").alias("time"), "host", "value", "metric", "topic",
                         "timestamp"))
     alerting = (D.attach_rules(readings, rules).transform(D.point_window)
                 .transform(D.classify).transform(D.valid_alerts))
@@ -280,7 +280,7 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, registry: REG.Regi
     decoded = spark.read.parquet(staged)
     readings = (M.long_readings(decoded.drop("day"))
                 .select(*[c for c in READINGS_COLUMNS if c != "time"],
-                        F.timestamp_millis("time").alias("time"),
+                        epoch_ms_to_timestamp("time").alias("time"),
                         utc_day(F.col("timestamp")).alias("day"))
                 .select(*READINGS_COLUMNS, "day"))
     rejects = M.rejects(decoded.drop("day")).withColumn("day", utc_day(F.col("timestamp")))

@@ -20,6 +20,7 @@ from metricwatch.operators import stats as S
 from metricwatch.operators.rulecheck import rule_alert_counts as _rule_alert_counts
 from metricwatch.sources import rules as RL
 from metricwatch.sources.tables import read_table
+from metricwatch.functions.time import epoch_ms_to_timestamp
 
 
 def _rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +113,7 @@ def _cpu_enriched(spark: SparkSession, folder: str, metric: str = "idle") -> Dat
     cpu = _cpu(spark, folder)
     readings = cpu.select(
         F.col("time").alias("raw_time"),
-        F.timestamp_millis("time").alias("time"),
+        epoch_ms_to_timestamp("time").alias("time"),
         "host",
         F.col(metric).cast("double").alias("value"),
         F.lit(metric).alias("metric"),

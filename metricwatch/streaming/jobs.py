@@ -29,6 +29,7 @@ from metricwatch.operators import stats as S
 from metricwatch.operators.align import align_metrics
 from metricwatch.sources import messages as M
 from metricwatch.sources.registry import Registry
+from metricwatch.functions.time import epoch_ms_to_timestamp
 
 AVAILABLE_NOW = "available_now"
 WATERMARK = R.DEFAULT_WATERMARK
@@ -100,7 +101,7 @@ def start_alert_job(messages: DataFrame, rules: DataFrame, registry: Registry, o
     _, schema_id, schema_text = registry.latest[alert_subject]
     outs = alert_job_outputs(out_folder)
     decoded = M.decode_all(messages, registry) \
-        .withColumn("event_time", F.timestamp_millis("time")) \
+        .withColumn("event_time", epoch_ms_to_timestamp("time")) \
         .withWatermark("event_time", WATERMARK)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -132,7 +133,7 @@ def start_alert_job(messages: DataFrame, rules: DataFrame, registry: Registry, o
 
 def _readings(decoded: DataFrame) -> DataFrame:
     return (M.long_readings(decoded)
-            .select(F.timestamp_millis("time").alias("time"), "host", "value", "metric", "topic"))
+            .select(epoch_ms_to_timestamp("time").alias("time"), "host", "value", "metric", "topic"))
 
 
 # --- stateful jobs -------------------------------------------------------------------

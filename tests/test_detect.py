@@ -111,3 +111,13 @@ def test_raising_a_threshold_never_adds_alerts(spark, up, raise_by):
     low = f'{{"topic": "cpu", "metric": "idle", "up_threshold": {up!r}, "down_threshold": 1.0}}'
     high = f'{{"topic": "cpu", "metric": "idle", "up_threshold": {up + raise_by!r}, "down_threshold": 1.0}}'
     assert len(_alerts(spark, [high])) <= len(_alerts(spark, [low]))
+
+
+def test_out_of_range_epoch_times_give_null_instead_of_failing(spark):
+    # Made-up corrupt times: beyond what a timestamp can hold.
+    df = spark.createDataFrame([("x", 9_223_372_036_854_775_807, 1.0), ("y", -9_000_000_000_000_000_000, 1.0),
+                                ("z", T0, 1.0)], "host string, time long, idle double")
+    out = {r.host: r.time for r in R.normalize_long(df, "cpu", "idle").collect()}
+    assert out["x"] is None and out["y"] is None and out["z"] is not None
+    rules = _rules(spark, [RULE])
+    assert [r.host for r in D.detect_anomalies(R.normalize_long(df, "cpu", "idle"), rules).collect()] == ["z"]
