@@ -176,18 +176,19 @@ def late_readings(samples: DataFrame, lateness_ms: int = DEFAULT_LATENESS_MS,
     marks = (per_us.withColumn("_local", F.max("_umax").over(in_bucket))
              .join(bucket_carry, "_bucket")
              .select("_us", F.greatest("_local", "_carry").alias("_w")))
-    mark = F.col("_w") - F.lit(lateness_ms)
+    mark = F.try_subtract(F.col("_w"), F.lit(lateness_ms))
     return (
         rows.join(marks, "_us")
         .filter(F.col("_w").isNotNull() & (F.col("time") < mark))
         .select("host", "time", "received_at",
-                mark.alias("watermark_ms"), (mark - F.col("time")).alias("behind_ms"))
+                mark.alias("watermark_ms"), F.try_subtract(mark, F.col("time")).alias("behind_ms"))
     )
 
 
 def arrival_delay_stats(samples: DataFrame, lateness_ms: int = DEFAULT_LATENESS_MS) -> DataFrame:
     """Per host: samples, mean and largest arrival delay, samples later than the lateness."""
-    delay = F.unix_millis("received_at") - F.col("time")
+    # try_subtract: a corrupt time far outside the epoch range gives null, not an error.
+    delay = F.try_subtract(F.unix_millis("received_at"), F.col("time"))
     return (
         samples.filter(F.col("host").isNotNull() & F.col("time").isNotNull())
         .withColumn("_d", delay)
@@ -225,7 +226,7 @@ def silent_hosts(samples: DataFrame, as_of_ms: int, silence_ms: int) -> DataFram
         last.filter(F.col("_last").isNull() | (F.col("_last") < F.lit(as_of_ms - silence_ms)))
         .select("host",
                 epoch_ms_to_timestamp(F.col("_last")).alias("last_time"),
-                F.floor((F.lit(as_of_ms) - F.col("_last")) / F.lit(60_000)).cast("long")
+                F.floor(F.try_subtract(F.lit(as_of_ms), F.col("_last")) / F.lit(60_000)).cast("long")
                 .alias("silent_minutes"))
     )
 
@@ -266,7 +267,7 @@ def metric_coverage(tables: list[tuple[DataFrame, str]], accuracy: int = 10_000)
              .withColumn("hour", F.col("time") - F.pmod(F.col("time"), F.lit(3_600_000)))
              .groupBy("topic", "host", "hour", "time").agg(F.count(F.lit(1)).alias("_n")))
     w = Window.partitionBy("topic", "host", "hour").orderBy("time")
-    gaps = times.withColumn("_gap", F.col("time") - F.lag("time").over(w))
+    gaps = times.withColumn("_gap", F.try_subtract(F.col("time"), F.lag("time").over(w)))
     interval = (gaps.filter(F.col("_gap") > 0).groupBy("topic", "host")
                 .agg(F.percentile_approx("_gap", 0.5, accuracy).alias("_interval")))
     per_host_hour = (times.groupBy("topic", "host", "hour").agg(F.count(F.lit(1)).alias("samples"))
