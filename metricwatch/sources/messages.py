@@ -286,15 +286,18 @@ def drop_reread_copies(messages: DataFrame, max_keys: int = DEFAULT_BROADCAST_RO
 
     Deduplicating the whole table would shuffle every payload.  Instead the
     keys that occur more than once are found with a shuffle of the key columns
-    only; when there are at most ``max_keys`` of them they are broadcast, rows
+    only; when there are at most ``max_keys`` of them they are collected once
+    and broadcast, rows
     with other keys pass through untouched and only the copies are
     deduplicated.  With more re-read keys than that, a plain deduplication runs.
     """
     repeated = (messages.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_n"))
                 .filter(F.col("_n") >= 2).select(*RECORD_KEY))
-    if repeated.limit(max_keys + 1).count() > max_keys:
+    found = repeated.limit(max_keys + 1).collect()
+    if len(found) > max_keys:
         return messages.dropDuplicates(RECORD_KEY)
-    keys = F.broadcast(repeated)
+    # The bounded key set is computed once and shipped to every task.
+    keys = F.broadcast(messages.sparkSession.createDataFrame(found, repeated.schema))
     singles = messages.join(keys, RECORD_KEY, "left_anti")
     copies = messages.join(keys, RECORD_KEY, "left_semi").dropDuplicates(RECORD_KEY)
     return singles.unionByName(copies)
