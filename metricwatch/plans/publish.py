@@ -32,11 +32,13 @@ def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_alerts(alerts: DataFrame, schema_text: str, schema_id: int, out_folder: str,
-                   topic: str = PB.ALERT_TOPIC) -> dict[str, str]:
+                   topic: str = PB.ALERT_TOPIC,
+                   kafka_options: dict[str, str] | None = None) -> dict[str, str]:
     """Conform (failing early on a missing field), encode and append value-only records.
 
     Writes ``messages`` (topic, key, value) and ``rejects`` (rows the schema
-    cannot carry) below ``out_folder``.
+    cannot carry) below ``out_folder``.  With ``kafka_options`` the written
+    records are also sent to ``topic`` on Kafka, options passed through unchanged.
     """
     conformed = PB.conform_to_schema(alerts, schema_text)
     ok, bad = PB.split_encodable(conformed, schema_text)
@@ -44,6 +46,12 @@ def publish_alerts(alerts: DataFrame, schema_text: str, schema_id: int, out_fold
     PB.as_bus_records(PB.encode_messages(ok, schema_text, schema_id), topic) \
         .write.mode("append").parquet(paths["messages"])
     bad.write.mode("append").parquet(paths["rejects"])
+    if kafka_options:
+        writer = alerts.sparkSession.read.parquet(paths["messages"]).select("value") \
+            .write.format("kafka").option("topic", topic)
+        for k, v in kafka_options.items():
+            writer = writer.option(k, v)
+        writer.save()
     return paths
 
 
