@@ -43,15 +43,18 @@ def publish_alerts(alerts: DataFrame, schema_text: str, schema_id: int, out_fold
     conformed = PB.conform_to_schema(alerts, schema_text)
     ok, bad = PB.split_encodable(conformed, schema_text)
     paths = {"messages": f"{out_folder}/messages", "rejects": f"{out_folder}/rejects"}
-    PB.as_bus_records(PB.encode_messages(ok, schema_text, schema_id), topic) \
-        .write.mode("append").parquet(paths["messages"])
+    records = PB.as_bus_records(PB.encode_messages(ok, schema_text, schema_id), topic)
+    if kafka_options:
+        # Encoded once for both destinations; a lost block is recomputed from the alerts.
+        records = records.persist()
+    records.write.mode("append").parquet(paths["messages"])
     bad.write.mode("append").parquet(paths["rejects"])
     if kafka_options:
-        writer = alerts.sparkSession.read.parquet(paths["messages"]).select("value") \
-            .write.format("kafka").option("topic", topic)
+        writer = records.select("value").write.format("kafka").option("topic", topic)
         for k, v in kafka_options.items():
             writer = writer.option(k, v)
         writer.save()
+        records.unpersist()
     return paths
 
 
