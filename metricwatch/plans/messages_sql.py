@@ -97,3 +97,39 @@ FROM rules r
 WHERE r.topic NOT IN (SELECT topic FROM latest)
    OR NOT EXISTS (SELECT 1 FROM numeric n WHERE n.topic = r.topic AND n.metric = r.metric)
 """
+
+# Per subscription: subject, its latest version and id, whether the metric is a field of the
+# latest schema (JSON-text subjects carry time, host, latency_ms, status, detail) and row count.
+SOURCE_FANOUT_SQL = r"""
+WITH rl AS (
+  SELECT line_no, line,
+         regexp_replace(line, '([:\[,]\s*)NaN(\s*[,}\]])', '\1null\2', 'g') AS s
+  FROM rule_lines
+), subs AS (
+  SELECT DISTINCT json_extract_string(s, '$.topic') AS topic, json_extract_string(s, '$.metric') AS metric
+  FROM rl
+  WHERE NOT regexp_matches(line, '^\s*$') AND coalesce(json_valid(s), false) AND json_type(s) = 'OBJECT'
+    AND json_type(s, '$.topic') = 'VARCHAR' AND json_type(s, '$.metric') = 'VARCHAR'
+    AND coalesce(json_type(s, '$.up_threshold'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+    AND coalesce(json_type(s, '$.down_threshold'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+), latest AS (
+  SELECT subject, version, schema_id, schema FROM (
+    SELECT *, row_number() OVER (PARTITION BY subject ORDER BY version DESC) AS rn FROM schema_versions
+  ) WHERE rn = 1
+), fields AS (
+  SELECT subject, f.name AS field
+  FROM latest, LATERAL (SELECT unnest(from_json(json_extract(schema, '$.fields'), '[{"name":"VARCHAR"}]')) AS f)
+  WHERE schema <> '"string"'
+  UNION ALL
+  SELECT subject, unnest(['time', 'host', 'latency_ms', 'status', 'detail']) FROM latest WHERE schema = '"string"'
+), counts AS (
+  SELECT topic, count(*) AS n FROM metric_messages GROUP BY topic
+)
+SELECT s.topic, s.metric, s.topic || '-value' AS subject, l.version, l.schema_id,
+       CASE WHEN l.subject IS NULL THEN NULL
+            ELSE EXISTS (SELECT 1 FROM fields f WHERE f.subject = l.subject AND f.field = s.metric) END AS has_field,
+       coalesce(c.n, 0) AS topic_rows
+FROM subs s
+LEFT JOIN latest l ON l.subject = s.topic || '-value'
+LEFT JOIN counts c ON c.topic = s.topic
+"""
