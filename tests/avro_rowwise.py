@@ -21,7 +21,9 @@ def _long(buf: bytes, pos: int) -> tuple[int, int]:
         shift += 7
         if not b & 0x80:
             break
-    return (acc >> 1) ^ -(acc & 1), pos
+    acc &= (1 << 64) - 1  # a long holds 64 bits; higher bits of a 10th byte are dropped
+    value = (acc >> 1) ^ -(acc & 1)
+    return value, pos
 
 
 def read(schema, buf: bytes, pos: int = 0):
