@@ -1,0 +1 @@
+"""Column expressions, join and partitioning helpers, and the columnar Avro codec."""

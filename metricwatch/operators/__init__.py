@@ -1,0 +1 @@
+"""DataFrame -> DataFrame steps: normalising, rule matching, labelling, reports and statistics."""

@@ -1,0 +1 @@
+"""Readers of the rule file, the schema registry export, framed messages and table folders."""

@@ -1,0 +1 @@
+"""Structured Streaming sources and jobs built from the same operators."""
