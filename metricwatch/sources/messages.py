@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from metricwatch.functions import avro as AV
 from metricwatch.functions.frames import BAD_BODY, HEADER_BYTES, frame_schema_id, header_reason
 from metricwatch.functions.joins import DEFAULT_BROADCAST_ROWS
+from metricwatch.functions.jsontext import is_single_json_object
 from metricwatch.functions.partitioning import spread
 from metricwatch.functions.workers import ensure_on_workers
 from metricwatch.sources.registry import STRING_SCHEMA, Registry
@@ -116,7 +117,7 @@ def _typed_batches(batches, writers: dict[int, str], reader_text: str, keep: lis
 def _parse_json_bodies(df: DataFrame, prefix: str = "") -> DataFrame:
     """Parse ``json`` text with the body layout; text that is not one JSON object is a bad body."""
     parsed = F.from_json(F.col("json"), JSON_BODY_SCHEMA, {"mode": "PERMISSIVE"})
-    is_object = F.json_object_keys(F.col("json")).isNotNull()
+    is_object = is_single_json_object(F.col("json"))
     out = df.withColumn(
         "reason",
         F.coalesce(F.col("reason"), F.when(F.col("json").isNotNull() & ~is_object, F.lit(BAD_BODY))),
@@ -258,7 +259,7 @@ def decode_all(messages: DataFrame, registry: Registry) -> DataFrame:
     fn = partial(_long_batches, writers=registry.writer_schemas(), readers=readers)
     out = framed.mapInArrow(fn, LONG_SCHEMA)
     parsed = F.from_json(F.col("json"), JSON_BODY_SCHEMA, {"mode": "PERMISSIVE"})
-    is_object = F.json_object_keys(F.col("json")).isNotNull()
+    is_object = is_single_json_object(F.col("json"))
     json_numbers = [n for n, t in json_fields()
                     if n not in TAG_FIELDS and isinstance(t, (T.LongType, T.IntegerType, T.DoubleType))]
     has_json = F.col("json").isNotNull()

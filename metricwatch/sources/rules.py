@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricwatch.functions.jsontext import is_single_json_object
+
 # Columns of a rule as detection uses it.
 RULE_COLUMNS = ["topic", "metric", "up_threshold", "down_threshold"]
 
@@ -52,7 +54,7 @@ def parse_rule_lines(rule_lines: DataFrame) -> DataFrame:
     line = F.col("line")
     structural = F.regexp_replace(line, r"([:\[,]\s*)NaN(\s*[,}\]])", "$1null$2")
     v = F.try_parse_json(structural)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+    is_object = is_single_json_object(structural)
     key_ok = (F.coalesce(_json_type(v, "topic") == "STRING", F.lit(False))
               & F.coalesce(_json_type(v, "metric") == "STRING", F.lit(False)))
 

@@ -121,3 +121,12 @@ def test_out_of_range_epoch_times_give_null_instead_of_failing(spark):
     assert out["x"] is None and out["y"] is None and out["z"] is not None
     rules = _rules(spark, [RULE])
     assert [r.host for r in D.detect_anomalies(R.normalize_long(df, "cpu", "idle"), rules).collect()] == ["z"]
+
+
+def test_lines_with_trailing_content_are_not_rules(spark):
+    # Made-up rule lines: one JSON object followed by more text is not a rule.
+    lines = ['{"topic": "cpu", "metric": "idle"} {"x": 1}', '{"topic": "cpu", "metric": "idle"},',
+             '{"topic": "cpu", "metric": "idle"}   ', '{"topic": "cpu", "metric": "idle", "note": "]["}']
+    df = spark.createDataFrame(list(enumerate(lines, start=1)), "line_no long, line string")
+    reasons = {r.line_no: r.reason for r in RL.rules_validation(df).collect()}
+    assert reasons == {1: "not_json", 2: "not_json"}
