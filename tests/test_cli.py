@@ -15,4 +15,4 @@ def test_lists_every_query(capsys):
 def test_runs_a_query_into_a_folder(spark, small, tmp_path):
     out = str(tmp_path / "alerts")
     assert main(["detect_anomalies", "--data", small, "--out", out]) == 0
-    assert spark.read.parquet(out).count() == spark.read.parquet(out).count() > 0
+    assert spark.read.parquet(out).count() > 0
