@@ -53,11 +53,23 @@ def skip_existing(stream: DataFrame, checkpoint: str) -> None:
     A Kafka source starts at the latest offsets by itself; a file source always
     begins with the files already in its folder.  One available-now pass into
     the no-op sink records them in a new checkpoint, so a query started on that
-    checkpoint only sees files that arrive afterwards.
+    checkpoint only sees files that arrive afterwards.  A checkpoint that has
+    already logged offsets belongs to a query being restarted and is left as
+    it is, so the restart resumes where it stopped.
     """
+    if checkpoint_started(stream.sparkSession, checkpoint):
+        return
     _start(stream.writeStream.format("noop"), checkpoint, AVAILABLE_NOW)
 
 
+def checkpoint_started(spark, checkpoint: str) -> bool:
+    """True when a streaming query has already logged offsets in ``checkpoint``."""
+    try:
+        return spark.read.format("binaryFile").load(f"{checkpoint}/offsets").limit(1).count() > 0
+    except Exception:
+        return False
+
+
 def append_to_folder(df: DataFrame, path: str, checkpoint: str,
                      trigger: str | None = AVAILABLE_NOW) -> StreamingQuery:
     """Append a stream to a Parquet folder; the file sink's log makes it exactly-once."""

@@ -107,3 +107,22 @@ def test_launcher_runs_the_live_job_over_a_landing_folder(spark, small, tmp_path
     got = spark_rows(spark.read.parquet(str(tmp_path / "out" / "alerts")).drop("batch"))
     want = spark_rows(MQ.threshold_alert_job(spark, small))
     assert got == want, diff(got, want)
+
+
+def test_latest_start_skips_old_files_and_resumes_on_restart(spark, small, tmp_path):
+    from metricwatch.plans import messages as MQ
+    from metricwatch.streaming.__main__ import main
+    lines = [r.line for r in spark.read.parquet(f"{small}/rule_lines.parquet").orderBy("line_no").collect()]
+    (tmp_path / "rules.jsonl").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    args = ["--rules", str(tmp_path / "rules.jsonl"), "--registry", f"{small}/schema_versions.parquet",
+            "--out", str(tmp_path / "out"), "--checkpoint", str(tmp_path / "ck"),
+            "--messages-folder", str(tmp_path / "landing"), "--starting", "latest", "--available-now"]
+    messages = spark.read.parquet(f"{small}/metric_messages.parquet")
+    messages.write.parquet(str(tmp_path / "landing" / "before"))
+    main(args)
+    assert not (tmp_path / "out" / "alerts").exists()
+    messages.write.parquet(str(tmp_path / "landing" / "after"))
+    main(args)
+    got = spark_rows(spark.read.parquet(str(tmp_path / "out" / "alerts")).drop("batch"))
+    want = spark_rows(MQ.threshold_alert_job(spark, small))
+    assert got == want, diff(got, want)
