@@ -9,11 +9,13 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, packing, token_counts
+from . import (
+    bpe, conversations, languages, lines, near_duplicates, neighbours, packing, quality, sharding, token_counts,
+)
 
 
 def _tokenizer(name: str) -> str:
@@ -37,3 +39,51 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is longer than a context of 1024 tokens."""
     counts = token_counts.token_counts(read_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def recurring_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that recur across them."""
+    return lines.drop_recurring_lines(read_table(spark, folder, "documents"))
+
+
+def _held_out() -> Column:
+    """Documents whose labels are never learned from."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by profiles of those documents that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    profiles = languages.learn_profiles(docs.where(~_held_out()))
+    return languages.identify(docs, profiles).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with similar sets of word pairs in one component; the least id of each is kept."""
+    found = near_duplicates.near_duplicates(read_table(spark, folder, "documents"), words=2)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule statistics of every document and whether it is kept."""
+    docs = read_table(spark, folder, "documents")
+    forest = quality.fit_forest(docs, read_table(spark, folder, "labels"))
+    return quality.judge(docs, forest)
+
+
+def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged conversation that no longer one begins with, as one training text."""
+    return conversations.render_conversations(read_table(spark, folder, "conversations"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal bytes."""
+    dealt = sharding.assign_shards(read_table(spark, folder, "documents"), 40)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
