@@ -8,6 +8,8 @@ All steps are DataFrame functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from ..session import checkpoint_root
 DEPTH = 2
 #: A line is compared with its leaf's template in so many stretches, all but one of which must agree.
 STRETCHES = 5
+#: Bits that stand for a stretch; all of a line's fit one number.
+BITS = 12
 
 
 def _masked(line: Column) -> Column:
@@ -45,17 +49,18 @@ def drop_recurring_lines(docs: DataFrame, *, least_tokens: int = 3, id_column: s
 
     def stretch(k: int) -> Column:
         start, stop = F.floor(size * k / STRETCHES).cast("int"), F.floor(size * (k + 1) / STRETCHES).cast("int")
-        return F.xxhash64(F.slice("tokens", start + 1, stop - start)).alias(f"s{k}")
+        return F.shiftleft(F.xxhash64(F.slice("tokens", start + 1, stop - start)).bitwiseAND(2**BITS - 1), BITS * k)
 
-    stretches = [f"s{k}" for k in range(STRETCHES)]
-    found = tokens.select("id", "form", F.xxhash64(size, F.slice("tokens", 1, DEPTH)).alias("leaf"),
-                          *map(stretch, range(STRETCHES))).checkpoint()
+    stretches = reduce(Column.bitwiseOR, map(stretch, range(STRETCHES))).alias("stretches")
+    found = tokens.select("id", "form", F.xxhash64(size, F.slice("tokens", 1, DEPTH)).alias("leaf"), stretches).checkpoint()
 
     forms = found.groupBy("form").agg(
         F.count("*").alias("n"), F.min("id").alias("first"), F.max("id").alias("last"),
-        *(F.max(c).alias(c) for c in ("leaf", *stretches)))
-    commonest = forms.groupBy("leaf").agg(F.max(F.struct("n", "form", *stretches)).alias("top"), F.count("*").alias("forms")).where("forms > 1")
-    agree = sum(F.when(F.col(c) == F.col("top")[c], 1).otherwise(0) for c in stretches)
+        F.max("leaf").alias("leaf"), F.max("stretches").alias("stretches"))
+    commonest = forms.groupBy("leaf").agg(
+        F.max(F.struct("n", "form", "stretches")).alias("top"), F.count("*").alias("forms")).where("forms > 1").drop("forms")
+    apart = F.col("stretches").bitwiseXOR(F.col("top.stretches"))
+    agree = sum(F.when(apart.bitwiseAND((2**BITS - 1) << BITS * k) == 0, 1).otherwise(0) for k in range(STRETCHES))
     templates = forms.join(commonest, "leaf", "left").select(
         "form", "first", "last", F.when(agree >= STRETCHES - 1, F.col("top.form")).otherwise(F.col("form")).alias("template"))
     owners = templates.groupBy("template").agg(F.min("first").alias("owner"), F.max("last").alias("last")).where("owner < last")
