@@ -31,6 +31,8 @@ BATCH = 20
 MISS = 1e-6
 #: Documents compared with each other in one task.
 BLOCK = 2048
+#: Bits of the filter that keeps most unneeded sets out of shuffles: at most 2**18 rows to broadcast.
+FILTER = 1 << 24
 
 _ODD = np.random.default_rng(11).integers(1, 2**63, ROWS * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE = np.random.default_rng(12).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -124,6 +126,18 @@ def spanning_links(values: np.ndarray, sets: list[np.ndarray], outside: np.ndarr
     return links
 
 
+def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` may be among the wanted ones, by a bit map of fixed size.
+
+    All wanted rows pass, and the more others the fuller the map is.
+    """
+    bit = F.pmod(F.xxhash64("key"), F.lit(FILTER))
+    word, mask = F.floor(bit / 64), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    bits = wanted.select(word.alias("word"), mask.alias("mask")).groupBy("word").agg(F.bit_or("mask").alias("bits"))
+    return rows.withColumns({"word": word, "mask": mask}).join(F.broadcast(bits), "word").where(
+        F.col("bits").bitwiseAND(F.col("mask")) != 0).drop("word", "mask", "bits")
+
+
 def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, miss: float = MISS,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, n_shingles, component_id)``, one row for each input row.
@@ -188,7 +202,7 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, miss:
         """``cells``: (component, part, node, outside, cluster); nodes meet within (cluster, part)."""
         chosen = nodes.select("node", "key", "least_id").join(cells.select("node").distinct(), "node")
         once = rows.select("key", F.col("id").alias("least_id"), "signature", "shingles")
-        full = cells.join(once.join(chosen, ["key", "least_id"]).drop("key", "least_id"), "node")
+        full = cells.join(_likely(once, chosen).join(chosen, ["key", "least_id"]).drop("key", "least_id"), "node")
         return full.groupBy("cluster", "part").applyInPandas(compare, "a long, b long")
 
     # First within blocks of each cluster, its hub in every block.
