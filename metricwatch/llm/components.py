@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
+#: Links that one task handles in a round.
+LINKS = 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the links ``(a long, b long)``; a component is named by its least node.
@@ -18,18 +21,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpoint_root(links.sparkSession)
 
     def tie(edges: DataFrame) -> DataFrame:
-        """``edges`` (u, v): ties v and u to the least v of u."""
-        least = edges.groupBy("u").agg(F.min("v").alias("least"))
-        return edges.join(least, "u")
+        """``edges`` (u, v) with the least v of u."""
+        return edges.join(edges.groupBy("u").agg(F.min("v").alias("least")).coalesce(tasks), "u").coalesce(tasks)
 
     state = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct().checkpoint()
-    seen = None
+    tasks = state.count() // LINKS + 1  # a small graph isn't dealt out over all partitions again and again
+    state, seen = state.coalesce(tasks), None
     while True:
         both = state.union(state.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = tie(both).where("v > u").select(F.col("v").alias("u"), F.least("least", "u").alias("v")).distinct()
+        large = tie(both).where("v > u").select(F.col("v").alias("u"), F.least("least", "u").alias("v")).distinct().coalesce(tasks)
         small = tie(large)
         state = (small.where("v != least").select(F.col("v").alias("u"), F.col("least").alias("v"))
-                 .union(small.select("u", F.col("least").alias("v"))).distinct().checkpoint())
+                 .union(small.select("u", F.col("least").alias("v"))).distinct().coalesce(tasks).checkpoint())
         now = state.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == seen:
             break
