@@ -38,6 +38,8 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     pairs = points[:-1] << _BITS | points[1:]
     triples = pairs[:-1] << _BITS | points[2:]
     grams = np.sort(np.concatenate([points[points != 32], pairs, triples[points[1:-1] != 32]]))
+    if not len(grams):  # no letters
+        return grams, np.zeros(0, np.int64)
     first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
     return grams[first], np.diff(np.append(first, len(grams)))
 
@@ -103,7 +105,7 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], *, most: int = PR
         if not text or not names:
             return "und", 0.0
         grams, counts = ngrams(text)
-        if not (grams > np.uint64(0x10FFFF)).any() or not (grams < np.uint64(1 << 21)).any():
+        if not len(grams):
             return "und", 0.0
         grams, ranks = ranked(grams, counts, most)
         at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
