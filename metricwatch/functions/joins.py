@@ -24,13 +24,14 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
 
 
 def pin_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Materialise a lookup table on the driver as a local relation, after a size check.
+    """Materialise a lookup table on the driver as a local relation if it has at most ``max_rows`` rows.
 
     Long-running streams use this for rules and baselines: the table is read
     once at start-up (restart the query to pick up changes), and each
     micro-batch joins against the pinned copy without rescanning or recounting.
+    A larger table is returned as it is and joined by a shuffle.
     """
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise ValueError(f"lookup table exceeds {max_rows} rows; join it without pinning")
+        return df
     return df.sparkSession.createDataFrame(rows, df.schema)

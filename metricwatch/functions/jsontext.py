@@ -15,5 +15,4 @@ def is_single_json_object(text: Column) -> Column:
     """
     as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
     one_value = F.coalesce(F.size(as_array) == 1, F.lit(False))
-    is_object = F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT<"), F.lit(False))
-    return one_value & is_object
+    return one_value & F.json_object_keys(text).isNotNull()

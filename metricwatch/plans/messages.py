@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricwatch.functions.joins import bounded_broadcast, pin_small
+from metricwatch.functions.joins import pin_small
 from metricwatch.functions.time import epoch_ms_to_timestamp, utc_day
 from metricwatch.operators import alerts as A
 from metricwatch.operators import detect as D
@@ -21,7 +21,7 @@ from metricwatch.session import work_folder
 from metricwatch.sources import messages as M
 from metricwatch.sources import registry as REG
 from metricwatch.sources import rules as RL
-from metricwatch.sources.tables import read_table
+from metricwatch.sources.tables import read_if_present, read_table
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,9 +101,8 @@ def decode_all_topics(spark: SparkSession, messages: DataFrame, registry: REG.Re
     decoded rows and the table path.
     """
     summaries = []
-    present = {r.topic for r in messages.groupBy("topic").count().limit(10_000).collect()}
-    topics = sorted(s[: -len("-value")] for s in registry.latest
-                    if s.endswith("-value") and s[: -len("-value")] in present)
+    known = [s[: -len("-value")] for s in registry.latest if s.endswith("-value")]
+    topics = sorted(r.topic for r in messages.where(F.col("topic").isin(known)).select("topic").distinct().collect())
     for topic in topics:
         path = f"{out_folder}/{topic}"
         reader = M.reader_node(registry, topic)
@@ -143,7 +142,7 @@ def source_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return (
         subs.withColumn("subject", REG.subject_for(F.col("topic")))
         .join(F.broadcast(lookup), "subject", "left")
-        .join(bounded_broadcast(counts), "topic", "left")
+        .join(counts, "topic", "left")
         .select("topic", "metric", "subject", "version", "schema_id",
                 F.when(F.col("fields").isNotNull(), F.array_contains("fields", F.col("metric")))
                 .alias("has_field"),
@@ -305,10 +304,7 @@ def _merge_append(spark: SparkSession, rows: DataFrame, path: str, key: list[str
     states that ``rows`` hold each key once already, which saves a shuffle.
     """
     new = rows if unique else rows.dropDuplicates(key)
-    try:
-        existing = spark.read.parquet(path)
-    except Exception:
-        existing = None
+    existing = read_if_present(spark, path)
     if existing is not None and touched:
         topics = sorted({r.topic for r in touched if r.topic is not None})
         days = sorted({r.day for r in touched if r.day is not None})

@@ -234,6 +234,7 @@ def _long_batches(batches, writers: dict[int, str], readers: dict[str, str]):
         reason = pa.compute.coalesce(reason, pa.array(np.where(bad, BAD_BODY, None), pa.string()))
         ok = np.asarray(reason.is_null().to_numpy(zero_copy_only=False), dtype=bool)
         value = rb.column("value")
+        ok &= np.asarray(js.is_null().to_numpy(zero_copy_only=False), dtype=bool)  # JSON text is checked later
         value = pa.compute.if_else(pa.array(ok), pa.nulls(n, value.type), value)
         yield pa.RecordBatch.from_arrays(
             [rb.column("topic"), rb.column("partition"), rb.column("offset"), rb.column("timestamp"),

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from metricwatch.sources.tables import read_if_present
 from metricwatch.functions.joins import pin_small
 from metricwatch.operators import detect as D
 from metricwatch.operators import publish as PB
@@ -64,10 +65,8 @@ def skip_existing(stream: DataFrame, checkpoint: str) -> None:
 
 def checkpoint_started(spark, checkpoint: str) -> bool:
     """True when a streaming query has already logged offsets in ``checkpoint``."""
-    try:
-        return spark.read.format("binaryFile").load(f"{checkpoint}/offsets").limit(1).count() > 0
-    except Exception:
-        return False
+    offsets = read_if_present(spark, f"{checkpoint}/offsets", "binaryFile")
+    return offsets is not None and not offsets.isEmpty()
 
 
 def append_to_folder(df: DataFrame, path: str, checkpoint: str,
@@ -117,14 +116,16 @@ def start_alert_job(messages: DataFrame, rules: DataFrame, registry: Registry, o
         .withWatermark("event_time", WATERMARK)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Each output of a micro-batch lives in its own batch-id folder and is
-        # written with overwrite: a batch replayed after a failure replaces
-        # what its earlier attempt left, so every alert is written once.
+        # Each output of a micro-batch lives in a folder of its own, named by the
+        # query (its id is kept in the checkpoint) and the batch, and is written
+        # with overwrite: a batch replayed after a failure replaces what its
+        # earlier attempt left, and a query on another checkpoint replaces nothing.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch = batch.drop("event_time").persist()
         try:
             alerts = D.detect_anomalies(_readings(batch), pinned_rules, two_sided=two_sided).persist()
             ok, bad = PB.split_encodable(PB.conform_to_schema(alerts, schema_text), schema_text)
-            part = f"batch={batch_id}"
+            part = f"query={query}/batch={batch_id}"
             alerts.write.mode("overwrite").parquet(f"{outs['alerts']}/{part}")
             PB.as_bus_records(PB.encode_messages(ok, schema_text, schema_id), alert_topic) \
                 .write.mode("overwrite").parquet(f"{outs['messages']}/{part}")

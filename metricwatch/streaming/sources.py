@@ -35,11 +35,17 @@ def kafka_topic_source(spark: SparkSession, topic: str, options: Mapping[str, st
     latest offsets unless told otherwise; a restarted one resumes from its
     checkpoint.
     """
-    reader = spark.readStream.format("kafka")
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return (reader.option("subscribe", topic).option("startingOffsets", starting).load()
-            .select(*[f.name for f in MESSAGE_SCHEMA.fields]))
+    return bus_columns(spark.readStream.format("kafka").options(**reader_options(topic, options, starting)).load())
+
+
+def reader_options(topic: str, options: Mapping[str, str], starting: str = LATEST) -> dict[str, str]:
+    """Options of the Kafka reader; the given ones come last and so override the defaults."""
+    return {"subscribe": topic, "startingOffsets": starting, **options}
+
+
+def bus_columns(records: DataFrame) -> DataFrame:
+    """Records with the connector's column names in the layout of ``MESSAGE_SCHEMA``."""
+    return records.withColumnRenamed("timestampType", "timestamp_type").select(*MESSAGE_SCHEMA.fieldNames())
 
 
 def file_stream(spark: SparkSession, folder: str, name: str | None = None,
@@ -47,18 +53,19 @@ def file_stream(spark: SparkSession, folder: str, name: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A table arriving as Parquet files under ``folder``, as a stream.
 
-    With ``name`` only the file ``<name>.parquet`` of the folder is read (a
-    folder holding several tables); without it every Parquet file below the
+    With ``name`` only the table ``<name>.parquet`` of the folder is read, be it
+    one file or a folder of part files; without it every Parquet file below the
     folder is, which suits a landing folder that receives new files.  The
     schema is taken from the data when not given; file streams need it up front.
     """
     base = folder.rstrip("/")
-    if schema is None:
-        schema = (spark.read.parquet(f"{base}/{name}.parquet") if name else
-                  spark.read.option("recursiveFileLookup", "true").parquet(base)).schema
-    reader = spark.readStream.schema(schema)
-    if name:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+    table = (spark.read.parquet(f"{base}/{name}.parquet") if name else
+             spark.read.option("recursiveFileLookup", "true").parquet(base) if schema is None else None)
+    reader = spark.readStream.schema(schema if schema is not None else table.schema)
+    if name and any(f.endswith(f"/{name}.parquet") for f in table.inputFiles()[:1]):
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")  # one file among other tables
+    elif name:
+        base = f"{base}/{name}.parquet"
     else:
         reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:

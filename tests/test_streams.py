@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from metricwatch.plans import samples as SQ
 from metricwatch.plans import streams as ST
 from metricwatch.sources import rules as RL
+from metricwatch.sources.tables import read_if_present
 from metricwatch.streaming import jobs as J
 from metricwatch.streaming import sources as SRC
 from rowcompare import diff, spark_rows
@@ -104,7 +106,7 @@ def test_launcher_runs_the_live_job_over_a_landing_folder(spark, small, tmp_path
           "--registry", f"{small}/schema_versions.parquet",
           "--out", str(tmp_path / "out"), "--checkpoint", str(tmp_path / "ck"),
           "--messages-folder", str(tmp_path / "landing"), "--starting", "earliest", "--available-now"])
-    got = spark_rows(spark.read.parquet(str(tmp_path / "out" / "alerts")).drop("batch"))
+    got = spark_rows(spark.read.parquet(str(tmp_path / "out" / "alerts")).drop("query", "batch"))
     want = spark_rows(MQ.threshold_alert_job(spark, small))
     assert got == want, diff(got, want)
 
@@ -123,6 +125,42 @@ def test_latest_start_skips_old_files_and_resumes_on_restart(spark, small, tmp_p
     assert not (tmp_path / "out" / "alerts").exists()
     messages.write.parquet(str(tmp_path / "landing" / "after"))
     main(args)
-    got = spark_rows(spark.read.parquet(str(tmp_path / "out" / "alerts")).drop("batch"))
+    got = spark_rows(spark.read.parquet(str(tmp_path / "out" / "alerts")).drop("query", "batch"))
     want = spark_rows(MQ.threshold_alert_job(spark, small))
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("query", ["topic_source", "stream_detect", "streaming_alert_job", "backfill_available_now",
+                                   "metric_alignment_job", "window_stats_stream", "sigma_detect_stream"])
+def test_a_folder_of_part_files_streams_like_one_file(spark, small, tmp_path, query):
+    for name in ("cpu_samples", "mem_samples", "metric_messages", "rule_lines", "schema_versions"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    run = getattr(ST, query)
+    got, want = run(spark, str(tmp_path)).count(), run(spark, small).count()
+    assert got == want > 0
+
+
+def test_two_checkpoints_keep_each_others_alerts(spark, small, tmp_path):
+    from metricwatch.plans.messages import registry_of
+    rules = RL.rules_scan(spark.read.parquet(f"{small}/rule_lines.parquet"))
+    counts = []
+    for checkpoint in ("first", "second", "second"):
+        J.start_alert_job(ST.subscribed_sources(spark, small), rules, registry_of(spark, small), str(tmp_path / "out"),
+                          str(tmp_path / checkpoint), trigger=J.AVAILABLE_NOW)
+        counts.append(spark.read.parquet(str(tmp_path / "out" / "alerts")).count())
+    assert counts[1] == counts[2] == 2 * counts[0] > 0
+
+
+def test_kafka_records_and_options(spark):
+    records = spark.sql("SELECT binary('k') key, binary('v') value, 't' topic, 0 partition, 1L offset, "
+                        "timestamp '2025-01-01' timestamp, 1 timestampType")
+    assert SRC.bus_columns(records).columns == SRC.MESSAGE_SCHEMA.fieldNames()
+    assert SRC.reader_options("t", {"startingOffsets": "earliest"})["startingOffsets"] == "earliest"
+
+
+def test_only_a_missing_path_counts_as_new(spark, tmp_path):
+    assert read_if_present(spark, str(tmp_path / "none")) is None
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part.parquet").write_text("no Parquet file")  # made up for the test
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        read_if_present(spark, str(tmp_path / "broken"))
