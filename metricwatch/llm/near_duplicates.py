@@ -155,7 +155,7 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, miss:
     folder = work_folder(spark, "near-duplicates")
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, limit=6 << 20):
+        for block in text_blocks(batches, limit=2 << 20):
             sets = shingle_sets(block.column("text").to_pylist(), words)
             full = [s for s in sets if len(s)]
             found = iter(signatures(full) if full else ())
