@@ -90,6 +90,13 @@ def encode_messages(conformed: DataFrame, schema_text: str, schema_id: int,
     return conformed.mapInArrow(fn, T.StructType(fields))
 
 
+def require_encodable(conformed: DataFrame, schema_text: str) -> DataFrame:
+    """The rows unchanged; the job fails if the schema cannot carry one of them."""
+    bad = required_null(conformed, schema_text)
+    return conformed.filter(F.when(bad.isNull(), F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit(NULL_IN_REQUIRED + ":"), bad)).cast("boolean")))
+
+
 def split_encodable(conformed: DataFrame, schema_text: str) -> tuple[DataFrame, DataFrame]:
     """(rows the schema can carry, rows it cannot with a ``reason``)."""
     bad = required_null(conformed, schema_text)
@@ -124,4 +131,5 @@ def decode_framed(values: DataFrame, schema_text: str) -> DataFrame:
 
 
 __all__ = ["ALERT_SUBJECT", "ALERT_TOPIC", "as_bus_records", "conform_to_schema", "decode_framed",
-           "encode_messages", "required_null", "split_encodable"]
+           "encode_messages", "require_encodable", "required_null",
+           "split_encodable"]

@@ -9,7 +9,7 @@ without a long lineage that a lost executor would have to replay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch.functions.joins import pin_small
@@ -17,7 +17,7 @@ from metricwatch.functions.time import epoch_ms_to_timestamp, utc_day
 from metricwatch.operators import alerts as A
 from metricwatch.operators import detect as D
 from metricwatch.operators import quality as Q
-from metricwatch.session import work_folder
+from metricwatch.session import remove_work_folder, work_folder
 from metricwatch.sources import messages as M
 from metricwatch.sources import registry as REG
 from metricwatch.sources import rules as RL
@@ -260,64 +260,48 @@ READINGS_COLUMNS = ["topic", "partition", "offset", "schema_id", "time", "host",
 # The readings table is partitioned by topic and the record's bus day, so a
 # merge only reads back the partitions its new rows can collide with.
 PARTITION_COLUMNS = ["topic", "day"]
-MAX_TOUCHED_PARTITIONS = 100_000
 
 
 def ingest_messages(spark: SparkSession, messages: DataFrame, registry: REG.Registry,
                     readings_path: str, rejects_path: str) -> None:
     """Merge decoded readings into a long readings table keyed by record and field.
 
-    Re-read records (same topic, partition, offset) are decoded once.  Rows whose
-    key is already in the table are skipped, so replaying a range or restarting
-    after a failure leaves the table unchanged; rejects are merged the same way.
-    A re-read copy carries the same bus timestamp, so the day partition of a
-    key never changes and the merge only scans partitions the batch touches.
+    Re-read records (same topic, partition, offset) count once.  Rows whose key is
+    already in the table are skipped, so replaying a range or restarting after a
+    failure leaves the table unchanged; rejects are merged the same way.  A re-read
+    copy carries the same bus timestamp, so the day partition of a key never
+    changes and the merge only scans the days of the new messages.  The decoded
+    messages are staged in a folder of this run, which is removed at the end.
     """
-    unique = M.drop_reread_copies(messages)
-    staged = f"{readings_path}_staging/{_run_id()}"
-    M.decode_all(unique, registry).withColumn("day", utc_day(F.col("timestamp"))).write.parquet(staged)
-    decoded = spark.read.parquet(staged)
-    readings = (M.long_readings(decoded.drop("day"))
-                .select(*[c for c in READINGS_COLUMNS if c != "time"],
-                        epoch_ms_to_timestamp("time").alias("time"),
-                        utc_day(F.col("timestamp")).alias("day"))
-                .select(*READINGS_COLUMNS, "day"))
-    rejects = M.rejects(decoded.drop("day")).withColumn("day", utc_day(F.col("timestamp")))
-    touched = decoded.select(*PARTITION_COLUMNS).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-    if len(touched) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError("batch touches too many partitions; ingest it in smaller ranges")
-    _merge_append(spark, readings, readings_path, READINGS_KEY, touched, unique=True)
-    _merge_append(spark, rejects, rejects_path, ["topic", "partition", "offset"], touched)
-
-
-def _run_id() -> str:
-    import uuid
-    return uuid.uuid4().hex[:12]
-
-
-def _merge_append(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
-                  touched: list, unique: bool = False) -> None:
+    day = utc_day(F.col("timestamp"))
+    staged = work_folder(spark, "ingest")
+    try:
+        M.one_row_per_record(M.decode_all(messages, registry).withColumn("day", day)) \
+            .write.mode("overwrite").parquet(staged)
+        decoded = spark.read.parquet(staged)
+        readings = M.long_readings(decoded).withColumns({"time": epoch_ms_to_timestamp("time"), "day": day})
+        days = decoded.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+        _merge_append(spark, readings.select(*READINGS_COLUMNS, "day"), readings_path, READINGS_KEY, days)
+        _merge_append(spark, M.rejects(decoded).withColumn("day", day), rejects_path, READINGS_KEY[:3], days)
+    finally:
+        remove_work_folder(spark, staged)
+
+
+def _merge_append(spark: SparkSession, new: DataFrame, path: str, key: list[str], days: Row) -> None:
     """Append rows whose key is not yet in the table at ``path`` (insert-only merge).
 
-    The table is partitioned by (topic, day); only the ``touched`` partitions
-    (those the new rows fall in) are read back for the anti-join.  ``unique``
-    states that ``rows`` hold each key once already, which saves a shuffle.
+    ``new`` holds each key once.  The table is partitioned by topic and day; only
+    the days from ``days.first`` to ``days.last`` are read back for the anti-join.
     """
-    new = rows if unique else rows.dropDuplicates(key)
     existing = read_if_present(spark, path)
-    if existing is not None and touched:
-        topics = sorted({r.topic for r in touched if r.topic is not None})
-        days = sorted({r.day for r in touched if r.day is not None})
-        existing = existing.filter(F.col("topic").isin(topics) & F.col("day").isin(days))
-        new = new.join(existing.select(*key, *[c for c in PARTITION_COLUMNS if c not in key]),
-                       key + [c for c in PARTITION_COLUMNS if c not in key], "left_anti")
+    if existing is not None:
+        present = existing.where(F.col("day").between(days.first, days.last)).select(*key, "day")
+        new = new.join(present, [*key, "day"], "left_anti")
     new.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
 def message_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest all messages twice into one table (the replay adds nothing) and return it."""
+    """Ingest all messages into a new readings table and return it."""
     out = work_folder(spark, "readings")
-    reg = registry_of(spark, folder)
-    for _ in range(2):
-        ingest_messages(spark, _messages(spark, folder), reg, f"{out}/readings", f"{out}/rejects")
+    ingest_messages(spark, _messages(spark, folder), registry_of(spark, folder), f"{out}/readings", f"{out}/rejects")
     return spark.read.parquet(f"{out}/readings").select(*READINGS_COLUMNS)

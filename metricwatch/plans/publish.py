@@ -25,10 +25,13 @@ def conform_to_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """CPU alerts framed and Avro-encoded under the alert subject's latest schema."""
+    """CPU alerts framed and Avro-encoded under the alert subject's latest schema.
+
+    Fails on an alert that the schema cannot carry; ``publish_alerts`` sets such alerts aside.
+    """
     text, schema_id = alert_schema(spark, folder)
-    ok, _ = PB.split_encodable(PB.conform_to_schema(S.local_alert_time(spark, folder), text), text)
-    return PB.encode_messages(ok, text, schema_id)
+    alerts = PB.conform_to_schema(S.local_alert_time(spark, folder), text)
+    return PB.encode_messages(PB.require_encodable(alerts, text), text, schema_id)
 
 
 def publish_alerts(alerts: DataFrame, schema_text: str, schema_id: int, out_folder: str,

@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Work folders of this process.
+_made: set[str] = set()
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
                   app_name: str = "metricwatch") -> SparkSession:
@@ -58,9 +61,19 @@ def work_folder(spark: SparkSession, name: str) -> str:
     path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    _made.add(path)
     return path
 
 
+def remove_work_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``work_folder`` made in this run; any other path is refused."""
+    if path not in _made:
+        raise ValueError(f"not a work folder of this run: {path}")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    _made.discard(path)
+
+
 def recommended_conf(input_bytes: int, total_cores: int, *,
                      target_partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
     """Settings for a cluster session sized to the input, for ``spark-submit --conf``.

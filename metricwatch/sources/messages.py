@@ -18,14 +18,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metricwatch.functions import avro as AV
 from metricwatch.functions.frames import BAD_BODY, HEADER_BYTES, frame_schema_id, header_reason
-from metricwatch.functions.joins import DEFAULT_BROADCAST_ROWS
-from metricwatch.functions.jsontext import is_single_json_object
+from metricwatch.functions.jsontext import is_single_json_object, json_members, typed_member
 from metricwatch.functions.partitioning import spread
 from metricwatch.functions.workers import ensure_on_workers
 from metricwatch.sources.registry import STRING_SCHEMA, Registry
@@ -114,17 +113,21 @@ def _typed_batches(batches, writers: dict[int, str], reader_text: str, keep: lis
         yield pa.RecordBatch.from_arrays(cols, names=names)
 
 
-def _parse_json_bodies(df: DataFrame, prefix: str = "") -> DataFrame:
+def _json_values(members: str) -> dict[str, Column]:
+    """The fields of a JSON body, from the struct column that holds its members; wrong types give null."""
+    return {name: typed_member(F.col(members)[name], kind.simpleString()) for name, kind in json_fields()}
+
+
+def _body_members() -> Column:
+    return json_members(F.col("json"), [name for name, _ in json_fields()])
+
+
+def _parse_json_bodies(df: DataFrame) -> DataFrame:
     """Parse ``json`` text with the body layout; text that is not one JSON object is a bad body."""
-    parsed = F.from_json(F.col("json"), JSON_BODY_SCHEMA, {"mode": "PERMISSIVE"})
-    is_object = is_single_json_object(F.col("json"))
-    out = df.withColumn(
-        "reason",
-        F.coalesce(F.col("reason"), F.when(F.col("json").isNotNull() & ~is_object, F.lit(BAD_BODY))),
-    ).withColumn("_j", parsed)
-    for name, _ in json_fields():
-        out = out.withColumn(prefix + name, F.when(F.col("reason").isNull(), F.col(f"_j.{name}")))
-    return out.drop("_j")
+    bad = F.col("json").isNotNull() & ~is_single_json_object(F.col("json"))
+    out = df.withColumns({"reason": F.coalesce("reason", F.when(bad, F.lit(BAD_BODY))), "_j": _body_members()})
+    return out.withColumns({
+        name: F.when(F.col("reason").isNull(), value) for name, value in _json_values("_j").items()}).drop("_j")
 
 
 def decode_topic(messages: DataFrame, registry: Registry, topic: str,
@@ -259,50 +262,41 @@ def decode_all(messages: DataFrame, registry: Registry) -> DataFrame:
     ensure_on_workers(messages.sparkSession)
     fn = partial(_long_batches, writers=registry.writer_schemas(), readers=readers)
     out = framed.mapInArrow(fn, LONG_SCHEMA)
-    parsed = F.from_json(F.col("json"), JSON_BODY_SCHEMA, {"mode": "PERMISSIVE"})
     is_object = is_single_json_object(F.col("json"))
     json_numbers = [n for n, t in json_fields()
                     if n not in TAG_FIELDS and isinstance(t, (T.LongType, T.IntegerType, T.DoubleType))]
     has_json = F.col("json").isNotNull()
     reason = F.coalesce(F.col("reason"), F.when(has_json & ~is_object, F.lit(BAD_BODY)))
     ok_json = has_json & is_object
-    nums = F.create_map(*[x for n in json_numbers for x in (F.lit(n), F.col("_j")[n].cast("double"))])
+    values = _json_values("_j")
+    nums = F.create_map(*[x for n in json_numbers for x in (F.lit(n), values[n].cast("double"))])
     return (
-        out.withColumn("_j", parsed)
+        out.withColumn("_j", _body_members())
         .select(
             "topic", "partition", "offset", "timestamp",
             F.when(reason.isNotNull(), F.col("value")).alias("value"),
             "schema_id", reason.alias("reason"),
-            F.when(ok_json, F.col("_j.time")).otherwise(F.col("time")).alias("time"),
-            F.when(ok_json, F.col("_j.host")).otherwise(F.col("host")).alias("host"),
+            F.when(ok_json, values["time"]).otherwise(F.col("time")).alias("time"),
+            F.when(ok_json, values["host"]).otherwise(F.col("host")).alias("host"),
             F.when(ok_json, nums).when(~has_json, F.col("numbers")).alias("numbers"),
         )
     )
 
 
-RECORD_KEY = ["topic", "partition", "offset"]
+# Offsets of a topic partition that are brought together when copies are dropped.
+OFFSET_RANGE = 1_000_000
 
 
-def drop_reread_copies(messages: DataFrame, max_keys: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Keep one row per record (topic, partition, offset); re-read copies are identical.
+def one_row_per_record(decoded: DataFrame) -> DataFrame:
+    """Decoded messages with one row per record (topic, partition, offset), clustered by topic and day.
 
-    Deduplicating the whole table would shuffle every payload.  Instead the
-    keys that occur more than once are found with a shuffle of the key columns
-    only; when there are at most ``max_keys`` of them they are collected once
-    and broadcast, rows
-    with other keys pass through untouched and only the copies are
-    deduplicated.  With more re-read keys than that, a plain deduplication runs.
+    Re-read copies are identical, ``day`` included.  One shuffle serves both ends:
+    rows meet by topic, day, partition and a range of offsets, so a hot topic is
+    dealt over as many tasks as it has ranges, and each task writes few files.
     """
-    repeated = (messages.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") >= 2).select(*RECORD_KEY))
-    found = repeated.limit(max_keys + 1).collect()
-    if len(found) > max_keys:
-        return messages.dropDuplicates(RECORD_KEY)
-    # The bounded key set is computed once and shipped to every task.
-    keys = F.broadcast(messages.sparkSession.createDataFrame(found, repeated.schema))
-    singles = messages.join(keys, RECORD_KEY, "left_anti")
-    copies = messages.join(keys, RECORD_KEY, "left_semi").dropDuplicates(RECORD_KEY)
-    return singles.unionByName(copies)
+    place = ["topic", "day", "partition", "_range"]
+    ranged = decoded.withColumn("_range", F.floor(F.col("offset") / OFFSET_RANGE))
+    return ranged.repartition(*place).dropDuplicates([*place, "offset"]).drop("_range")
 
 
 def long_readings(decoded: DataFrame) -> DataFrame:

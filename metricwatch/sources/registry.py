@@ -2,8 +2,7 @@
 
 A subject is ``<topic>-value``.  Message frames carry a registry-wide schema id;
 the highest version of a subject types both decoded input and encoded alerts.
-The export is a lookup table, so jobs pin it once at start-up (a bounded
-collect) and ship the schemas to tasks as constants.
+The export is a lookup table of fixed size, so jobs pin it once at start-up and ship the schemas to tasks as constants.
 """
 
 from __future__ import annotations
@@ -13,8 +12,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Most registry rows a job will pin on the driver.
-MAX_REGISTRY_ROWS = 100_000
 STRING_SCHEMA = '"string"'
 
 
@@ -50,12 +47,9 @@ class Registry:
         return self.latest[subject][1]
 
 
-def load_registry(schema_versions: DataFrame, max_rows: int = MAX_REGISTRY_ROWS) -> Registry:
-    """Pin the registry on the driver; refuses an export larger than ``max_rows``."""
-    rows = schema_versions.select("subject", "version", "schema_id", "schema") \
-                          .limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"schema registry export exceeds {max_rows} rows")
+def load_registry(schema_versions: DataFrame) -> Registry:
+    """Pin the registry on the driver; it holds schemas, not data, and does not grow with the messages."""
+    rows = schema_versions.select("subject", "version", "schema_id", "schema").collect()
     by_id: dict[int, tuple[str, int, str]] = {}
     latest: dict[str, tuple[int, int, str]] = {}
     for r in rows:

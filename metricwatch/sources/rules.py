@@ -13,10 +13,10 @@ are views of that classification.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricwatch.functions.jsontext import is_single_json_object
+from metricwatch.functions.jsontext import is_single_json_object, json_members, json_type
 
 # Columns of a rule as detection uses it.
 RULE_COLUMNS = ["topic", "metric", "up_threshold", "down_threshold"]
@@ -36,11 +36,6 @@ BAD_THRESHOLD = "bad_threshold"
 _NUMBER_OR_NULL = r"^(VOID|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
-def _json_type(variant: Column, key: str) -> Column:
-    """Variant type name of one top-level key; NULL when the key is absent."""
-    return F.schema_of_variant(F.try_variant_get(variant, f"$.{key}", "variant"))
-
-
 def parse_rule_lines(rule_lines: DataFrame) -> DataFrame:
     """Classify every line of the rule file.
 
@@ -53,20 +48,19 @@ def parse_rule_lines(rule_lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     structural = F.regexp_replace(line, r"([:\[,]\s*)NaN(\s*[,}\]])", "$1null$2")
-    v = F.try_parse_json(structural)
+    members = json_members(structural, RULE_COLUMNS)
     is_object = is_single_json_object(structural)
-    key_ok = (F.coalesce(_json_type(v, "topic") == "STRING", F.lit(False))
-              & F.coalesce(_json_type(v, "metric") == "STRING", F.lit(False)))
-
-    def threshold_ok(name: str) -> Column:
-        t = _json_type(v, name)
-        return t.isNull() | t.rlike(_NUMBER_OR_NULL)
+    types = {name: json_type(members[name]) for name in RULE_COLUMNS}
+    key_ok = F.coalesce((types["topic"] == "STRING") & (types["metric"] == "STRING"), F.lit(False))
+    thresholds_ok = F.lit(True)
+    for name in ("up_threshold", "down_threshold"):
+        thresholds_ok &= types[name].isNull() | types[name].rlike(_NUMBER_OR_NULL)
 
     reason = (
         F.when(line.rlike(r"^\s*$"), F.lit("blank"))
         .when(~is_object, F.lit(NOT_JSON))
         .when(~key_ok, F.lit(MISSING_KEY))
-        .when(~(threshold_ok("up_threshold") & threshold_ok("down_threshold")), F.lit(BAD_THRESHOLD))
+        .when(~thresholds_ok, F.lit(BAD_THRESHOLD))
     )
     parsed = F.from_json(line, RULE_SCHEMA, {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"})
     return rule_lines.select(
@@ -115,17 +109,12 @@ def host_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-MAX_RULE_LINES = 1_000_000
-
-
-def read_rule_file(spark, path: str, max_lines: int = MAX_RULE_LINES) -> DataFrame:
+def read_rule_file(spark, path: str) -> DataFrame:
     """The operators' rule file (JSON Lines text) as ``line_no, line``, numbered from 1.
 
-    The file is small and read once at start-up: its lines are collected in
-    file order (bounded by ``max_lines``) and numbered on the driver.
+    Operators write the file by hand, so it is small; it is read once at
+    start-up, in file order, and numbered on the driver.
     """
-    lines = spark.read.text(path, wholetext=False).limit(max_lines + 1).collect()
-    if len(lines) > max_lines:
-        raise ValueError(f"rule file has more than {max_lines} lines")
+    lines = spark.read.text(path, wholetext=False).collect()
     return spark.createDataFrame([(i, r.value) for i, r in enumerate(lines, start=1)],
                                  "line_no long, line string")

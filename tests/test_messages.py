@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 from collections import Counter
@@ -13,7 +14,12 @@ from metricwatch.plans import messages as MQ
 from metricwatch.plans import samples as SQ
 from metricwatch.plans import streams as ST
 from metricwatch.operators.publish import decode_framed
+from metricwatch.operators.publish import require_encodable
+from metricwatch.plans import publish as PQ
 from metricwatch.plans.publish import alert_schema
+from metricwatch.session import work_folder
+from metricwatch.sources.messages import decode_all, decode_topic
+from metricwatch.sources.registry import Registry
 from rowcompare import _norm, diff, spark_rows
 
 JSON_FIELDS = {"time": "long", "host": "string", "latency_ms": "double", "status": "string",
@@ -128,9 +134,10 @@ def brute_alerts(spark, folder, two_sided=False):
 
 
 def test_every_message_decodes_or_is_rejected_once(spark, folder):
-    want = Counter((r.topic, r.partition, r.offset, reason)
+    want = Counter((r.topic, r.partition, r.offset, reason, r.value and bytes(r.value), None if len(r.value or b"") < 5
+                    else int.from_bytes(bytes(r.value)[1:5], "big", signed=True))
                    for r, reason, _, _ in brute_decode(spark, folder) if reason is not None)
-    got = Counter((r.topic, r.partition, r.offset, r.reason)
+    got = Counter((r.topic, r.partition, r.offset, r.reason, r.value and bytes(r.value), r.schema_id)
                   for r in MQ.rejected_messages(spark, folder).collect())
     assert got == want, diff(got, want)
 
@@ -187,14 +194,31 @@ def test_streaming_job_publishes_encodable_alerts(spark, folder):
 
 
 def test_ingest_is_keyed_and_replay_safe(spark, folder):
-    table = MQ.message_ingest_job(spark, folder)
-    keys = Counter((r.topic, r.partition, r.offset, r.metric) for r in table.collect())
-    assert max(keys.values()) == 1
-    want = set()
+    work = work_folder(spark, "ingest-test")
+    messages = spark.read.parquet(f"{folder}/metric_messages.parquet")
+    registry = MQ.registry_of(spark, folder)
+    # Half of the messages first, then all of them, then all of them again.
+    for part in (messages.where("offset % 2 = 0"), messages, messages):
+        MQ.ingest_messages(spark, part, registry, f"{work}/readings", f"{work}/rejects")
+    want, rejects = {}, {}
     for r, reason, rec, numeric in brute_decode(spark, folder):
-        if reason is None:
-            want.update((r.topic, r.partition, r.offset, m) for m in numeric)
-    assert set(keys) == want
+        schema_id = int.from_bytes(bytes(r.value)[1:5], "big", signed=True) if r.value and len(r.value) > 4 else None
+        if reason is not None:
+            rejects[r.topic, r.partition, r.offset, schema_id, reason, r.value and bytes(r.value)] = 1
+            continue
+        for m in numeric:
+            time = None if rec["time"] is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(
+                milliseconds=rec["time"])
+            value = None if rec.get(m) is None else float(rec[m])
+            want[r.topic, r.partition, r.offset, m] = tuple(
+                _norm(x) for x in (r.topic, r.partition, r.offset, schema_id, time, rec["host"], m, value))
+    want = Counter(want.values())
+    got = spark_rows(spark.read.parquet(f"{work}/readings").select(*MQ.READINGS_COLUMNS))
+    assert got == want, diff(got, want)
+    assert spark_rows(MQ.message_ingest_job(spark, folder)) == want
+    found = Counter((r.topic, r.partition, r.offset, r.schema_id, r.reason, r.value and bytes(r.value))
+                    for r in spark.read.parquet(f"{work}/rejects").collect())
+    assert found == Counter(rejects.keys())
 
 
 def test_topic_report_and_dynamic_tables(spark, medium):
@@ -258,3 +282,60 @@ def test_alert_delays_match_brute_force(spark, folder):
         assert row.late_alerts == sum(d > 20_000 for d in ds)
         assert abs(row.avg_delay_ms - sum(ds) / len(ds)) <= 1e-6 * max(1.0, abs(row.avg_delay_ms))
         assert row.p50_delay_ms in ds and row.p95_delay_ms in ds
+
+
+def test_json_bodies_are_read_by_type(spark):
+    # Made-up bodies: right types, wrong types, a repeated key, trailing text, an array.
+    bodies = ['{"time": 5, "host": "a", "latency_ms": 7, "status": "ok", "detail": "\\u00e9"}',
+              '{"time": "5", "host": 5, "latency_ms": "NaN", "status": true, "detail": {"x": 1}}',
+              '{"time": 6.5, "host": "a", "host": "b", "latency_ms": 1.5}', '{"time": 5} x', '[{"time": 5}]']
+    rows = [("t", 0, i, None, 0, None, bytearray(b"\0\0\0\0\1" + _varint(len(b.encode())) + b.encode()))
+            for i, b in enumerate(bodies)]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, "
+                                           "timestamp_type int, key binary, value binary")
+    registry = Registry({1: ("t-value", 1, '"string"')}, {"t-value": (1, 1, '"string"')})
+    got = {r.offset: (r.reason, r.time, r.host, r.latency_ms, r.status, r.detail)
+           for r in decode_topic(messages, registry, "t").collect()}
+    assert got == {0: (None, 5, "a", 7.0, "ok", "é"), 1: (None,) * 6, 2: (None, None, "b", 1.5, None, None),
+                   3: ("bad_body",) + (None,) * 5, 4: ("bad_body",) + (None,) * 5}
+    got = {r.offset: (r.reason, r.time, r.host, r.numbers) for r in decode_all(messages, registry).collect()}
+    assert got == {0: (None, 5, "a", {"latency_ms": 7.0}), 1: (None, None, None, {"latency_ms": None}),
+                   2: (None, None, "b", {"latency_ms": 1.5}), 3: ("bad_body", None, None, None),
+                   4: ("bad_body", None, None, None)}
+
+
+def _varint(length: int) -> bytes:
+    """The length of an Avro string."""
+    n, out = length << 1, bytearray()
+    while n > 127:
+        out.append(n & 127 | 128)
+        n >>= 7
+    return bytes([*out, n])
+
+
+def test_published_messages_decode_to_the_alerts(spark, folder):
+    text, schema_id = alert_schema(spark, folder)
+    names = [f["name"] for f in json.loads(text)["fields"]]
+    values = [bytes(r.value) for r in PQ.encode_messages(spark, folder).collect()]
+    assert values and all(v[:5] == b"\0" + schema_id.to_bytes(4, "big") for v in values)
+    got = Counter(tuple(_norm(decode_exact(text, v[5:])[n]) for n in names) for v in values)
+    alerts = PQ.conform_to_schema(spark, folder)
+    want = Counter(tuple(_norm(_epoch_ms(r[n])) for n in names) for r in alerts.collect())
+    assert got == want, diff(got, want)
+    source = SQ.local_alert_time(spark, folder).selectExpr("anomaly_time", "host", "value").collect()
+    kept = Counter((_norm(_epoch_ms(r.anomaly_time)), r.host, _norm(r.value)) for r in alerts.collect())
+    assert kept == Counter((_norm(r.anomaly_time), r.host, _norm(r.value)) for r in source)
+
+
+def _epoch_ms(x):
+    if isinstance(x, dt.datetime):
+        return round(x.astimezone(dt.timezone.utc).timestamp() * 1000)
+    return x
+
+
+def test_rows_without_a_required_field_fail_the_encoding(spark):
+    schema = '{"type": "record", "name": "r", "fields": [{"name": "a", "type": "long"}]}'
+    rows = spark.createDataFrame([(1,), (None,)], "a long")
+    assert require_encodable(rows.where("a = 1"), schema).count() == 1
+    with pytest.raises(Exception, match="null_in_required_field:a"):
+        require_encodable(rows, schema).collect()
