@@ -18,6 +18,7 @@ DEFAULT_LATENESS_MS = 20_000
 # Epoch-millisecond values below this are too small for the sampled period and
 # were written in seconds.
 SECONDS_TIME_BELOW = 100_000_000_000
+HOUR_MS = 3_600_000
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
@@ -255,28 +256,32 @@ def metric_coverage(tables: list[tuple[DataFrame, str]], accuracy: int = 10_000)
     between consecutive distinct sample times.  Gaps are computed inside
     (topic, host, hour) partitions, which hold at most one hour of one host, so
     a host with a large share of the rows is still spread over many tasks.  A
-    host expected to report in an hour owes ``3_600_000 / interval`` samples.
-    Columns: topic, hour, hosts, samples (distinct times), expected, coverage.
-    Hosts silent for a whole hour do not appear (see ``silent_hosts``).
+    host owes ``3_600_000 / interval`` samples in every hour from its first to its
+    last sample, silent hours included.
+    Columns: topic, hour, hosts (that owe samples), samples (distinct times),
+    expected, coverage.  Times written in seconds, or more than an hour after
+    their arrival, are no sample times and are left out.
     """
-    parts = [df.select(F.lit(topic).alias("topic"), "host", "time") for df, topic in tables]
+    parts = [df.select(F.lit(topic).alias("topic"), "host", "time", "received_at") for df, topic in tables]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    times = (rows.filter(F.col("host").isNotNull() & F.col("time").isNotNull())
-             .withColumn("hour", F.col("time") - F.pmod(F.col("time"), F.lit(3_600_000)))
-             .groupBy("topic", "host", "hour", "time").agg(F.count(F.lit(1)).alias("_n")))
+    latest = F.unix_millis("received_at") + HOUR_MS
+    times = (rows.filter(F.col("host").isNotNull() & F.col("time").between(SECONDS_TIME_BELOW, latest))
+             .withColumn("hour", F.col("time") - F.pmod(F.col("time"), F.lit(HOUR_MS)))
+             .select("topic", "host", "hour", "time").distinct())
     w = Window.partitionBy("topic", "host", "hour").orderBy("time")
-    gaps = times.withColumn("_gap", F.try_subtract(F.col("time"), F.lag("time").over(w)))
-    interval = (gaps.filter(F.col("_gap") > 0).groupBy("topic", "host")
-                .agg(F.percentile_approx("_gap", 0.5, accuracy).alias("_interval")))
-    per_host_hour = (times.groupBy("topic", "host", "hour").agg(F.count(F.lit(1)).alias("samples"))
-                     .join(interval, ["topic", "host"])
-                     .withColumn("expected", F.lit(3_600_000.0) / F.col("_interval")))
+    per_hour = times.groupBy("topic", "host", "hour").agg(F.count(F.lit(1)).alias("samples"))
+    gaps = times.withColumn("_gap", F.col("time") - F.lag("time").over(w)).where("_gap is not null")
+    interval = gaps.groupBy("topic", "host").agg(F.percentile_approx("_gap", 0.5, accuracy).alias("_interval"))
+    owed = (per_hour.groupBy("topic", "host").agg(F.min("hour").alias("_first"), F.max("hour").alias("_last"))
+            .join(interval, ["topic", "host"])
+            .select("topic", "host", (F.lit(float(HOUR_MS)) / F.col("_interval")).alias("expected"),
+                    F.explode(F.sequence("_first", "_last", F.lit(HOUR_MS).cast("long"))).alias("hour")))
     return (
-        per_host_hour.groupBy("topic", "hour").agg(
+        owed.join(per_hour, ["topic", "host", "hour"], "left").groupBy("topic", "hour").agg(
             F.count(F.lit(1)).alias("hosts"),
-            F.sum("samples").alias("samples"),
+            F.coalesce(F.sum("samples"), F.lit(0)).alias("samples"),
             F.sum("expected").alias("expected"),
         )
         .select("topic", epoch_ms_to_timestamp("hour").alias("hour"), "hosts", "samples", "expected",

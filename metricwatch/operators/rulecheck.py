@@ -13,22 +13,19 @@ from metricwatch.operators.readings import percent_complement
 def rule_alert_counts(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Upper and lower alerts each valid rule line alone would raise over ``readings``.
 
-    Readings are first combined to counts per (topic, metric, value) - metric
-    values repeat heavily, so the data shrinks map-side before it meets the
-    broadcast rule table.  Rules that match nothing report zeros.
+    Readings meet the broadcast rules where they are read, and only counts per
+    rule are shuffled.  Rules that match nothing report zeros.
     """
-    counts = (readings.filter(F.col("time").isNotNull())
-              .groupBy("topic", "metric", "value").agg(F.count(F.lit(1)).alias("_n")))
     r = rules.select("line_no", "topic", "metric", "up_threshold", "down_threshold")
     v = percent_complement(F.col("value"))
     ok = ~F.isnan("up_threshold") & ~F.isnan("down_threshold")
     label = label_two_sided(v, F.col("up_threshold"), F.col("down_threshold"))
     matched = (
-        counts.join(bounded_broadcast(r), ["topic", "metric"], "inner")
+        readings.filter(F.col("time").isNotNull()).join(bounded_broadcast(r), ["topic", "metric"])
         .withColumn("_label", F.when(ok, label))
         .groupBy("line_no").agg(
-            F.sum(F.when(F.col("_label") == UP, F.col("_n")).otherwise(0)).cast("long").alias("up_alerts"),
-            F.sum(F.when(F.col("_label") == DOWN, F.col("_n")).otherwise(0)).cast("long").alias("down_alerts"),
+            F.count_if(F.col("_label") == UP).alias("up_alerts"),
+            F.count_if(F.col("_label") == DOWN).alias("down_alerts"),
         )
     )
     return (

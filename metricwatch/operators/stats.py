@@ -1,10 +1,10 @@
 """Statistics per series: event-time windows, baselines, sigma detection, quantiles.
 
 A series is (topic, metric, host).  Baselines are computed by one grouped
-aggregation and joined back to readings.  The baseline is not counted up front
-(that would compute it twice): adaptive execution measures its shuffle output
-and broadcasts it only when that is below the broadcast threshold, otherwise it
-keeps a shuffle join and splits partitions of a hot host (skew join).
+aggregation and joined back to readings.  Give detection a baseline that was
+written and read again: its rows are counted before the join, and a baseline of
+bounded size is broadcast, so that readings are not shuffled.  A larger one is
+joined by a shuffle, where adaptive execution splits the rows of a hot host.
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ def sigma_detect(readings: DataFrame, baseline: DataFrame, k: float = DEFAULT_SI
     is unusually high usage ('up') and one far above is 'down'.
     """
     r = clean_readings(readings).filter(F.col("host").isNotNull())
-    j = r.join(_usable_baseline(baseline), SERIES, "inner")
+    j = r.join(bounded_broadcast(_usable_baseline(baseline)), SERIES, "inner")
     lo = F.col("mean") - F.lit(float(k)) * F.col("stddev")
     hi = F.col("mean") + F.lit(float(k)) * F.col("stddev")
     label = F.when(F.col("value") < lo, "up").when(F.col("value") > hi, "down")
@@ -101,7 +101,8 @@ def host_sigma_detect(readings: DataFrame, baseline: DataFrame, host_rules: Data
     hr = host_rules.filter(F.col("host").isNotNull() & F.col("sigma").isNotNull()) \
                    .select("line_no", "topic", "metric", "host", "sigma")
     r = clean_readings(readings).filter(F.col("host").isNotNull())
-    j = r.join(bounded_broadcast(hr), SERIES, "inner").join(_usable_baseline(baseline), SERIES, "inner")
+    j = r.join(bounded_broadcast(hr), SERIES, "inner").join(
+        bounded_broadcast(_usable_baseline(baseline)), SERIES, "inner")
     lo = F.col("mean") - F.col("sigma") * F.col("stddev")
     hi = F.col("mean") + F.col("sigma") * F.col("stddev")
     label = F.when(F.col("value") < lo, "up").when(F.col("value") > hi, "down")

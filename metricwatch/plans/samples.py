@@ -12,12 +12,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricwatch.functions.joins import bounded_broadcast
 from metricwatch.operators import alerts as A
 from metricwatch.operators import detect as D
 from metricwatch.operators import quality as Q
 from metricwatch.operators import readings as R
 from metricwatch.operators import stats as S
 from metricwatch.operators.rulecheck import rule_alert_counts as _rule_alert_counts
+from metricwatch.session import work_folder
 from metricwatch.sources import rules as RL
 from metricwatch.sources.tables import read_table
 from metricwatch.functions.time import epoch_ms_to_timestamp
@@ -274,17 +276,24 @@ def series_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return S.series_baseline(sample_readings(spark, folder))
 
 
+def _written_baseline(spark: SparkSession, readings: DataFrame) -> DataFrame:
+    path = f"{work_folder(spark, 'baseline')}/series"
+    S.series_baseline(readings).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def sigma_detect(spark: SparkSession, folder: str, k: float = S.DEFAULT_SIGMA) -> DataFrame:
     """Readings more than ``k`` deviations from their series mean."""
     readings = sample_readings(spark, folder)
-    return S.sigma_detect(readings, S.series_baseline(readings), k)
+    return S.sigma_detect(readings, _written_baseline(spark, readings), k)
 
 
 def host_sigma_detect(spark: SparkSession, folder: str) -> DataFrame:
     """Sigma detection with the per-host sigma listed in the rules."""
-    readings = sample_readings(spark, folder)
-    return S.host_sigma_detect(readings, S.series_baseline(readings),
-                               RL.host_rules(_rules(spark, folder)))
+    rules = RL.host_rules(_rules(spark, folder))
+    named = bounded_broadcast(rules.where("host is not null and sigma is not null").select(*S.SERIES).distinct())
+    readings = sample_readings(spark, folder).join(named, S.SERIES, "left_semi")
+    return S.host_sigma_detect(readings, _written_baseline(spark, readings), rules)
 
 
 def approx_distinct_hosts(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,7 +78,7 @@ def test_metric_coverage_matches_brute_force(spark, small):
     rows = defaultdict(set)
     for topic, table in (("host.cpu", "cpu_samples"), ("host-mem", "mem_samples")):
         for r in spark.read.parquet(f"{small}/{table}.parquet").select("host", "time").collect():
-            if r.host is not None and r.time is not None:
+            if r.host is not None and r.time is not None and r.time >= 100_000_000_000:  # not in seconds
                 rows[(topic, r.host)].add(r.time)
     interval, per_hour = {}, defaultdict(lambda: defaultdict(int))
     for key, ts in rows.items():
@@ -100,7 +100,8 @@ def test_metric_coverage_matches_brute_force(spark, small):
             continue
         gaps = interval[key]
         median = gaps[math.ceil(0.5 * len(gaps)) - 1]   # the sketch is exact at this size
-        for hour, n in hours.items():
+        for hour in range(min(hours), max(hours) + 1, 3_600_000):
+            n = hours.get(hour, 0)
             w = want[(key[0], hour)]
             w[0] += 1
             w[1] += n
@@ -111,6 +112,16 @@ def test_metric_coverage_matches_brute_force(spark, small):
         assert abs(got[k].expected - expected) <= 1e-6 * expected
 
 
+def test_silent_hours_lower_the_coverage(spark):
+    # Made-up samples, one a minute, none in the second of three hours.
+    hour, start = 3_600_000, 1_740_960_000_000
+    times = [start + h * hour + m * 60_000 for h in (0, 2) for m in range(60)]
+    df = spark.createDataFrame([("h", t, _at(t - start)) for t in [*times, 1_740_960_000]],
+                               "host string, time long, received_at timestamp")
+    got = [(r.hosts, r.samples, r.coverage) for r in Q.metric_coverage([(df, "t")]).orderBy("hour").collect()]
+    assert got == [(1, 60, 1.0), (1, 0, 0.0), (1, 60, 1.0)]
+
+
 def test_alert_suppression_keeps_the_first_of_each_burst(spark):
     from metricwatch.operators.detect import ALERT_SCHEMA
     quiet = 300_000
