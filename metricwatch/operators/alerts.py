@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricwatch.functions.time import epoch_ms_to_timestamp, floor_to_hour, local_wall_clock
+from metricwatch.functions.joins import bounded_broadcast
+from metricwatch.functions.time import epoch_ms_to_timestamp, floor_to_hour, local_wall_clock, whole_second_ms
 from metricwatch.operators.detect import ALERT_COLUMNS
+from metricwatch.operators.readings import percent_complement
 
 DEFAULT_DISPLAY_ZONE = "+03:00"
 DEFAULT_EPISODE_GAP_MS = 300_000
@@ -111,6 +113,41 @@ def alert_episodes(alerts: DataFrame, gap_ms: int = DEFAULT_EPISODE_GAP_MS) -> D
     ).select(*series, "start_time", "end_time", "alerts", "peak")
 
 
+def alert_recovery(episodes: DataFrame, samples: DataFrame, value_col: str = "idle",
+                   bucket_ms: int = DEFAULT_EPISODE_GAP_MS) -> DataFrame:
+    """For each episode, the first later sample of its host below the upper threshold.
+
+    Columns: host, up_threshold, down_threshold, start_time, end_time and
+    ``recovery_time`` (epoch ms; null while the incident is open).  Samples meet
+    episodes only in the time bucket an episode ends in.  For recoveries in later
+    buckets, samples are first reduced to the earliest calm time per host,
+    threshold and bucket, so the ordered pass grows with the time span of a host and
+    not with its samples.
+    """
+    episode = ["host", "up_threshold", "down_threshold", "start_time", "end_time"]
+    bucket = F.floor(F.col("time") / F.lit(bucket_ms)).cast("long")
+    calm = (samples.where(F.col("host").isNotNull() & F.col("time").isNotNull() & ~F.isnan(value_col))
+            .select("host", "time", percent_complement(F.col(value_col)).alias("used"), bucket.alias("bucket")))
+    ended = episodes.select(*episode, F.floor(F.col("end_time") / F.lit(bucket_ms)).cast("long").alias("bucket"))
+
+    closes = (F.col("used") < F.col("up_threshold")) & (whole_second_ms(F.col("time")) > F.col("end_time"))
+    soon = (ended.join(calm, ["host", "bucket"], "left").groupBy(*episode, "bucket")
+            .agg(F.min(F.when(closes, F.col("time"))).alias("soon")))
+
+    thresholds = bounded_broadcast(episodes.select("host", "up_threshold").distinct())
+    firsts = (calm.join(thresholds, "host").where(F.col("used") < F.col("up_threshold"))
+              .groupBy("host", "up_threshold", "bucket").agg(F.min("time").alias("calm_time")))
+    # From the last bucket back, the least calm time of the buckets after each row's own.
+    later = (Window.partitionBy("host", "up_threshold").orderBy(F.desc("bucket"))
+             .rangeBetween(Window.unboundedPreceding, -1))
+    return (
+        soon.unionByName(firsts, allowMissingColumns=True)
+        .withColumn("later", F.min("calm_time").over(later))
+        .where(F.col("end_time").isNotNull())
+        .select(*episode, F.coalesce("soon", "later").alias("recovery_time"))
+    )
+
+
 def alert_delay_stats(alerting: DataFrame, lateness_ms: int = 20_000,
                       accuracy: int = 10_000) -> DataFrame:
     """Per topic: how long after the event the bus recorded the readings that alert.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +36,27 @@ def rule_alert_counts(readings: DataFrame, rules: DataFrame) -> DataFrame:
                 F.coalesce("up_alerts", F.lit(0)).cast("long").alias("up_alerts"),
                 F.coalesce("down_alerts", F.lit(0)).cast("long").alias("down_alerts"))
     )
+
+
+def host_rule_fit(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each host's alert rate under a rule against the median rate of the rule's hosts.
+
+    One row per rule line and host with readings: their number, the upper alerts
+    among them, ``alert_rate``, the median ``fleet_rate`` and ``excess`` over it.
+    Host names that differ only in the case of A-Z are one host.
+    """
+    r = rules.select("line_no", "topic", "metric", "up_threshold", "down_threshold")
+    host = F.translate("host", string.ascii_uppercase, string.ascii_lowercase)
+    alert = ((percent_complement(F.col("value")) >= F.col("up_threshold"))
+             & ~F.isnan("up_threshold") & ~F.isnan("down_threshold"))
+    rates = (
+        readings.dropna(subset=["time", "host"]).where(F.col("value").isNotNull()).withColumn("host", host)
+        .join(bounded_broadcast(r), ["topic", "metric"])
+        .groupBy("line_no", "topic", "metric", "up_threshold", "host")
+        .agg(F.count("*").alias("readings"), F.count_if(alert).alias("alerts"))
+        .withColumn("alert_rate", F.col("alerts") / F.col("readings"))
+    )
+    fleet = rates.groupBy("line_no").agg(F.median("alert_rate").alias("fleet_rate"))
+    return rates.join(fleet, "line_no").select(
+        "line_no", "topic", "metric", "up_threshold", "host", "readings", "alerts", "alert_rate", "fleet_rate",
+        (F.col("alert_rate") - F.col("fleet_rate")).alias("excess"))

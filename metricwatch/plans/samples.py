@@ -18,7 +18,7 @@ from metricwatch.operators import detect as D
 from metricwatch.operators import quality as Q
 from metricwatch.operators import readings as R
 from metricwatch.operators import stats as S
-from metricwatch.operators.rulecheck import rule_alert_counts as _rule_alert_counts
+from metricwatch.operators import rulecheck
 from metricwatch.session import work_folder
 from metricwatch.sources import rules as RL
 from metricwatch.sources.tables import read_table
@@ -196,6 +196,11 @@ def alert_episodes(spark: SparkSession, folder: str, gap_ms: int = A.DEFAULT_EPI
     return A.alert_episodes(detect_anomalies(spark, folder), gap_ms)
 
 
+def alert_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """For each CPU alert episode, the first later sample that no longer breaches the rule."""
+    return A.alert_recovery(alert_episodes(spark, folder), _cpu(spark, folder))
+
+
 def alert_suppression(spark: SparkSession, folder: str,
                       quiet_ms: int = A.DEFAULT_EPISODE_GAP_MS) -> DataFrame:
     """CPU alerts with repeats inside a quiet period suppressed: the first of each burst and its count."""
@@ -209,7 +214,12 @@ def rule_flapping(spark: SparkSession, folder: str, gap_ms: int = A.DEFAULT_EPIS
 
 def rule_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Upper and lower alerts each valid rule alone would raise over the sample history."""
-    return _rule_alert_counts(sample_readings(spark, folder), _rules(spark, folder))
+    return rulecheck.rule_alert_counts(sample_readings(spark, folder), _rules(spark, folder))
+
+
+def host_rule_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each host's alert rate under a rule against the fleet's median, to find hosts the rule does not fit."""
+    return rulecheck.host_rule_fit(sample_readings(spark, folder), _rules(spark, folder))
 
 
 # --- alignment -------------------------------------------------------------------

@@ -330,6 +330,13 @@ WHERE r.time IS NOT NULL AND r.value IS NOT NULL AND NOT isnan(r.value)
   AND (r.value < b.mean - hr.sigma * b.stddev OR r.value > b.mean + hr.sigma * b.stddev)
 """
 
+ALERT_RECOVERY_SQL = "WITH ep AS (" + ALERT_EPISODES_SQL + """)
+SELECT ep.host, up_threshold, down_threshold, start_time, end_time, min(c.time) AS recovery_time
+FROM ep LEFT JOIN cpu_samples c
+  ON c.host = ep.host AND c.time - c.time % 1000 > end_time AND NOT isnan(c.idle) AND 100 - c.idle < up_threshold
+GROUP BY ALL
+"""
+
 RULE_FLAPPING_SQL = "WITH ep AS (" + ALERT_EPISODES_SQL + """)
 SELECT host, up_threshold, down_threshold, count(*) AS episodes, sum(alerts) AS alerts,
        count(*) FILTER (WHERE alerts = 1) AS short_episodes, avg(end_time - start_time) AS mean_episode_ms,
@@ -357,3 +364,19 @@ SELECT host, anomaly, value, up_threshold, down_threshold, window_start_time, wi
        anomaly_time, model, metric, topic, n - 1 AS suppressed, last_time
 FROM r WHERE rn = 1
 """
+
+HOST_RULE_FIT_SQL = RULES_CTE + UNION_CTE + """
+, rates AS (
+  SELECT r.line_no, r.topic, r.metric, r.up_threshold,
+         translate(d.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+         count(*) AS readings,
+         count(*) FILTER (WHERE 100 - d.value >= r.up_threshold AND NOT isnan(r.up_threshold)
+                          AND NOT coalesce(isnan(r.down_threshold), false)) AS alerts
+  FROM readings d JOIN rules r ON d.topic = r.topic AND d.metric = r.metric
+  WHERE d.raw_time IS NOT NULL AND d.host IS NOT NULL AND d.value IS NOT NULL
+  GROUP BY ALL
+)
+SELECT *, alerts / readings AS alert_rate, median(alerts / readings) OVER (PARTITION BY line_no) AS fleet_rate,
+       alerts / readings - median(alerts / readings) OVER (PARTITION BY line_no) AS excess
+FROM rates
+"""
