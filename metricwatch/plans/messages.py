@@ -9,6 +9,8 @@ without a long lineage that a lost executor would have to replay.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from metricwatch.functions.joins import pin_small
 from metricwatch.functions.time import epoch_ms_to_timestamp, utc_day
 from metricwatch.operators import alerts as A
 from metricwatch.operators import detect as D
+from metricwatch.operators import forecast
+from metricwatch.operators import history as H
 from metricwatch.operators import quality as Q
 from metricwatch.session import remove_work_folder, work_folder
 from metricwatch.sources import messages as M
@@ -281,7 +285,7 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, registry: REG.Regi
         decoded = spark.read.parquet(staged)
         readings = M.long_readings(decoded).withColumns({"time": epoch_ms_to_timestamp("time"), "day": day})
         days = decoded.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
-        _merge_append(spark, readings.select(*READINGS_COLUMNS, "day"), readings_path, READINGS_KEY, days)
+        _merge_append(spark, readings.select(*READINGS_COLUMNS, "instance", "day"), readings_path, READINGS_KEY, days)
         _merge_append(spark, M.rejects(decoded).withColumn("day", day), rejects_path, READINGS_KEY[:3], days)
     finally:
         remove_work_folder(spark, staged)
@@ -305,3 +309,22 @@ def message_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     out = work_folder(spark, "readings")
     ingest_messages(spark, _messages(spark, folder), registry_of(spark, folder), f"{out}/readings", f"{out}/rejects")
     return spark.read.parquet(f"{out}/readings").select(*READINGS_COLUMNS)
+
+
+def history_retention_job(spark: SparkSession, folder: str,
+                          as_of: datetime = datetime(2025, 3, 6, tzinfo=timezone.utc),
+                          keep: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Ingest all messages into a readings history, then replace its old readings by hourly summaries."""
+    out = work_folder(spark, "history")
+    ingest_messages(spark, _messages(spark, folder), registry_of(spark, folder), f"{out}/readings", f"{out}/rejects")
+    H.write_history(H.history_rows(spark.read.parquet(f"{out}/readings")), f"{out}/history")
+    H.retain(spark, f"{out}/history", as_of, keep)
+    return H.read_history(spark, f"{out}/history")
+
+
+# --- forecasts ------------------------------------------------------------------------
+
+def disk_full_forecast(spark: SparkSession, folder: str, topic: str = "host_disk") -> DataFrame:
+    """Per host and device, the usage trend and the days until the disk is full."""
+    decoded = M.decode_topic(_messages(spark, folder), registry_of(spark, folder), topic, keep=["offset"])
+    return forecast.disk_full_forecast(decoded.where("reason is null"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from metricwatch.functions.joins import bounded_broadcast
 from metricwatch.operators import alerts as A
 from metricwatch.operators import detect as D
+from metricwatch.operators import joint
 from metricwatch.operators import quality as Q
 from metricwatch.operators import readings as R
 from metricwatch.operators import stats as S
@@ -232,6 +233,21 @@ def align_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return _align(left, right, "cpu", "idle", "mem", "free")
 
 
+def joint_anomaly_job(spark: SparkSession, folder: str, k: float = joint.DEFAULT_DISTANCE) -> DataFrame:
+    """Moments at which a host's CPU and memory load are an unusual combination for that host.
+
+    The aligned pairs are written once, then read for the per-host model, which is
+    written too, and for the flagged pairs.
+    """
+    out = work_folder(spark, "joint-anomalies")
+    align_metrics(spark, folder).dropna(subset=["cpu_idle", "mem_free"]).where(
+        ~F.isnan("cpu_idle") & ~F.isnan("mem_free")).write.parquet(f"{out}/pairs")
+    pairs = spark.read.parquet(f"{out}/pairs")
+    joint.joint_model(pairs).write.parquet(f"{out}/model")
+    joint.joint_anomalies(pairs, spark.read.parquet(f"{out}/model"), k).write.parquet(f"{out}/anomalies")
+    return spark.read.parquet(f"{out}/anomalies")
+
+
 # --- data quality ------------------------------------------------------------------
 
 def readings_quality(spark: SparkSession, folder: str) -> DataFrame:

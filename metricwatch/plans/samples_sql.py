@@ -215,6 +215,24 @@ SELECT make_timestamp(c.time * 1000) AS cpu_time, c.host AS cpu_host, c.idle AS
 FROM cpu_samples c JOIN mem_samples m ON c.host = m.host AND c.time = m.time
 """
 
+JOINT_ANOMALY_JOB_SQL = """
+WITH pairs AS (
+  SELECT make_timestamp(c.time * 1000) AS cpu_time, c.host AS cpu_host, c.idle AS x, m.free AS y
+  FROM cpu_samples c JOIN mem_samples m ON c.host = m.host AND c.time = m.time
+  WHERE NOT isnan(c.idle) AND NOT isnan(m.free)
+), model AS (
+  SELECT cpu_host, avg(x) AS mx, avg(y) AS my, stddev_samp(x) AS sx, stddev_samp(y) AS sy,
+         CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS r
+  FROM pairs GROUP BY cpu_host
+), scored AS (
+  SELECT *, (x - mx) / sx AS a, (y - my) / sy AS b
+  FROM pairs JOIN model USING (cpu_host) WHERE r * r <= 0.999999
+)
+SELECT cpu_time, cpu_host, x AS cpu_idle, y AS mem_free, r,
+       sqrt((a * a - 2 * r * a * b + b * b) / (1 - r * r)) AS distance
+FROM scored WHERE distance > 3
+"""
+
 READINGS_QUALITY_SQL = """
 WITH d AS (
   SELECT host, count(*) AS n FROM cpu_samples

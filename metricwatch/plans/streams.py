@@ -14,6 +14,7 @@ from metricwatch.operators import readings as R
 from metricwatch.operators import stats as S
 from metricwatch.plans.messages import registry_of
 from metricwatch.session import work_folder
+from metricwatch.sources import messages as M
 from metricwatch.sources import rules as RL
 from metricwatch.sources.tables import read_table
 from metricwatch.streaming import jobs as J
@@ -85,6 +86,22 @@ def backfill_available_now(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(outs["alerts"]).select(*D.ALERT_COLUMNS)
 
 
+def sustained_alert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts on five-minute mean usage instead of single readings.
+
+    Messages are decoded once into a folder, which the alerts and the quarantine of
+    undecodable messages both stream from.
+    """
+    work = work_folder(spark, "sustained-alerts")
+    messages = SRC.file_stream(spark, folder, "metric_messages", SRC.MESSAGE_SCHEMA)
+    decoded = M.decode_all(messages, registry_of(spark, folder))
+    J.append_to_folder(decoded, f"{work}/decoded", f"{work}/checkpoints/decoded")
+    staged = spark.readStream.schema(decoded.schema).parquet(f"{work}/decoded")
+    J.append_to_folder(M.rejects(staged), f"{work}/rejects", f"{work}/checkpoints/rejects")
+    J.sustained_alerts(staged, _rules(spark, folder), f"{work}/alerts", f"{work}/checkpoints/alerts")
+    return spark.read.schema(D.ALERT_SCHEMA).parquet(f"{work}/alerts")
+
+
 def metric_alignment_job(spark: SparkSession, folder: str) -> DataFrame:
     """CPU and memory sample streams joined on host and exact event time."""
     work = work_folder(spark, "alignment")

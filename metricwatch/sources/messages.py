@@ -33,6 +33,8 @@ from metricwatch.sources.registry import STRING_SCHEMA, Registry
 JSON_BODY_SCHEMA = "time bigint, host string, latency_ms double, status string, detail string"
 # Fields of a reading that identify it rather than measure something.
 TAG_FIELDS = ("time", "host", "device", "iface", "status", "detail")
+# Those that tell a host's like parts apart; a record has one of them at most.
+INSTANCE_FIELDS = ("device", "iface")
 
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value"]
 
@@ -174,6 +176,7 @@ LONG_SCHEMA = T.StructType([
     T.StructField("host", T.StringType(), True),
     T.StructField("numbers", T.MapType(T.StringType(), T.DoubleType(), True), True),
     T.StructField("json", T.StringType(), True),
+    T.StructField("instance", T.StringType(), True),
 ])
 
 
@@ -187,7 +190,7 @@ def _long_batches(batches, writers: dict[int, str], readers: dict[str, str]):
         reason = rb.column("reason")
         cand = np.asarray(reason.is_null().to_numpy(zero_copy_only=False), dtype=bool)
         exact_all = np.zeros(n, dtype=bool)
-        t_idx, t_parts, h_parts, j_idx, j_parts = [], [], [], [], []
+        t_idx, t_parts, h_parts, j_idx, j_parts, i_idx, i_parts = [], [], [], [], [], [], []
         m_rows, m_keys, m_vals = [], [], []
         for topic in {t for t in topics[cand]}:
             reader_text = readers.get(topic)
@@ -212,6 +215,9 @@ def _long_batches(batches, writers: dict[int, str], readers: dict[str, str]):
                     t_parts.append(AV.cast_or_null(fields[names.index("time")], pa.int64()))
                     h_parts.append(AV.cast_or_null(fields[names.index("host")], pa.string())
                                    if "host" in names else pa.nulls(sel.size, pa.string()))
+                for fname in set(INSTANCE_FIELDS).intersection(names):
+                    i_idx.append(sel)
+                    i_parts.append(AV.cast_or_null(fields[names.index(fname)], pa.string()))
                 for i, (fname, fnode) in enumerate(node["fields"]):
                     if fname in TAG_FIELDS or not AV.is_numeric(fnode):
                         continue
@@ -221,6 +227,7 @@ def _long_batches(batches, writers: dict[int, str], readers: dict[str, str]):
         time = AV.merge_parts(t_idx, t_parts, n, pa.int64())
         host = AV.merge_parts(t_idx, h_parts, n, pa.string())
         js = AV.merge_parts(j_idx, j_parts, n, pa.string())
+        instance = AV.merge_parts(i_idx, i_parts, n, pa.string())
         counts = np.zeros(n, dtype=np.int64)
         if m_rows:
             rows = np.concatenate(m_rows)
@@ -241,7 +248,7 @@ def _long_batches(batches, writers: dict[int, str], readers: dict[str, str]):
         value = pa.compute.if_else(pa.array(ok), pa.nulls(n, value.type), value)
         yield pa.RecordBatch.from_arrays(
             [rb.column("topic"), rb.column("partition"), rb.column("offset"), rb.column("timestamp"),
-             value, rb.column("schema_id"), reason, time, host, numbers, js],
+             value, rb.column("schema_id"), reason, time, host, numbers, js, instance],
             names=[f.name for f in LONG_SCHEMA.fields],
         )
 
@@ -250,7 +257,8 @@ def decode_all(messages: DataFrame, registry: Registry) -> DataFrame:
     """Every message, decoded in one pass over the table whatever its topic.
 
     Columns: ``topic, partition, offset, timestamp, value`` (kept only for
-    rejected messages), ``schema_id, reason, time, host`` and ``numbers``, a
+    rejected messages), ``schema_id, reason, time, host``, ``instance`` (the disk
+    or network interface of records that name one) and ``numbers``, a
     map from each numeric field of the topic's reading schema to its value as
     double (null when the writer lacks the field).  Decoded rows have a null
     ``reason``.
@@ -279,6 +287,7 @@ def decode_all(messages: DataFrame, registry: Registry) -> DataFrame:
             F.when(ok_json, values["time"]).otherwise(F.col("time")).alias("time"),
             F.when(ok_json, values["host"]).otherwise(F.col("host")).alias("host"),
             F.when(ok_json, nums).when(~has_json, F.col("numbers")).alias("numbers"),
+            "instance",
         )
     )
 
@@ -303,7 +312,7 @@ def long_readings(decoded: DataFrame) -> DataFrame:
     """Decoded messages as long readings: one row per message and numeric field."""
     return (
         decoded.filter(F.col("reason").isNull())
-        .select("topic", "partition", "offset", "timestamp", "schema_id", "time", "host",
+        .select("topic", "partition", "offset", "timestamp", "schema_id", "time", "host", "instance",
                 F.explode("numbers").alias("metric", "value"))
     )
 

@@ -17,6 +17,8 @@ backfills and tests) or ``None`` for back-to-back micro-batches until stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -93,14 +95,16 @@ def alert_job_outputs(out_folder: str) -> dict[str, str]:
     return {k: f"{out_folder}/{k}" for k in ("alerts", "messages", "alert_rejects", "rejects")}
 
 
-def start_alert_job(messages: DataFrame, rules: DataFrame, registry: Registry, out_folder: str,
+def start_alert_job(messages: DataFrame, rules: DataFrame | Callable[[], DataFrame], registry: Registry, out_folder: str,
                     checkpoint: str, *, alert_topic: str = PB.ALERT_TOPIC,
                     alert_subject: str = PB.ALERT_SUBJECT, two_sided: bool = False,
                     trigger: str | None = None,
                     kafka_options: dict[str, str] | None = None) -> StreamingQuery:
     """Stream messages, detect threshold alerts per micro-batch and publish them.
 
-    Input and output schemas and the rules are pinned at start-up.  Each
+    Input and output schemas and the rules are pinned at start-up.  If ``rules``
+    is a function, it is called for every micro-batch instead, so that a changed
+    rule file holds for all messages that arrive after the change.  Each
     micro-batch writes, keyed by its batch id: ``alerts`` (the alert rows),
     ``messages`` (value-only framed records for ``alert_topic``),
     ``alert_rejects`` (alerts the output schema cannot carry) and ``rejects``
@@ -108,7 +112,7 @@ def start_alert_job(messages: DataFrame, rules: DataFrame, registry: Registry, o
     records are also sent to ``alert_topic`` on Kafka (options passed through
     unchanged; Kafka delivery is at-least-once).
     """
-    pinned_rules = pin_small(rules)
+    pinned_rules = None if callable(rules) else pin_small(rules)
     _, schema_id, schema_text = registry.latest[alert_subject]
     outs = alert_job_outputs(out_folder)
     decoded = M.decode_all(messages, registry) \
@@ -123,7 +127,8 @@ def start_alert_job(messages: DataFrame, rules: DataFrame, registry: Registry, o
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch = batch.drop("event_time").persist()
         try:
-            alerts = D.detect_anomalies(_readings(batch), pinned_rules, two_sided=two_sided).persist()
+            in_force = pin_small(rules()) if callable(rules) else pinned_rules
+            alerts = D.detect_anomalies(_readings(batch), in_force, two_sided=two_sided).persist()
             ok, bad = PB.split_encodable(PB.conform_to_schema(alerts, schema_text), schema_text)
             part = f"query={query}/batch={batch_id}"
             alerts.write.mode("overwrite").parquet(f"{outs['alerts']}/{part}")
@@ -172,6 +177,25 @@ def window_stats_stream(samples: DataFrame, out_path: str, checkpoint: str, *,
     return append_to_folder(stats, out_path, checkpoint, trigger)
 
 
+def sustained_alerts(decoded: DataFrame, rules: DataFrame, out_path: str, checkpoint: str, *,
+                     length: str = S.DEFAULT_WINDOW,
+                     trigger: str | None = AVAILABLE_NOW) -> StreamingQuery:
+    """Alerts on windows in which a host's mean usage reaches a rule's upper threshold.
+
+    ``decoded`` is a stream of decoded messages.  Means are kept per window, host and
+    subscribed metric, and meet the rules once the watermark has passed the window's end.
+    """
+    pinned = pin_small(rules)
+    usage = _readings(decoded).where("time is not null and value is not null and not isnan(value)").withWatermark(
+        "time", WATERMARK).join(pinned.select("topic", "metric").distinct(), ["topic", "metric"], "left_semi")
+    means = usage.groupBy(F.window("time", length).alias("span"), "topic", "metric", "host").agg(
+        F.avg(100 - F.col("value")).alias("value"))
+    judged = D.classify(D.attach_rules(means, pinned), complement=False).withColumns({
+        "window_start_time": F.col("span.start"), "window_end_time": F.col("span.end"), "anomaly_time": F.col("span.end")})
+    alerts = D.format_alerts(D.valid_alerts(judged), model="window mean")
+    return append_to_folder(alerts, out_path, checkpoint, trigger)
+
+
 def sigma_detect_stream(readings: DataFrame, baseline: DataFrame, out_path: str, checkpoint: str, *,
                         k: float = S.DEFAULT_SIGMA,
                         trigger: str | None = AVAILABLE_NOW) -> StreamingQuery:
