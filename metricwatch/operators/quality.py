@@ -78,41 +78,23 @@ def duplicate_records(messages: DataFrame) -> DataFrame:
 def readings_quality(samples: DataFrame, value_col: str = "idle") -> DataFrame:
     """Per host: rows, null/NaN/out-of-range values, second-based times and repeated rows.
 
-    The defect counts are one partial aggregation per host.  Repeats (rows
-    minus distinct full rows, nulls equal) would need a shuffle of every full
-    row; instead rows are grouped on two hashes of the full row (a shuffle of
-    small columns), and only rows whose hashes occur more than once are
-    compared column by column.  A row with a unique hash pair is a unique row,
-    so the count is exact whatever the hashes do.
+    Equal rows are first counted as one, nulls being equal; every defect is then a sum
+    over those counts.  The table is read once and shuffled once, by whole rows, so a
+    host with many samples is spread over all tasks.
     """
-    cols = samples.columns
-    v = F.col(value_col)
-    t = F.col("time")
-
-    def count_if(cond: Column) -> Column:
-        return F.count(F.when(cond, F.lit(1))).cast("long")
-
-    defects = samples.groupBy("host").agg(
-        F.count(F.lit(1)).alias("rows"),
-        count_if(t.isNull()).alias("null_time"),
-        count_if(v.isNull()).alias("null_idle"),
-        count_if(F.isnan(v)).alias("nan_idle"),
-        count_if(~F.isnan(v) & ((v < 0) | (v > 100))).alias("out_of_range"),
-        count_if(t.isNotNull() & (t < SECONDS_TIME_BELOW)).alias("seconds_time"),
-    )
-    hashed = samples.withColumns({"_h1": F.xxhash64(*cols), "_h2": F.hash(*cols)})
-    shared = (hashed.groupBy("host", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
-              .filter(F.col("_n") >= 2).drop("_n"))
-    cond = ((F.col("c._h1") == F.col("s._h1")) & (F.col("c._h2") == F.col("s._h2"))
-            & F.col("c.host").eqNullSafe(F.col("s.host")))
-    candidates = hashed.alias("c").join(shared.alias("s"), cond, "left_semi").select(*cols)
-    repeats = (candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-               .groupBy("host").agg((F.sum("_n") - F.count(F.lit(1))).cast("long").alias("repeats")))
-    jcond = F.col("d.host").eqNullSafe(F.col("r.host"))
-    return (
-        defects.alias("d").join(repeats.alias("r"), jcond, "left")
-        .select("d.host", "rows", "null_time", "null_idle", "nan_idle", "out_of_range", "seconds_time",
-                F.coalesce("repeats", F.lit(0)).cast("long").alias("repeats"))
+    v, t, n = F.col(value_col), F.col("time"), F.col("_n")
+
+    def rows_if(cond: Column) -> Column:
+        return F.sum(F.when(cond, n).otherwise(0)).cast("long")
+
+    return samples.groupBy(*samples.columns).agg(F.count(F.lit(1)).alias("_n")).groupBy("host").agg(
+        F.sum(n).alias("rows"),
+        rows_if(t.isNull()).alias("null_time"),
+        rows_if(v.isNull()).alias("null_idle"),
+        rows_if(F.isnan(v)).alias("nan_idle"),
+        rows_if(~F.isnan(v) & ((v < 0) | (v > 100))).alias("out_of_range"),
+        rows_if(t < SECONDS_TIME_BELOW).alias("seconds_time"),
+        F.sum(n - 1).alias("repeats"),
     )
 
 

@@ -101,12 +101,16 @@ def decode_all_topics(spark: SparkSession, messages: DataFrame, registry: REG.Re
                       out_folder: str) -> DataFrame:
     """Write one typed table per topic, columns following its subject's latest schema.
 
+    The messages are split by topic once, so that each topic reads only its own part.
     Returns one row per topic: subject, version, the table's columns as DDL,
     decoded rows and the table path.
     """
     summaries = []
     known = [s[: -len("-value")] for s in registry.latest if s.endswith("-value")]
-    topics = sorted(r.topic for r in messages.where(F.col("topic").isin(known)).select("topic").distinct().collect())
+    split = work_folder(spark, "messages-by-topic")
+    messages.where(F.col("topic").isin(known)).write.mode("overwrite").partitionBy("topic").parquet(split)
+    messages = spark.read.schema(messages.schema).parquet(split)
+    topics = sorted(r.topic for r in messages.select("topic").distinct().collect())
     for topic in topics:
         path = f"{out_folder}/{topic}"
         reader = M.reader_node(registry, topic)
@@ -120,6 +124,7 @@ def decode_all_topics(spark: SparkSession, messages: DataFrame, registry: REG.Re
             F.lit(topic).alias("topic"), F.lit(REG.subject_for(topic)).alias("subject"),
             F.lit(version).alias("version"), F.lit(table.schema.toDDL()).alias("columns"),
             "rows", F.lit(path).alias("path")))
+    remove_work_folder(spark, split)
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)

@@ -8,7 +8,9 @@ Each topic named by a usable rule is read from the latest offsets (one source
 per topic); alerts are framed under the alert subject's latest schema, written
 to ``--out`` per micro-batch and sent to ``--alert-topic``.  With
 ``--messages-folder`` the records are read from Parquet files landing in that
-folder instead of Kafka.  ``--available-now`` processes what is there and stops.
+folder instead of Kafka.  With ``--reload-rules`` a changed rule file holds for
+all messages that arrive after the change; a topic that no rule named at the
+start still needs a restart.  ``--available-now`` processes what is there and stops.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--messages-folder", help="read records from Parquet files in this folder")
     p.add_argument("--starting", default=SRC.LATEST, choices=[SRC.LATEST, SRC.EARLIEST])
     p.add_argument("--two-sided", action="store_true", help="also raise lower-threshold alerts")
+    p.add_argument("--reload-rules", action="store_true", help="read the rule file again for every micro-batch")
     p.add_argument("--available-now", action="store_true")
     args = p.parse_args(argv)
     options = dict(o.split("=", 1) for o in args.kafka_option)
@@ -58,7 +61,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.messages_folder and args.starting == SRC.LATEST:
         J.skip_existing(messages, args.checkpoint)
     query = J.start_alert_job(
-        messages, rules, registry, args.out, args.checkpoint, alert_topic=args.alert_topic,
+        messages, (lambda: RL.rules_scan(RL.read_rule_file(spark, args.rules))) if args.reload_rules else rules,
+        registry, args.out, args.checkpoint, alert_topic=args.alert_topic,
         two_sided=args.two_sided, trigger=J.AVAILABLE_NOW if args.available_now else None,
         kafka_options=None if args.messages_folder else options)
     if not args.available_now:
