@@ -52,7 +52,9 @@ def drop_recurring_lines(docs: DataFrame, *, least_tokens: int = 3, id_column: s
         return F.shiftleft(F.xxhash64(F.slice("tokens", start + 1, stop - start)).bitwiseAND(2**BITS - 1), BITS * k)
 
     stretches = reduce(Column.bitwiseOR, map(stretch, range(STRETCHES))).alias("stretches")
-    found = tokens.select("id", "form", F.xxhash64(size, F.slice("tokens", 1, DEPTH)).alias("leaf"), stretches).checkpoint()
+    # In a short line one other word makes another line: it walks the tree to its last token.
+    depth = F.when(size < STRETCHES, size).otherwise(DEPTH)
+    found = tokens.select("id", "form", F.xxhash64(size, F.slice("tokens", 1, depth)).alias("leaf"), stretches).checkpoint()
 
     forms = found.groupBy("form").agg(
         F.count("*").alias("n"), F.min("id").alias("first"), F.max("id").alias("last"),

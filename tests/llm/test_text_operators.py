@@ -178,10 +178,10 @@ def test_recurring_lines_stay_in_the_first_document_only(spark, odd_docs, empty_
         (1, "first words of one\nOrder 12 was sent to you on day 7 of May", "a"),
         (2, "second words of two\nOrder 99 was sent to you on day 31 of May\nok", "b"),
         (3, "Order 5 was sent to you on day 1 of May", "c"), (4, None, "d"), (5, "ok", "e"),
-        (6, "a b c d\na b c d", "f")], "doc_id long, text string, drops string")
+        (6, "a b c d\na b c d", "f"), (7, "a b c e", "g")], "doc_id long, text string, drops string")
     got = {r.doc_id: r.text for r in lines.drop_recurring_lines(docs).collect()}
     assert got == {1: "first words of one\nOrder 12 was sent to you on day 7 of May", 2: "second words of two\nok",
-                   3: "", 4: None, 5: "ok", 6: "a b c d\na b c d"}
+                   3: "", 4: None, 5: "ok", 6: "a b c d\na b c d", 7: "a b c e"}
     assert lines.drop_recurring_lines(docs).columns == docs.columns
     assert lines.drop_recurring_lines(odd_docs).count() == odd_docs.count()
     assert lines.drop_recurring_lines(empty_docs).count() == 0
