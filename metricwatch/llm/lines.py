@@ -21,11 +21,17 @@ DEPTH = 2
 STRETCHES = 5
 #: Bits that stand for a stretch; all of a line's fit one number.
 BITS = 12
+#: Letters of scripts that set no spaces between words.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 
 
 def _masked(line: Column) -> Column:
-    """The line with ``<*>`` for every token that holds a digit."""
-    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*+", "<*>")).otherwise(line)
+    """The line with ``<*>`` for every token that holds a digit, or as it is if no word would be left.
+
+    Between letters of a script without spaces, a field ends at the next letter.
+    """
+    fields = F.regexp_replace(line, rf"(?<![^\s{UNSPACED}])[^\s\d{UNSPACED}]*+\d[^\s{UNSPACED}]*+", "<*>")
+    return F.when(line.rlike("[0-9]"), F.when(fields.rlike(r"\p{L}"), fields).otherwise(line)).otherwise(line)
 
 
 def _lines(text: Column) -> Column:
@@ -37,14 +43,15 @@ def drop_recurring_lines(docs: DataFrame, *, least_tokens: int = 3, id_column: s
     """The documents without the lines whose template already stands in a document with a smaller id.
 
     All columns and rows stay, only the text changes; a document that holds nothing
-    new is left with an empty text.  Lines of fewer than ``least_tokens`` tokens,
+    new is left with an empty text.  Lines of figures, without a word, recur only if
+    they are repeated exactly.  Lines of fewer than ``least_tokens`` tokens,
     repeats within one document, null texts and documents without an id are left alone.
     """
     checkpoint_root(docs.sparkSession)
     line = F.explode(F.transform(_lines(docs[text_column]), _masked)).alias("line")
     tokens = docs.where(docs[id_column].isNotNull()).select(docs[id_column].alias("id"), line).select(
-        "id", F.xxhash64("line").alias("form"), F.split(F.trim("line"), " ").alias("tokens")).where(
-        F.size("tokens") >= least_tokens)
+        "id", F.xxhash64("line").alias("form"), F.col("line").rlike("[0-9]").alias("figures"),
+        F.split(F.trim("line"), " ").alias("tokens")).where(F.size("tokens") >= least_tokens)
     size = F.size("tokens")
 
     def stretch(k: int) -> Column:
@@ -52,8 +59,9 @@ def drop_recurring_lines(docs: DataFrame, *, least_tokens: int = 3, id_column: s
         return F.shiftleft(F.xxhash64(F.slice("tokens", start + 1, stop - start)).bitwiseAND(2**BITS - 1), BITS * k)
 
     stretches = reduce(Column.bitwiseOR, map(stretch, range(STRETCHES))).alias("stretches")
-    # In a short line one other word makes another line: it walks the tree to its last token.
-    depth = F.when(size < STRETCHES, size).otherwise(DEPTH)
+    # In a short line one other word makes another line, in a line of figures one other figure (only there
+    # are digits left): they walk the tree to their last token.
+    depth = F.when((size < STRETCHES) | F.col("figures"), size).otherwise(DEPTH)
     found = tokens.select("id", "form", F.xxhash64(size, F.slice("tokens", 1, depth)).alias("leaf"), stretches).checkpoint()
 
     forms = found.groupBy("form").agg(

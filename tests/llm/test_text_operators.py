@@ -187,6 +187,14 @@ def test_recurring_lines_stay_in_the_first_document_only(spark, odd_docs, empty_
     assert lines.drop_recurring_lines(empty_docs).count() == 0
 
 
+def test_lines_of_figures_recur_only_exactly(spark):
+    texts = ["2019 14 3.5\n1 2 3 4 5 6", "2020 17 9.1\n1 2 3 4 5 7", "2019 14 3.5\nkept", "価格は3円です 数は5 以上",
+             "色は4番です 数は5 以上", "価格は8円です 数は9 以上"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.drop_recurring_lines(docs).collect()}
+    assert got == dict(enumerate(texts)) | {2: "kept", 5: ""}
+
+
 @pytest.mark.parametrize("block", [1000, 2])
 def test_only_maximal_conversations_are_rendered(spark, monkeypatch, block):
     monkeypatch.setattr(conversations, "BLOCK", block)
