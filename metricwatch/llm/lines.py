@@ -38,20 +38,21 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def drop_recurring_lines(docs: DataFrame, *, least_tokens: int = 3, id_column: str = "doc_id",
+def drop_recurring_lines(docs: DataFrame, *, least_tokens: int = 1, id_column: str = "doc_id",
                          text_column: str = "text") -> DataFrame:
     """The documents without the lines whose template already stands in a document with a smaller id.
 
     All columns and rows stay, only the text changes; a document that holds nothing
     new is left with an empty text.  Lines of figures, without a word, recur only if
-    they are repeated exactly.  Lines of fewer than ``least_tokens`` tokens,
+    they are repeated exactly.  Blank lines, lines of fewer than ``least_tokens`` tokens,
     repeats within one document, null texts and documents without an id are left alone.
     """
     checkpoint_root(docs.sparkSession)
     line = F.explode(F.transform(_lines(docs[text_column]), _masked)).alias("line")
-    tokens = docs.where(docs[id_column].isNotNull()).select(docs[id_column].alias("id"), line).select(
+    tokens = docs.where(docs[id_column].isNotNull()).select(docs[id_column].alias("id"), line).where(
+        F.col("line").rlike(r"[^\s\p{Z}]")).select(
         "id", F.xxhash64("line").alias("form"), F.col("line").rlike("[0-9]").alias("figures"),
-        F.split(F.trim("line"), " ").alias("tokens")).where(F.size("tokens") >= least_tokens)
+        F.split(F.trim("line", F.lit(" \t\r")), r"\s+").alias("tokens")).where(F.size("tokens") >= least_tokens)
     size = F.size("tokens")
 
     def stretch(k: int) -> Column:

@@ -181,7 +181,7 @@ def test_recurring_lines_stay_in_the_first_document_only(spark, odd_docs, empty_
         (6, "a b c d\na b c d", "f"), (7, "a b c e", "g")], "doc_id long, text string, drops string")
     got = {r.doc_id: r.text for r in lines.drop_recurring_lines(docs).collect()}
     assert got == {1: "first words of one\nOrder 12 was sent to you on day 7 of May", 2: "second words of two\nok",
-                   3: "", 4: None, 5: "ok", 6: "a b c d\na b c d", 7: "a b c e"}
+                   3: "", 4: None, 5: "", 6: "a b c d\na b c d", 7: "a b c e"}
     assert lines.drop_recurring_lines(docs).columns == docs.columns
     assert lines.drop_recurring_lines(odd_docs).count() == odd_docs.count()
     assert lines.drop_recurring_lines(empty_docs).count() == 0
@@ -195,6 +195,13 @@ def test_lines_of_figures_recur_only_exactly(spark):
     assert got == dict(enumerate(texts)) | {2: "kept", 5: ""}
 
 
+def test_short_lines_and_lines_without_spaces_recur_too(spark):
+    repeated = "Menu\n日本語の長い一行です。\nHome\tNews\tContact\n}\n12"
+    docs = spark.createDataFrame([(1, repeated), (2, f"{repeated}\n\n \r\nnew"), (3, "\n \r\n13\nMenus")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.drop_recurring_lines(docs).collect()}
+    assert got == {1: repeated, 2: "\n \r\nnew", 3: "\n \r\n13\nMenus"}
+
+
 @pytest.mark.parametrize("block", [1000, 2])
 def test_only_maximal_conversations_are_rendered(spark, monkeypatch, block):
     monkeypatch.setattr(conversations, "BLOCK", block)
