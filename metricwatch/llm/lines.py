@@ -2,7 +2,7 @@
 
 As in log parsing, a line first walks a tree of fixed depth: by its number of tokens,
 then by its leading tokens, with tokens that hold digits taken as variable fields.
-In the leaf it joins the commonest template if they agree in most of their tokens.
+In the leaf, lines that agree in most of their tokens have the same template.
 All steps are DataFrame functions.
 """
 
@@ -17,10 +17,12 @@ from ..session import checkpoint_root
 
 #: Leading tokens on the way to a leaf.
 DEPTH = 2
-#: A line is compared with its leaf's template in so many stretches, all but one of which must agree.
+#: Lines of a leaf are compared in so many stretches, all but one of which must agree.
 STRETCHES = 5
-#: Bits that stand for a stretch; all of a line's fit one number.
+#: Twice so many bits stand for a stretch; those of all stretches fit two numbers.
 BITS = 12
+#: In the second number, the bits that tell which stretches hold a word, and whether the leading tokens do.
+WORDED = sum(1 << BITS * k for k in range(STRETCHES + 1))
 #: Letters of scripts that set no spaces between words.
 UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 
@@ -34,6 +36,11 @@ def _masked(line: Column) -> Column:
     return F.when(line.rlike("[0-9]"), F.when(fields.rlike(r"\p{L}"), fields).otherwise(line)).otherwise(line)
 
 
+def _packed(numbers: list[Column]) -> Column:
+    """The lowest ``BITS`` bits of each number, side by side."""
+    return reduce(Column.bitwiseOR, (F.shiftleft(x.bitwiseAND(2**BITS - 1), BITS * k) for k, x in enumerate(numbers)))
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
@@ -54,28 +61,31 @@ def drop_recurring_lines(docs: DataFrame, *, least_tokens: int = 1, id_column: s
         "id", F.xxhash64("line").alias("form"), F.col("line").rlike("[0-9]").alias("figures"),
         F.split(F.trim("line", F.lit(" \t\r")), r"\s+").alias("tokens")).where(F.size("tokens") >= least_tokens)
     size = F.size("tokens")
-
-    def stretch(k: int) -> Column:
-        start, stop = F.floor(size * k / STRETCHES).cast("int"), F.floor(size * (k + 1) / STRETCHES).cast("int")
-        return F.shiftleft(F.xxhash64(F.slice("tokens", start + 1, stop - start)).bitwiseAND(2**BITS - 1), BITS * k)
-
-    stretches = reduce(Column.bitwiseOR, map(stretch, range(STRETCHES))).alias("stretches")
+    ends = [F.floor(size * k / STRETCHES).cast("int") for k in range(STRETCHES + 1)]
+    parts = [F.array_join(F.slice("tokens", start + 1, stop - start), " ") for start, stop in zip(ends, ends[1:])]
+    leading = F.array_join(F.slice("tokens", 1, DEPTH), " ")
     # In a short line one other word makes another line, in a line of figures one other figure (only there
     # are digits left): they walk the tree to their last token.
     depth = F.when((size < STRETCHES) | F.col("figures"), size).otherwise(DEPTH)
-    found = tokens.select("id", "form", F.xxhash64(size, F.slice("tokens", 1, depth)).alias("leaf"), stretches).checkpoint()
+    found = tokens.select(
+        "id", "form", F.xxhash64(size, F.slice("tokens", 1, depth)).alias("leaf"),
+        _packed([F.xxhash64(x) for x in parts]).alias("some"),
+        _packed([F.shiftright(F.xxhash64(x), BITS).bitwiseAND(-2) + x.rlike(r"\p{L}").cast("long")
+                 for x in (*parts, leading)]).alias("more"),
+    ).checkpoint()
 
     forms = found.groupBy("form").agg(
-        F.count("*").alias("n"), F.min("id").alias("first"), F.max("id").alias("last"),
-        F.max("leaf").alias("leaf"), F.max("stretches").alias("stretches"))
-    commonest = forms.groupBy("leaf").agg(
-        F.max(F.struct("n", "form", "stretches")).alias("top"), F.count("*").alias("forms")).where("forms > 1").drop("forms")
-    apart = F.col("stretches").bitwiseXOR(F.col("top.stretches"))
-    agree = sum(F.when(apart.bitwiseAND((2**BITS - 1) << BITS * k) == 0, 1).otherwise(0) for k in range(STRETCHES))
-    templates = forms.join(commonest, "leaf", "left").select(
-        "form", "first", "last", F.when(agree >= STRETCHES - 1, F.col("top.form")).otherwise(F.col("form")).alias("template"))
-    owners = templates.groupBy("template").agg(F.min("first").alias("owner"), F.max("last").alias("last")).where("owner < last")
-    recurring = templates.join(owners.drop("last"), "template").select("form", "owner")
+        F.min("id").alias("first"), F.max("id").alias("last"), *(F.max(c).alias(c) for c in ("leaf", "some", "more")))
+    shared = forms.groupBy("leaf").agg(F.count("*").alias("forms")).where("forms > 1").select("leaf")
+    # Lines that differ in one stretch have the same key where it is left out; what is left must hold a word.
+    rests = [~((2**BITS - 1) << BITS * k) for k in range(STRETCHES)]
+    keys = F.array(*(F.when(F.col("more").bitwiseAND(rest & WORDED) != 0, F.xxhash64(
+        F.lit(k), "leaf", F.col("some").bitwiseAND(rest), F.col("more").bitwiseAND(rest))) for k, rest in enumerate(rests)))
+    keyed = forms.join(shared, "leaf").select("form", "first", "last", F.explode(keys).alias("key")).where("key IS NOT NULL")
+    owners = keyed.groupBy("key").agg(F.min("first").alias("owner"), F.max("last").alias("end")).where("owner < end")
+    alike = keyed.join(owners, "key").where("owner < last").select("form", "owner")
+    recurring = forms.where("first < last").select("form", F.col("first").alias("owner")).union(alike).groupBy("form").agg(
+        F.min("owner").alias("owner"))
     drops = found.select("id", "form").join(recurring, "form").where("id != owner").groupBy("id").agg(
         F.collect_set("form").alias("drops"))
 

@@ -202,6 +202,24 @@ def test_short_lines_and_lines_without_spaces_recur_too(spark):
     assert got == {1: repeated, 2: "\n \r\nnew", 3: "\n \r\n13\nMenus"}
 
 
+def _alike(a, b):
+    """Whether two lines of ten tokens agree in four of five pairs of tokens, among them the first, and in a word."""
+    same = [k for k in range(0, 10, 2) if a[k:k + 2] == b[k:k + 2]]
+    return len(same) >= 4 and 0 in same and any(t != "<*>" for k in same for t in a[k:k + 2])
+
+
+def test_recurring_lines_equal_all_pairs(spark):
+    rng = random.Random(5)
+    made = [[[rng.choice(["all", "<*>"]), "<*>", *rng.choices(["<*>", "x", "y"], [6, 1, 1], k=8)] for _ in range(2)] for _ in range(60)]
+    made = [[t for t in doc if set(t) != {"<*>"}] for doc in made]
+    texts = {k: [" ".join(t).replace("<*>", str(k)) for t in doc] for k, doc in enumerate(made)}
+    docs = spark.createDataFrame([(k, "\n".join(t)) for k, t in texts.items()], "doc_id long, text string")
+    want = {k: "\n".join(line for line, a in zip(texts[k], doc) if not any(_alike(a, b) for e in made[:k] for b in e))
+            for k, doc in enumerate(made)}
+    assert 20 < sum(map(bool, want.values())) < 55
+    assert {r.doc_id: r.text for r in lines.drop_recurring_lines(docs).collect()} == want
+
+
 @pytest.mark.parametrize("block", [1000, 2])
 def test_only_maximal_conversations_are_rendered(spark, monkeypatch, block):
     monkeypatch.setattr(conversations, "BLOCK", block)
