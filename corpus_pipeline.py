@@ -4,6 +4,9 @@
 Each stage is ``(spark, docs, folder) -> DataFrame``; its result is written as Parquet
 below the checkpoint folder and read again as the next one's documents.  All but the
 last return the columns of ``documents``.
+
+Documents are judged row by row: those without a ``doc_id``, or with different texts for
+one, pass or go by their own text.  Only line dedup leaves rows without an id as they are.
 """
 
 from __future__ import annotations
@@ -22,21 +25,28 @@ from metricwatch.sources.tables import read_table
 LEAST_SCORE = 0.25
 
 
-def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose id has a verdict; a repeated id counts once."""
-    return docs.join(verdicts.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+def _rows(docs: DataFrame) -> DataFrame:
+    """The documents with a number ``row_key`` that only equal rows share."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
+def _only(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows whose key has a verdict; a repeated key counts once."""
+    return rows.join(verdicts.select("row_key").distinct(), "row_key", "left_semi")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one of the languages that the table's labels name."""
-    found = languages.identify(docs, languages.learn_profiles(docs))
-    return _only(docs, found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SCORE)))
+    rows = _rows(docs)
+    found = languages.identify(rows, languages.learn_profiles(docs), id_column="row_key")
+    return _only(rows, found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SCORE))).select(docs.columns)
 
 
 def check_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules and are no anomaly."""
     forest = quality.fit_forest(docs, read_table(spark, folder, "labels"))
-    return _only(docs, quality.judge(docs, forest).where("kept"))
+    rows = _rows(docs)
+    return _only(rows, quality.judge(rows, forest, id_column="row_key").where("kept")).select(docs.columns)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,9 +55,12 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    found = near_duplicates.near_duplicates(docs)
-    return _only(docs, found.where("doc_id = component_id")).dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates, that with the least id."""
+    rows = _rows(docs)
+    found = near_duplicates.near_duplicates(rows, id_column="row_key").select("row_key", "component_id").distinct()
+    first = found.join(rows.select("row_key", "doc_id").distinct(), "row_key").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("least"))
+    return _only(rows, first.select("least.row_key")).dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,8 +10,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from metricwatch.llm import (
     bpe, conversations, languages, lines, near_duplicates, neighbours, packing, quality, sharding, token_counts,
 )
@@ -220,6 +222,17 @@ def test_recurring_lines_equal_all_pairs(spark):
     assert {r.doc_id: r.text for r in lines.drop_recurring_lines(docs).collect()} == want
 
 
+def test_pipeline_selects_rows_whatever_their_ids(spark, small):
+    one, two, three = ("the first text has these words in it", "another text with quite different words", "no id stands beside this one here")
+    docs = spark.createDataFrame([(7, one), (7, two), (None, three), (9, one), (None, two), (7, one)], "doc_id long, text string")
+    kept = corpus_pipeline.dedup_documents(spark, docs, small).collect()
+    assert sorted(kept, key=lambda r: r.text) == sorted([(7, one), (7, two), (None, three)], key=lambda r: r[1])
+
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    found = corpus_pipeline.identify_language(spark, docs, small).count()
+    assert found and corpus_pipeline.identify_language(spark, docs.withColumn("doc_id", F.lit(None).cast("long")), small).count() == found
+
+
 @pytest.mark.parametrize("block", [1000, 2])
 def test_only_maximal_conversations_are_rendered(spark, monkeypatch, block):
     monkeypatch.setattr(conversations, "BLOCK", block)
