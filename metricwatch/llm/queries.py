@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import (
-    bpe, conversations, languages, lines, near_duplicates, neighbours, packing, quality, sharding, token_counts,
+    bpe, conversations, exact_duplicates, languages, lines, near_duplicates, neighbours, packing, quality, sharding,
+    token_counts, word_runs,
 )
 
 
@@ -87,3 +88,19 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     vectors = read_table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose texts are equal but for the case of A-Z; the one with the largest id is kept."""
+    return exact_duplicates.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many periodic runs of words each document has, the longest one, and checksums of all and of the text without them."""
+    first = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return word_runs.word_runs(docs).withColumn("top", first).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("top.start").alias("start"), (-F.col("top.shorter")).alias("length"),
+        F.col("top.period").alias("period"), F.floor(-1000 * F.col("top.shorter") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
