@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 
 from metricwatch.functions.joins import bounded_broadcast
 from metricwatch.operators import alerts as A
+from metricwatch.operators import align as AL
 from metricwatch.operators import detect as D
+from metricwatch.operators import incidents as INC
 from metricwatch.operators import joint
 from metricwatch.operators import quality as Q
 from metricwatch.operators import readings as R
+from metricwatch.operators import seasonal as SE
 from metricwatch.operators import stats as S
 from metricwatch.operators import rulecheck
 from metricwatch.session import work_folder
 from metricwatch.sources import rules as RL
 from metricwatch.sources.tables import read_table
-from metricwatch.functions.time import epoch_ms_to_timestamp
+from metricwatch.functions.time import epoch_ms_to_timestamp, utc_day
 
 
 def _rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,3 +339,26 @@ def approx_used_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def suggested_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """Upper and lower thresholds per topic and metric from the 99th and 1st percentiles of usage."""
     return S.suggested_thresholds(sample_readings(spark, folder))
+
+
+# --- incidents, levels and usual ranges ----------------------------------------
+
+def asof_align_metrics(spark: SparkSession, folder: str, tolerance_ms: int = AL.DEFAULT_TOLERANCE_MS) -> DataFrame:
+    """Each CPU sample with the host's last known free memory."""
+    return AL.asof_pairs(_cpu(spark, folder), _mem(spark, folder), tolerance_ms)
+
+
+def incident_groups(spark: SparkSession, folder: str, apart_ms: int = INC.DEFAULT_APART_MS) -> DataFrame:
+    """CPU alert episodes grouped into incidents of neighbouring hosts that start together."""
+    return INC.incident_groups(alert_episodes(spark, folder), apart_ms)
+
+
+def seasonal_baseline_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual range of every series for each hour of the week, from samples added day by day."""
+    store = work_folder(spark, "seasonal-baseline")
+    tables = [(_cpu(spark, folder), R.CPU_TOPIC, R.CPU_METRICS), (_mem(spark, folder), R.MEM_TOPIC, R.MEM_METRICS)]
+    day = utc_day(F.col("received_at"))
+    days = sorted({r.day for samples, *_ in tables for r in samples.select(day.alias("day")).distinct().collect()})
+    for lot in days:
+        SE.add_lot(R.union_metrics([(t.where(day == F.lit(lot)), *rest) for t, *rest in tables]), store, lot.isoformat())
+    return SE.seasonal_baseline(spark, store)

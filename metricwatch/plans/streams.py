@@ -8,6 +8,7 @@ root, and returns what the sink holds as a batch DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metricwatch.operators import detect as D
 from metricwatch.operators import readings as R
@@ -49,15 +50,11 @@ def stream_detect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def subscribed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """One message source per subscribed topic that has a schema subject, unioned."""
+    """The messages of all subscribed topics that have a schema subject, as one stream that reads each file once."""
     registry = registry_of(spark, folder)
     topics = sorted({r.topic for r in RL.subscriptions(_rules(spark, folder)).collect()
                      if registry.reader_schema(r.topic) is not None})
-    streams = [SRC.file_topic_source(spark, folder, t) for t in topics]
-    out = streams[0]
-    for s in streams[1:]:
-        out = out.unionByName(s)
-    return out
+    return SRC.file_stream(spark, folder, "metric_messages", SRC.MESSAGE_SCHEMA).where(F.col("topic").isin(topics))
 
 
 def _run_alert_job(spark: SparkSession, folder: str, work: str, two_sided: bool = False) -> dict:
