@@ -6,7 +6,7 @@ language whose profile its own most frequent n-grams are least out of place in.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -86,15 +86,8 @@ def learn_profiles(labelled: DataFrame, *, sample: int = SAMPLE, most: int = PRO
     return {lang: np.array(grams, np.uint64) for lang, grams in profiles.items()}
 
 
-def identify(docs: DataFrame, profiles: dict[str, np.ndarray], *, most: int = PROFILE,
-             id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(id, lang_pred, score)`` of every whole text, one row for each input row.
-
-    ``score`` is 1 for n-grams that all stand where the profile has them and 0 for
-    none in common.  Texts that are null or have no letters, and all texts if there
-    are no profiles, get ``und`` and 0.  Ties go to the language first in the alphabet.
-    """
-    ensure_on_workers(docs.sparkSession)
+def classifier(profiles: dict[str, np.ndarray], most: int = PROFILE) -> Callable[[str | None], tuple[str, float]]:
+    """The function that names the language of a text and how well its profile fits, from 0 to 1."""
     names = sorted(profiles)
     known = np.unique(np.concatenate([np.zeros(0, np.uint64), *profiles.values()]))
     places = np.full((len(known) + 1, len(names)), float(most))  # the last row is for n-grams in no profile
@@ -115,6 +108,20 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], *, most: int = PR
         best = int(apart.argmin())
         return names[best], float(1 - min(apart[best] / most, 1))
 
+    return guess
+
+
+def identify(docs: DataFrame, profiles: dict[str, np.ndarray], *, most: int = PROFILE,
+             id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``(id, lang_pred, score)`` of every whole text, one row for each input row.
+
+    ``score`` is 1 for n-grams that all stand where the profile has them and 0 for
+    none in common.  Texts that are null or have no letters, and all texts if there
+    are no profiles, get ``und`` and 0.  Ties go to the language first in the alphabet.
+    """
+    ensure_on_workers(docs.sparkSession)
+    guess = classifier(profiles, most)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             langs, scores = zip(*map(guess, block.column("text").to_pylist()))
@@ -124,3 +131,17 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], *, most: int = PR
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(run, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_column)
+
+
+def in_known_languages(docs: DataFrame, profiles: dict[str, np.ndarray], least_score: float, *,
+                       text_column: str = "text") -> DataFrame:
+    """The whole rows whose text is in a learned language with at least this score; others, null texts too, go."""
+    ensure_on_workers(docs.sparkSession)
+    guess = classifier(profiles)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, text_column):
+            found = map(guess, block.column(text_column).to_pylist())
+            yield block.filter(pa.array([lang != "und" and score >= least_score for lang, score in found]))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -18,10 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.components import connected_components
 from ..functions.workers import ensure_on_workers
 from ..session import work_folder
 from .chunks import ragged, text_blocks
-from .components import connected_components
 
 #: Hashes in a band and bands: two sets of similarity 0.8 share no band with probability 7e-5.
 ROWS, BANDS = 5, 24

@@ -18,6 +18,8 @@ from ..functions.workers import ensure_on_workers
 INDEXED, QUERIES = 8192, 8192
 #: Trees of a forest, and the part of its vectors that the trees must hold as candidates.
 TREES, SHARE = 16, 1.0
+#: Products summed in another order differ by less than this part of the largest sum there can be.
+ROUNDING = 1e-12
 
 
 class HashForest:
@@ -100,14 +102,15 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 20, *, trees: int = T
             vectors = vectors.sort_values("id", ignore_index=True)
             ids, matrix = vectors["id"].to_numpy(), np.stack(vectors["vector"])
             asked = np.stack(wanted["vector"])
-            forest = HashForest(matrix, trees)
+            forest, reach = HashForest(matrix, trees), np.abs(matrix).sum(axis=1).max()
             least = max(k + 1, int(share * len(matrix)))
             for query, vector, rows in zip(wanted["id"], asked, forest.candidates(asked, least)):
                 rows = rows[ids[rows] != query]
                 scores = matrix[rows] @ vector
-                if len(rows) > k:  # all ties with the last place stay for now
-                    near = scores >= np.partition(scores, -k)[-k]
-                    rows, scores = rows[near], scores[near]
+                if len(rows) > k:  # what may tie with the last place stays for now
+                    last = np.partition(scores, -k)[-k]
+                    rows = rows[scores >= last - ROUNDING * reach * np.abs(vector).max()]
+                scores = (matrix[rows] * vector).sum(axis=1)  # each row alone, so that equal vectors score the same
                 best = np.lexsort((ids[rows], -scores))[:k]
                 found.append(pd.DataFrame({"query_id": query, "id": ids[rows[best]], "score": scores[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []})

@@ -219,7 +219,29 @@ def test_recurring_lines_equal_all_pairs(spark):
     want = {k: "\n".join(line for line, a in zip(texts[k], doc) if not any(_alike(a, b) for e in made[:k] for b in e))
             for k, doc in enumerate(made)}
     assert 20 < sum(map(bool, want.values())) < 55
-    assert {r.doc_id: r.text for r in lines.drop_recurring_lines(docs).collect()} == want
+    assert {r.doc_id: r.text for r in lines.drop_recurring_lines(docs, varied=1).collect()} == want
+
+
+def test_lines_that_differ_in_a_word_recur_only_as_a_template_of_many_documents(spark):
+    texts = ["My name is John Smith", "My name is John Baker", "The capital of France is Paris today", "The capital of France is Lyon today",
+             "My name is John Smith"]
+    texts += [f"This page was last edited by {c * 4} on our site" for c in "abcdefghijkl"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.drop_recurring_lines(docs).collect()}
+    assert got == {k: "" if k == 4 or k > 5 else t for k, t in enumerate(texts)}
+
+
+def test_no_line_is_lost_that_did_not_recur(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet")
+    rest = {r.doc_id: Counter((r.text or "").split("\n")) for r in lines.drop_recurring_lines(docs).collect()}
+    seen, dropped, unique = set(), 0, 0
+    for r in docs.orderBy("doc_id").collect():
+        own = Counter((r.text or "").split("\n"))
+        for line in own - rest[r.doc_id]:
+            dropped += 1
+            unique += re.sub(r"\S*\d\S*", "<*>", line) not in seen
+        seen |= {re.sub(r"\S*\d\S*", "<*>", line) for line in own}
+    assert dropped > 100 and unique == 0
 
 
 def test_pipeline_selects_rows_whatever_their_ids(spark, small):
@@ -233,6 +255,23 @@ def test_pipeline_selects_rows_whatever_their_ids(spark, small):
     assert found and corpus_pipeline.identify_language(spark, docs.withColumn("doc_id", F.lit(None).cast("long")), small).count() == found
 
 
+def test_path_lengths_equal_a_plain_recursion():
+    rng = np.random.default_rng(8)
+    data, height = rng.random((60, 3)), 6
+    forest = quality.IsolationForest.fit(data, np.zeros(3), np.full(3, 2.0), trees=20, sample=60, height=height)
+
+    def path(row, tree, node, level, rows):
+        if level == height or len(rows) < 2:
+            return level + quality._path(len(rows))
+        k, at = forest.column[tree, node], forest.split[tree, node]
+        right = row[k] > at
+        return path(row, tree, 2 * node + 1 + right, level + 1, rows[(rows[:, k] > at) == right])
+
+    asked = np.concatenate([data[:20], rng.random((20, 3)) * 2])
+    want = [2 ** (-np.mean([path(row, t, 0, 0, data) for t in range(20)]) / quality._path(60)) for row in asked]
+    assert np.allclose(forest.score(asked), want)
+
+
 @pytest.mark.parametrize("block", [1000, 2])
 def test_only_maximal_conversations_are_rendered(spark, monkeypatch, block):
     monkeypatch.setattr(conversations, "BLOCK", block)
@@ -252,6 +291,7 @@ def test_nearest_neighbours_against_all_pairs(spark, monkeypatch):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((900, 16)) * rng.uniform(0.5, 2, (900, 1))
     vectors[1] = vectors[40] = vectors[60]
+    vectors[100:130] = vectors[3] * 3  # copies in several places, near the top for many queries
     odd = [(2000, None), (2001, [0.0] * 16), (2002, [None] + [1.0] * 15), (2003, [float("nan")] + [1.0] * 15), (2004, [1.0])]
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + odd + [(0, vectors[0].tolist())],
                                  "vec_id long, embedding array<double>")
@@ -262,6 +302,8 @@ def test_nearest_neighbours_against_all_pairs(spark, monkeypatch):
         best = [i for i in np.lexsort((np.arange(900), -scores)) if i != query][:10]
         assert hits["rank"].tolist() == list(range(1, 11))
         assert np.allclose(hits["score"], scores[hits["vec_id"]])
+        copies = hits[hits["vec_id"].between(100, 129)]
+        assert copies["score"].nunique() < 2 and copies["vec_id"].is_monotonic_increasing
         found += len({*best} & {*hits["vec_id"]})
     assert got["query_id"].nunique() == 45 and found >= 0.9 * 450
     assert neighbours.nearest(rows.where("false"), rows, 10).count() == 0
