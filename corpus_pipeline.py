@@ -12,12 +12,15 @@ one, pass or go by their own text.  Only line dedup leaves rows without an id as
 from __future__ import annotations
 
 import os
+from itertools import count
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricwatch.functions.joins import bounded_broadcast
 from metricwatch.llm import languages, lines, near_duplicates, packing, quality
+from metricwatch.llm.skew import join_groups
 from metricwatch.session import work_folder
 from metricwatch.sources.tables import read_table
 
@@ -25,42 +28,43 @@ from metricwatch.sources.tables import read_table
 LEAST_SCORE = 0.25
 
 
-def _rows(docs: DataFrame) -> DataFrame:
-    """The documents with a number ``row_key`` that only equal rows share."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-
-
-def _only(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows whose key has a verdict; a repeated key counts once."""
-    return rows.join(verdicts.select("row_key").distinct(), "row_key", "left_semi")
-
-
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the languages that the table's labels name."""
-    rows = _rows(docs)
-    found = languages.identify(rows, languages.learn_profiles(docs), id_column="row_key")
-    return _only(rows, found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SCORE))).select(docs.columns)
+    """Documents in one of the languages that the table's labels name; texts that are null or without letters go."""
+    return languages.in_known_languages(docs, languages.learn_profiles(docs), LEAST_SCORE)
 
 
 def check_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules and are no anomaly."""
-    forest = quality.fit_forest(docs, read_table(spark, folder, "labels"))
-    rows = _rows(docs)
-    return _only(rows, quality.judge(rows, forest, id_column="row_key").where("kept")).select(docs.columns)
+    """Documents that pass the quality rules and are no anomaly; null texts go."""
+    return quality.good_documents(docs, quality.fit_forest(docs, read_table(spark, folder, "labels")))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without recurring lines; those with nothing else go."""
-    return lines.drop_recurring_lines(docs).where(F.trim("text") != "").withColumn("n_chars", F.length("text").cast("long"))
+    """Documents without recurring lines; those that are null or have nothing but white space left go."""
+    return lines.drop_recurring_lines(docs).where(F.col("text").rlike(r"[^\s\p{Z}]")).withColumn(
+        "n_chars", F.length("text").cast("long"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, that with the least id."""
-    rows = _rows(docs)
-    found = near_duplicates.near_duplicates(rows, id_column="row_key").select("row_key", "component_id").distinct()
-    first = found.join(rows.select("row_key", "doc_id").distinct(), "row_key").groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("least"))
-    return _only(rows, first.select("least.row_key")).dropDuplicates(["row_key"]).select(docs.columns)
+    """One document of each group of near-duplicates, that with the least id; of repeated rows one stays.
+
+    Only the rows to drop are looked up, so the texts stay where they are.
+    """
+    key = next(name for n in count() if (name := f"row_key_{n}") not in docs.columns)
+    rows = docs.withColumn(key, F.xxhash64("doc_id", "text"))  # only equal rows share it
+    staged = work_folder(spark, "near-duplicate-rows")
+    groups = near_duplicates.near_duplicates(rows, id_column=key).groupBy("component_id", key).agg(F.count("*").alias("copies"))
+    groups.join(rows.select(key, "doc_id").distinct(), key).write.parquet(f"{staged}/groups")
+    members = spark.read.parquet(f"{staged}/groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("key"))).alias("first")
+    several = members.groupBy("component_id").agg(F.count("*").alias("n"), first).where("n > 1")
+    several.write.parquet(f"{staged}/several")
+    several = spark.read.parquet(f"{staged}/several")
+    judged = join_groups(members, several, "component_id", "n", members.count()).select(
+        key, "copies", F.coalesce(F.col(key) == F.col("first.key"), F.lit(True)).alias("stays"))
+    judged.where("not stays or copies > 1").write.parquet(f"{staged}/judged")
+    judged = spark.read.parquet(f"{staged}/judged")
+    repeated = rows.join(bounded_broadcast(judged.where("stays")), key, "left_semi").dropDuplicates([key])
+    return rows.join(bounded_broadcast(judged), key, "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
