@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -163,8 +164,7 @@ def word_runs(docs: DataFrame, *, id_column: str = "doc_id", text_column: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            number: defaultdict[bytes, int] = defaultdict()
-            number.default_factory = lambda: len(number) + 1
+            number: defaultdict[bytes, int] = defaultdict(count(1).__next__)
             found, texts = [], []
             for text in block.column("text").to_pylist():
                 words = text.encode("utf-8", "replace").split() if text else []
