@@ -19,7 +19,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -95,6 +97,28 @@ def alert_job_outputs(out_folder: str) -> dict[str, str]:
     return {k: f"{out_folder}/{k}" for k in ("alerts", "messages", "alert_rejects", "rejects")}
 
 
+def rules_of_batch(spark: SparkSession, load: Callable[[], DataFrame], folder: str, batch_id: int) -> DataFrame:
+    """The rules in force for one micro-batch, kept below ``folder`` under its id.
+
+    A batch that runs again after a failure gets the rules of its first attempt, so its alerts stay
+    the same whatever the rule file holds by then.  While the file is missing, unreadable or
+    without any rule, as when it is just being replaced, the rules of the batch before stay in force.
+    """
+    path = f"{folder}/batch={batch_id}"
+    if read_if_present(spark, path) is None:
+        before = read_if_present(spark, f"{folder}/batch={batch_id - 1}")
+        try:
+            now = pin_small(load())
+            if before is not None and now.isEmpty():
+                now = before
+        except (PySparkException, Py4JJavaError):
+            if before is None:
+                raise
+            now = before
+        now.coalesce(1).write.mode("overwrite").parquet(path)  # one file: it is there as a whole or not at all
+    return pin_small(spark.read.parquet(path))
+
+
 def start_alert_job(messages: DataFrame, rules: DataFrame | Callable[[], DataFrame], registry: Registry, out_folder: str,
                     checkpoint: str, *, alert_topic: str = PB.ALERT_TOPIC,
                     alert_subject: str = PB.ALERT_SUBJECT, two_sided: bool = False,
@@ -104,7 +128,7 @@ def start_alert_job(messages: DataFrame, rules: DataFrame | Callable[[], DataFra
 
     Input and output schemas and the rules are pinned at start-up.  If ``rules``
     is a function, it is called for every micro-batch instead, so that a changed
-    rule file holds for all messages that arrive after the change.  Each
+    rule file holds for all messages that arrive after the change (see ``rules_of_batch``).  Each
     micro-batch writes, keyed by its batch id: ``alerts`` (the alert rows),
     ``messages`` (value-only framed records for ``alert_topic``),
     ``alert_rejects`` (alerts the output schema cannot carry) and ``rejects``
@@ -127,7 +151,8 @@ def start_alert_job(messages: DataFrame, rules: DataFrame | Callable[[], DataFra
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch = batch.drop("event_time").persist()
         try:
-            in_force = pin_small(rules()) if callable(rules) else pinned_rules
+            in_force = (rules_of_batch(batch.sparkSession, rules, f"{out_folder}/rules/query={query}", batch_id)
+                        if callable(rules) else pinned_rules)
             alerts = D.detect_anomalies(_readings(batch), in_force, two_sided=two_sided).persist()
             ok, bad = PB.split_encodable(PB.conform_to_schema(alerts, schema_text), schema_text)
             part = f"query={query}/batch={batch_id}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -164,3 +165,17 @@ def test_only_a_missing_path_counts_as_new(spark, tmp_path):
     (tmp_path / "broken" / "part.parquet").write_text("no Parquet file")  # made up for the test
     with pytest.raises(Exception, match="(?i)parquet|footer"):
         read_if_present(spark, str(tmp_path / "broken"))
+
+
+def test_a_batch_keeps_its_rules_and_survives_a_missing_rule_file(spark, tmp_path):
+    rules = {name: spark.createDataFrame([(name, 1.0)] if name else [], "topic string, up_threshold double") for name in ("a", "b", "")}
+
+    def missing():
+        return spark.read.parquet(f"{tmp_path}/no-such-file")
+
+    steps = [(0, lambda: rules["a"], "a"), (0, lambda: rules["b"], "a"), (0, missing, "a"), (1, missing, "a"),
+             (2, lambda: rules[""], "a"), (3, lambda: rules["b"], "b"), (2, lambda: rules["b"], "a")]
+    for batch_id, load, want in steps:
+        assert [r.topic for r in J.rules_of_batch(spark, load, f"{tmp_path}/rules", batch_id).collect()] == [want]
+    with pytest.raises(AnalysisException):
+        J.rules_of_batch(spark, missing, f"{tmp_path}/other", 0)
