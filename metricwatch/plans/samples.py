@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from metricwatch.functions.joins import bounded_broadcast
 from metricwatch.operators import alerts as A
 from metricwatch.operators import align as AL
+from metricwatch.operators import curves as CU
 from metricwatch.operators import detect as D
 from metricwatch.operators import incidents as INC
 from metricwatch.operators import joint
@@ -362,3 +363,15 @@ def seasonal_baseline_job(spark: SparkSession, folder: str) -> DataFrame:
     for lot in days:
         SE.add_lot(R.union_metrics([(t.where(day == F.lit(lot)), *rest) for t, *rest in tables]), store, lot.isoformat())
     return SE.seasonal_baseline(spark, store)
+
+
+def alert_budget_curve(spark: SparkSession, folder: str, budget: int = CU.DEFAULT_BUDGET) -> DataFrame:
+    """Alerts and hosts of each subscribed series at every upper threshold, and the lowest one within an alert budget."""
+    return CU.alert_budget_curve(sample_readings(spark, folder), RL.subscriptions(_rules(spark, folder)), budget)
+
+
+def chart_points(spark: SparkSession, folder: str, start: str = "2025-03-03", end: str = "2025-03-06",
+                 buckets: int = CU.DEFAULT_BUCKETS) -> DataFrame:
+    """Each host's CPU samples between two UTC dates, thinned out for a line chart with every spike and dip."""
+    first, last = (int(datetime.fromisoformat(d).replace(tzinfo=timezone.utc).timestamp() * 1000) for d in (start, end))
+    return CU.chart_points(_cpu(spark, folder), first, last, buckets)
