@@ -51,7 +51,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def _turn(start: str, end: str) -> Column:
-    role = lambda t: F.coalesce(t["role"], F.lit(""))
+    role = lambda t: F.coalesce(t["role"], F.lit(""))
     return lambda t: F.concat(F.lit(start), role(t), F.lit("\n"), F.coalesce(t["text"], F.lit("")), F.lit(end))
 
 

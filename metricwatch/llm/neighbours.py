@@ -102,7 +102,7 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 20, *, trees: int = T
     index, queries = (x.where(F.size("vector") == length) for x in (index, queries))
     part = candidate_share(rows) if share is None else share
     parts, rounds = -(-rows // INDEXED) or 1, -(-queries.count() // QUERIES) or 1
-    spread = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    spread = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     index = index.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"), spread(rounds).alias("round"))
     queries = queries.select("id", "vector", spread(parts).alias("part"), F.pmod(F.xxhash64("id"), F.lit(rounds)).cast("int").alias("round"))
 
