@@ -316,13 +316,78 @@ def message_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/readings").select(*READINGS_COLUMNS)
 
 
+# What the rejects table holds: a row for each rejected message and, with the number of
+# the replay, one for each change that a replay brought (no reason: it decoded).
+REJECTS_SCHEMA = ("partition int, offset bigint, timestamp timestamp, value binary, schema_id int, reason string, "
+                  "replay int, topic string, day date")
+
+
+def current_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
+    """The messages that still don't decode, whole and with the reason that applies now."""
+    rows = spark.read.schema(REJECTS_SCHEMA).parquet(rejects_path)
+    changes = rows.where("replay is not null").groupBy(*READINGS_KEY[:3], "day").agg(
+        F.max(F.struct("replay", "reason")).alias("latest"))
+    return rows.where("replay is null").join(changes, [*READINGS_KEY[:3], "day"], "left").withColumn(
+        "reason", F.when(F.col("latest").isNull(), F.col("reason")).otherwise(F.col("latest.reason"))).where(
+        "reason is not null").select("topic", "partition", "offset", "timestamp", "value", "schema_id", "reason")
+
+
+def replay_rejects(spark: SparkSession, registry: REG.Registry, readings_path: str, rejects_path: str) -> None:
+    """Decode the rejected messages again and merge those that now decode into the readings table.
+
+    The rejects are only marked once their readings are in the table, and both steps pass over what
+    is already there, so a replay that stopped part-way can be repeated.
+    """
+    staged = work_folder(spark, "replay")
+    try:
+        day = utc_day(F.col("timestamp"))
+        before = current_rejects(spark, rejects_path)
+        M.decode_all(before, registry).withColumn("day", day).write.mode("overwrite").parquet(f"{staged}/decoded")
+        decoded = spark.read.parquet(f"{staged}/decoded")
+        days = decoded.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+        readings = M.long_readings(decoded).withColumns({"time": epoch_ms_to_timestamp("time"), "day": day})
+        _merge_append(spark, readings.select(*READINGS_COLUMNS, "instance", "day"), readings_path, READINGS_KEY, days)
+        last = spark.read.schema(REJECTS_SCHEMA).parquet(rejects_path).agg(F.max("replay")).first()[0] or 0
+        old = before.select(*READINGS_KEY[:3], F.col("reason").alias("old_reason"))
+        decoded.join(old, READINGS_KEY[:3]).where(~F.col("reason").eqNullSafe(F.col("old_reason"))).select(
+            "topic", "partition", "offset", "timestamp", "schema_id", "reason", F.lit(last + 1).alias("replay"), "day",
+        ).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(rejects_path)
+    finally:
+        remove_work_folder(spark, staged)
+
+
+def recovered_readings(spark: SparkSession, readings_path: str, rejects_path: str) -> DataFrame:
+    """The readings of messages that were rejected at first."""
+    rejected = spark.read.schema(REJECTS_SCHEMA).parquet(rejects_path).select(*READINGS_KEY[:3], "day")
+    return spark.read.parquet(readings_path).join(rejected, [*READINGS_KEY[:3], "day"], "left_semi").select(*READINGS_COLUMNS)
+
+
+def add_to_history(spark: SparkSession, messages: DataFrame, registry: REG.Registry, history_path: str, rejects_path: str) -> None:
+    """Decode a lot of messages and add its readings to the history; undecodable ones go to the rejects.
+
+    Records that the history already has are passed over, so a lot can be added again after a stop.
+    """
+    staged = work_folder(spark, "history-lot")
+    try:
+        decoded = M.one_row_per_record(M.decode_all(messages, registry).withColumn("day", utc_day(F.col("timestamp"))))
+        decoded.write.mode("overwrite").parquet(f"{staged}/decoded")
+        decoded = spark.read.parquet(f"{staged}/decoded")
+        days = decoded.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+        _merge_append(spark, M.rejects(decoded).select("*", utc_day(F.col("timestamp")).alias("day")), rejects_path, READINGS_KEY[:3], days)
+        H.unseen(decoded.where("reason is null"), history_path).write.parquet(f"{staged}/new")
+        new = spark.read.parquet(f"{staged}/new")
+        readings = M.long_readings(new).withColumn("time", epoch_ms_to_timestamp("time"))
+        H.append(H.history_rows(readings), new, history_path)
+    finally:
+        remove_work_folder(spark, staged)
+
+
 def history_retention_job(spark: SparkSession, folder: str,
                           as_of: datetime = datetime(2025, 3, 6, tzinfo=timezone.utc),
                           keep: timedelta = timedelta(hours=24)) -> DataFrame:
-    """Ingest all messages into a readings history, then replace its old readings by hourly summaries."""
+    """Add all messages to a readings history, then replace its old readings by hourly summaries."""
     out = work_folder(spark, "history")
-    ingest_messages(spark, _messages(spark, folder), registry_of(spark, folder), f"{out}/readings", f"{out}/rejects")
-    H.write_history(H.history_rows(spark.read.parquet(f"{out}/readings")), f"{out}/history")
+    add_to_history(spark, _messages(spark, folder), registry_of(spark, folder), f"{out}/history", f"{out}/rejects")
     H.retain(spark, f"{out}/history", as_of, keep)
     return H.read_history(spark, f"{out}/history")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
@@ -14,6 +15,7 @@ from metricwatch.operators import history as H
 from metricwatch.plans import messages as MQ
 from metricwatch.plans import streams as ST
 from metricwatch.sources import rules as RL
+from metricwatch.sources.registry import load_registry
 from rowcompare import diff, spark_rows
 
 AS_OF = datetime(2025, 3, 6, tzinfo=timezone.utc)
@@ -26,7 +28,7 @@ def history(spark, small, tmp_path_factory):
     tables = [f"{out}/readings", f"{out}/rejects"]
     MQ.ingest_messages(spark, spark.read.parquet(f"{small}/metric_messages.parquet"), MQ.registry_of(spark, small), *tables)
     readings = spark.read.parquet(tables[0])
-    H.write_history(H.history_rows(readings), f"{out}/history")
+    H.append(H.history_rows(readings), readings.select(*H.RECORD).distinct(), f"{out}/history")
     return readings, f"{out}/history"
 
 
@@ -58,7 +60,7 @@ def test_retention_can_be_repeated_and_continued(spark, history):
     early = AS_OF - timedelta(hours=7)
     H.retain(spark, path, early)
     once = spark_rows(H.read_history(spark, path))
-    spark.range(1).write.parquet(f"{path}/version-9-unfinished")  # left by a job that stopped before its log entry
+    raw.limit(5).drop("grain").write.parquet(f"{path}/raw/part=unfinished/day=2025-03-05")  # left by a job that stopped before its log entry
     H.retain(spark, path, early)
     again = spark_rows(H.read_history(spark, path))
     assert again == once, diff(again, once)
@@ -67,6 +69,44 @@ def test_retention_can_be_repeated_and_continued(spark, history):
     assert later == direct, diff(later, direct)
 
 
+def test_lots_may_come_in_any_order_around_a_retention_run(spark, small, tmp_path):
+    messages, registry = spark.read.parquet(f"{small}/metric_messages.parquet"), MQ.registry_of(spark, small)
+    as_of, keep = datetime(2025, 3, 4, 12, tzinfo=timezone.utc), timedelta(hours=1, minutes=20)
+    add = lambda lot, name: MQ.add_to_history(spark, lot, registry, f"{tmp_path}/{name}", f"{tmp_path}/{name}-rejects")
+    add(messages, "whole")
+    H.retain(spark, f"{tmp_path}/whole", as_of, keep)
+    odd = F.col("offset") % 2 == 1
+    add(messages.where(odd), "lots")
+    H.retain(spark, f"{tmp_path}/lots", as_of, keep)
+    add(messages.where(~odd), "lots")
+    add(messages.where("partition = 0"), "lots")  # read again: nothing is new
+    lots, whole = (spark_rows(H.read_history(spark, f"{tmp_path}/{name}")) for name in ("lots", "whole"))
+    assert lots == whole, diff(lots, whole)
+    rejects = [spark.read.parquet(f"{tmp_path}/{name}-rejects").count() for name in ("lots", "whole")]
+    assert rejects[0] == rejects[1] > 0
+    in_force = {f"{tmp_path}/lots/{p.kind}/part={p.name}/day={p.day}" for p in H.current_version(spark, f"{tmp_path}/lots").parts}
+    old = {r.folder for r in H.superseded(spark, f"{tmp_path}/lots").collect()}
+    assert old and not old & in_force and all(os.path.isdir(folder) for folder in old | in_force)
+
+
+def test_replayed_rejects_give_the_tables_of_a_full_registry(spark, small, tmp_path):
+    messages = spark.read.parquet(f"{small}/metric_messages.parquet")
+    schemas = spark.read.parquet(f"{small}/schema_versions.parquet")
+    ends = schemas.groupBy("subject").agg(F.min("version").alias("a"), F.max("version").alias("b"))
+    full, outdated = load_registry(schemas), load_registry(schemas.join(ends, "subject").where("version in (a, b)"))
+    late, direct = ([f"{tmp_path}/{name}/{table}" for table in ("readings", "rejects")] for name in ("late", "direct"))
+    MQ.ingest_messages(spark, messages, full, *direct)
+    MQ.ingest_messages(spark, messages, outdated, *late)
+    missing = spark.read.parquet(direct[0]).count() - spark.read.parquet(late[0]).count()
+    for _ in range(2):  # the second replay changes nothing
+        MQ.replay_rejects(spark, full, *late)
+        for got, want in ((spark.read.parquet(p).select(*MQ.READINGS_COLUMNS) for p in (late[0], direct[0])),
+                          (MQ.current_rejects(spark, p) for p in (late[1], direct[1]))):
+            got, want = spark_rows(got), spark_rows(want)
+            assert got == want, diff(got, want)
+    assert MQ.recovered_readings(spark, *late).count() == missing > 0
+
+
 def test_forecast_follows_the_least_squares_line(spark):
     day, t0 = 86_400_000, 1_741_000_000_000
     rng = np.random.default_rng(4)
