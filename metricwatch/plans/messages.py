@@ -21,6 +21,7 @@ from metricwatch.operators import detect as D
 from metricwatch.operators import forecast
 from metricwatch.operators import history as H
 from metricwatch.operators import quality as Q
+from metricwatch.operators import sequences as SEQ
 from metricwatch.session import remove_work_folder, work_folder
 from metricwatch.sources import messages as M
 from metricwatch.sources import registry as REG
@@ -262,6 +263,14 @@ def top_alerting_hosts(spark: SparkSession, folder: str, n: int = 10) -> DataFra
     return A.top_alerting_hosts(threshold_alert_job(spark, folder), n)
 
 
+def alert_sequences(spark: SparkSession, folder: str, one_in: int = SEQ.DEFAULT_ONE_IN) -> DataFrame:
+    """Rules that tend to alert one after another on a host within an hour, with their support."""
+    rules = RL.rules_scan(read_table(spark, folder, "rule_lines"))
+    decoded = M.decode_all(_messages(spark, folder), registry_of(spark, folder))
+    alerts = D.detect_anomalies(readings_for_detection(decoded), rules, metric_label=None)
+    return SEQ.alert_sequences(SEQ.first_alerts(alerts, rules), one_in)
+
+
 # --- ingest ---------------------------------------------------------------------------
 
 READINGS_KEY = ["topic", "partition", "offset", "metric"]
