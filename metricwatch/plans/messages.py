@@ -173,12 +173,6 @@ def _all_fields(reg: REG.Registry, topic: str) -> list[str]:
 
 # --- batch alert jobs ------------------------------------------------------------------
 
-def readings_for_detection(decoded: DataFrame) -> DataFrame:
-    """Decoded messages as long readings with event time, ready for rule matching."""
-    return (M.long_readings(decoded)
-            .select(epoch_ms_to_timestamp("time").alias("time"), "host", "value", "metric", "topic"))
-
-
 def rule_coverage(rules: DataFrame, registry: REG.Registry) -> DataFrame:
     """Rules whose topic has no schema subject or whose metric is no numeric field of it."""
     spark = rules.sparkSession
@@ -229,8 +223,7 @@ def run_alert_job(spark: SparkSession, rule_lines: DataFrame, schema_versions: D
     M.decode_all(messages, registry).write.parquet(paths["decoded"])
     decoded = spark.read.parquet(paths["decoded"])
     M.rejects(decoded).write.parquet(paths["rejects"])
-    alerts = D.detect_anomalies(readings_for_detection(decoded), rules, two_sided=two_sided,
-                                model=model, metric_label=metric_label)
+    alerts = D.alerts_of(D.attach_message_rules(decoded, rules), two_sided=two_sided, model=model, metric_label=metric_label)
     alerts.write.parquet(paths["alerts"])
     rule_coverage(rules, registry).write.parquet(paths["rule_report"])
     return paths
@@ -267,7 +260,7 @@ def alert_sequences(spark: SparkSession, folder: str, one_in: int = SEQ.DEFAULT_
     """Rules that tend to alert one after another on a host within an hour, with their support."""
     rules = RL.rules_scan(read_table(spark, folder, "rule_lines"))
     decoded = M.decode_all(_messages(spark, folder), registry_of(spark, folder))
-    alerts = D.detect_anomalies(readings_for_detection(decoded), rules, metric_label=None)
+    alerts = D.alerts_of(D.attach_message_rules(decoded, rules), metric_label=None)
     return SEQ.alert_sequences(SEQ.first_alerts(alerts, rules), one_in)
 
 

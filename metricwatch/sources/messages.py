@@ -26,6 +26,7 @@ from metricwatch.functions import avro as AV
 from metricwatch.functions.frames import BAD_BODY, HEADER_BYTES, frame_schema_id, header_reason
 from metricwatch.functions.jsontext import is_single_json_object, json_members, typed_member
 from metricwatch.functions.partitioning import spread
+from metricwatch.functions.time import epoch_ms_to_timestamp
 from metricwatch.functions.workers import ensure_on_workers
 from metricwatch.sources.registry import STRING_SCHEMA, Registry
 
@@ -317,6 +318,11 @@ def long_readings(decoded: DataFrame) -> DataFrame:
     )
 
 
+def timed_readings(decoded: DataFrame) -> DataFrame:
+    """Decoded messages as long readings with event time: ``time, host, value, metric, topic``."""
+    return long_readings(decoded).select(epoch_ms_to_timestamp("time").alias("time"), "host", "value", "metric", "topic")
+
+
 def rejects(decoded: DataFrame) -> DataFrame:
     """Messages that did not decode, with the bus columns kept and the first failing reason."""
     return decoded.filter(F.col("reason").isNotNull()).select(

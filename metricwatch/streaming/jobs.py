@@ -153,7 +153,7 @@ def start_alert_job(messages: DataFrame, rules: DataFrame | Callable[[], DataFra
         try:
             in_force = (rules_of_batch(batch.sparkSession, rules, f"{out_folder}/rules/query={query}", batch_id)
                         if callable(rules) else pinned_rules)
-            alerts = D.detect_anomalies(_readings(batch), in_force, two_sided=two_sided).persist()
+            alerts = D.alerts_of(D.attach_message_rules(batch, in_force), two_sided=two_sided).persist()
             ok, bad = PB.split_encodable(PB.conform_to_schema(alerts, schema_text), schema_text)
             part = f"query={query}/batch={batch_id}"
             alerts.write.mode("overwrite").parquet(f"{outs['alerts']}/{part}")
@@ -174,11 +174,6 @@ def start_alert_job(messages: DataFrame, rules: DataFrame | Callable[[], DataFra
     return _start(decoded.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
-def _readings(decoded: DataFrame) -> DataFrame:
-    return (M.long_readings(decoded)
-            .select(epoch_ms_to_timestamp("time").alias("time"), "host", "value", "metric", "topic"))
-
-
 # --- stateful jobs -------------------------------------------------------------------
 
 def metric_alignment(cpu: DataFrame, mem: DataFrame, out_path: str, checkpoint: str, *,
@@ -211,7 +206,7 @@ def sustained_alerts(decoded: DataFrame, rules: DataFrame, out_path: str, checkp
     subscribed metric, and meet the rules once the watermark has passed the window's end.
     """
     pinned = pin_small(rules)
-    usage = _readings(decoded).where("time is not null and value is not null and not isnan(value)").withWatermark(
+    usage = M.timed_readings(decoded).where("time is not null and value is not null and not isnan(value)").withWatermark(
         "time", WATERMARK).join(pinned.select("topic", "metric").distinct(), ["topic", "metric"], "left_semi")
     means = usage.groupBy(F.window("time", length).alias("span"), "topic", "metric", "host").agg(
         F.avg(100 - F.col("value")).alias("value"))

@@ -134,10 +134,10 @@ def test_hosts_without_a_usual_combination_have_no_model(spark):
 
 
 def test_sustained_alerts_equal_means_over_all_messages(spark, small):
-    from metricwatch.sources.messages import decode_all
+    from metricwatch.sources.messages import decode_all, timed_readings
     decoded = decode_all(spark.read.parquet(f"{small}/metric_messages.parquet"), MQ.registry_of(spark, small))
     usage = defaultdict(list)
-    for r in MQ.readings_for_detection(decoded).withColumn("ms", F.unix_millis("time")).dropna().where("not isnan(value)").collect():
+    for r in timed_readings(decoded).withColumn("ms", F.unix_millis("time")).dropna().where("not isnan(value)").collect():
         usage[r.topic, r.metric, r.host, r.ms // 300_000 * 300_000].append(100 - r.value)
     rules = RL.rules_scan(spark.read.parquet(f"{small}/rule_lines.parquet")).collect()
     number = lambda x: x is None or x == x
