@@ -3,12 +3,13 @@
 Documents whose banded signatures collide are candidates.  A pair's signatures are
 compared batch by batch; it is dropped as soon as the posterior probability that its
 similarity reaches the threshold falls below a chosen chance of a miss.  What survives
-is verified on the full shingle sets.
+is verified on the full shingle sets, so documents that only happen to share a band
+never meet there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
@@ -31,6 +32,8 @@ BATCH = 20
 MISS = 1e-6
 #: Documents compared with each other in one task.
 BLOCK = 2048
+#: Rows of small buckets that one call compares, bucket by bucket.
+LOT = 20_000
 #: Bits of the filter that keeps most unneeded sets out of shuffles: at most 2**18 rows to broadcast.
 FILTER = 1 << 24
 
@@ -87,45 +90,125 @@ def fewest_matches(similarity: float, miss: float) -> list[tuple[int, int]]:
     return limits
 
 
-def spanning_links(values: np.ndarray, sets: list[np.ndarray], outside: np.ndarray, group: np.ndarray,
-                   percent: int, limits: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def still_alike(values: np.ndarray, left: np.ndarray, right: np.ndarray, limits: list[tuple[int, int]]) -> np.ndarray:
+    """Which of the pairs of rows ``(left, right)`` keep enough matching values at every look."""
+    pairs, matches, done = np.arange(len(left)), np.zeros(len(left), np.int64), 0
+    for n, fewest in limits:
+        matches += (values[left[pairs], done:n] == values[right[pairs], done:n]).sum(axis=1)
+        keep = matches >= fewest
+        pairs, matches, done = pairs[keep], matches[keep], n
+        if not len(pairs):
+            break
+    return pairs
+
+
+def exact_check(sets: list[np.ndarray], percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function that keeps those of ``others`` whose sets are similar enough to that of row ``i``."""
+    size = np.array([len(s) for s in sets])
+    ends, shingle = ragged(size), np.unique(np.concatenate(sets), return_inverse=True)[1]
+    marked = np.zeros(int(shingle.max()) + 1, bool)
+
+    def similar(i: int, others: np.ndarray) -> np.ndarray:
+        own, kept = shingle[ends[i]:ends[i + 1]], []
+        marked[own] = True
+        for at in range(0, len(others), 256):
+            some = others[at:at + 256]
+            flat = np.concatenate([shingle[ends[j]:ends[j + 1]] for j in some])
+            both = np.add.reduceat(marked[flat].astype(np.int64), ragged(size[some])[:-1])
+            kept.append(some[100 * both >= percent * (size[some] + size[i] - both)])
+        marked[own] = False
+        return np.concatenate(kept)
+
+    return similar
+
+
+def spanning_links(values: np.ndarray, size: np.ndarray, outside: np.ndarray, group: np.ndarray, percent: int,
+                   limits: list[tuple[int, int]], check: Callable[[int, np.ndarray], np.ndarray] | None = None) -> list[tuple[int, int]]:
     """Links that join the groups of similar documents, found by comparing each row with those of other groups.
 
     ``outside`` marks the rows to compare with all others; ``group`` numbers what is
-    known to be connected.  No link is returned within a group.
+    known to be connected.  No link is returned within a group.  ``check`` has the last
+    word on rows whose signatures are alike.
     """
-    group = group.copy()
-    ends = ragged(np.array([len(s) for s in sets]))
-    shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    size, marked = np.diff(ends), np.zeros(int(shingle.max()) + 1, bool)
-    links = []
+    group, links = group.copy(), []
     for i in np.flatnonzero(outside):
         others = np.flatnonzero(group != group[i])
         low, high = np.minimum(size[others], size[i]), np.maximum(size[others], size[i])
         others = others[100 * low >= percent * high]
-        matches, done = np.zeros(len(others), np.int64), 0
-        for n, fewest in limits:
-            matches += (values[others, done:n] == values[i, done:n]).sum(axis=1)
-            keep = matches >= fewest
-            others, matches, done = others[keep], matches[keep], n
-            if not len(others):
-                break
-        if not len(others):
-            continue
-        own = shingle[ends[i]:ends[i + 1]]
-        marked[own] = True
-        for at in range(0, len(others), 256):
-            some = others[at:at + 256]
-            flat = np.concatenate([shingle[ends[j]:ends[j + 1]] for j in some])
-            both = np.add.reduceat(marked[flat].astype(np.int64), ragged(size[some])[:-1])
-            for j in some[100 * both >= percent * (size[some] + size[i] - both)]:
-                if group[j] != group[i]:
-                    links.append((int(i), int(j)))
-                    group[group == group[j]] = group[i]
-        marked[own] = False
+        others = others[still_alike(values, np.full(len(others), i), others, limits)]
+        for j in check(i, others) if check and len(others) else others:
+            if group[j] != group[i]:
+                links.append((int(i), int(j)))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def links_by_signature(rows: pd.DataFrame, percent: int, limits: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Links that span the documents with signatures alike, within each ``(cluster, part)`` of the sorted rows.
+
+    All rows are compared with the first of their part at once; most parts are done then.
+    """
+    values = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
+    size, outside = rows["n_shingles"].to_numpy(), rows["outside"].to_numpy()
+    group = np.unique(rows["component"], return_inverse=True)[1]
+    part = rows.groupby(["cluster", "part"], sort=False).ngroup().to_numpy()
+    starts = ragged(np.bincount(part))
+    first, row = starts[part], np.arange(len(rows))
+    near = 100 * np.minimum(size, size[first]) >= percent * np.maximum(size, size[first])
+    row = row[near & (row != first) & (group != group[first])]
+    row = row[still_alike(values, row, first[row], limits)]
+    links = list(zip(row.tolist(), first[row].tolist()))
+    tied = np.zeros(len(rows), bool)
+    tied[row] = True
+    tied_or_first = tied.copy()
+    tied_or_first[starts[:-1]] = True
+    for p in np.unique(part[~tied_or_first]):
+        a, b = starts[p], starts[p + 1]
+        if b - a > 2:
+            known = group[a:b].copy()
+            known[np.isin(known, known[tied[a:b]])] = known[0]
+            links += [(i + a, j + a) for i, j in spanning_links(values[a:b], size[a:b], outside[a:b], known, percent, limits)]
     return links
 
 
+def connected_within(groups: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(node, component)`` of the nodes that are linked within groups ``(cluster, node, hub, n)``.
+
+    ``compare`` gets cells ``(cluster, part, node, outside, component)`` and returns
+    links ``(a, b)`` that span what is similar in each ``(cluster, part)``.
+    """
+    # First within blocks of each group, its hub in every block.
+    placed = groups.withColumn("parts", F.ceil(F.col("n") / BLOCK))
+    cells = placed.select("node", "cluster", F.explode(F.when(
+        F.col("node") == F.col("hub"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("node"), "parts")))).alias("part"))
+    links = compare(cells.select("cluster", "part", "node", F.lit(True).alias("outside"),
+                                 F.col("node").alias("component"))).checkpoint()
+    joined = connected_components(links)
+    wide = placed.where("parts > 1")
+    if wide.isEmpty():
+        return joined
+
+    # In groups of several blocks, what is not connected with the hub still has to meet the other blocks.
+    state = wide.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    home = state.where("node = hub").select("cluster", F.col("component").alias("home"))
+    state = state.join(home, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), "parts")).checkpoint()
+    apart = state.where("component != home")
+    blocks = apart.groupBy("cluster", "parts").count().select(
+        "cluster", F.ceil(F.col("count") / BLOCK).alias("rounds"))
+    # A cell is one block of those apart with one block of the group.
+    every = F.sequence(F.lit(0).cast("long"), F.col("rounds") - 1)
+    whole = state.join(blocks, "cluster").select(
+        "cluster", "node", "component", F.lit(False).alias("outside"), F.explode(every).alias("round"), "block", "parts")
+    left = apart.join(blocks, "cluster").select(
+        "cluster", "node", "component", F.lit(True).alias("outside"),
+        F.pmod(F.xxhash64(F.lit(1), "node"), "rounds").alias("round"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("block"), "parts")
+    cells = left.unionByName(whole).groupBy("cluster", "node", "component", "round", "block", "parts").agg(
+        F.max("outside").alias("outside")).withColumn("part", F.col("round") * F.col("parts") + F.col("block"))
+    return connected_components(links.union(compare(cells.select("cluster", "part", "node", "outside", "component"))))
+
+
 def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose ``key`` may be among the wanted ones, by a bit map of fixed size.
 
@@ -163,7 +246,7 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, miss:
             for s in sets:
                 row = next(found) if len(s) else None
                 keys.append(xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None)
-                values.append(None if row is None else row.tobytes())
+                values.append(None if row is None else row.astype(np.uint8).tobytes())  # a byte tells most values apart
                 bands.append(None if row is None else [
                     xxhash.xxh3_64_intdigest(row[k:k + ROWS].tobytes(), seed=k) >> 1 for k in range(0, len(row), ROWS)])
             yield pa.RecordBatch.from_arrays(
@@ -177,66 +260,51 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, miss:
     ).write.parquet(f"{folder}/documents")
     rows = spark.read.parquet(f"{folder}/documents")
 
-    rows.where("key is not null").groupBy("key").agg(F.min("id").alias("least_id"), F.first("bands").alias("bands")).select(
-        F.monotonically_increasing_id().alias("node"), "key", "least_id", "bands").write.parquet(f"{folder}/nodes")
+    rows.where("key is not null").groupBy("key").agg(F.min("id").alias("least_id"), *(
+        F.first(c).alias(c) for c in ("n_shingles", "bands", "signature"))).withColumn(
+        "node", F.monotonically_increasing_id()).write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")
 
-    # Each node is tied to the least node of its buckets: clusters that hold all pairs sharing a band.
-    members = nodes.select("node", F.explode("bands").alias("band"))
-    hubs = members.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    ties = members.join(hubs, "band").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    clusters = connected_components(ties.distinct()).checkpoint()
-
     limits = fewest_matches(percent / 100, miss)
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+    def linked(node: pd.Series, links: list[tuple[int, int]]) -> pd.DataFrame:
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pd.DataFrame({"a": node.to_numpy()[a], "b": node.to_numpy()[b]})
+
+    def compare_signatures(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["cluster", "part", "node"], ignore_index=True)
+        return linked(rows["node"], links_by_signature(rows, percent, limits))
+
+    def compare_sets(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("node").sort_values("node", ignore_index=True)
-        values = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(len(rows), -1)
+        values = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
         sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
         group = np.unique(rows["component"], return_inverse=True)[1]
-        links = spanning_links(values, sets, rows["outside"].to_numpy(), group, percent, limits)
-        node = rows["node"].to_numpy()
-        return pd.DataFrame([(node[i], node[j]) for i, j in links], columns=["a", "b"]).astype("int64")
+        return linked(rows["node"], spanning_links(values, np.array([len(s) for s in sets]), rows["outside"].to_numpy(), group,
+                                                   percent, limits, exact_check(sets, percent)))
+
+    # Buckets of documents that share a band; of buckets with the same documents one is enough.
+    members = nodes.select("node", F.explode("bands").alias("band"))
+    buckets = members.groupBy("band").agg(
+        F.min("node").alias("hub"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("all")).where("n > 1").groupBy(
+        "hub", "n", "all").agg(F.min("band").alias("band")).drop("all")
+    buckets = members.join(buckets, "band").withColumnRenamed("band", "cluster").checkpoint()
+    lots = buckets.count() // LOT + 1
+
+    def by_signature(cells: DataFrame) -> DataFrame:
+        full = cells.join(nodes.select("node", "n_shingles", "signature"), "node")
+        return full.groupBy(F.pmod(F.xxhash64("cluster", "part"), F.lit(lots))).applyInPandas(compare_signatures, "a long, b long")
 
-    def compared(cells: DataFrame) -> DataFrame:
-        """``cells``: (component, part, node, outside, cluster); nodes meet within (cluster, part)."""
+    def by_sets(cells: DataFrame) -> DataFrame:
         chosen = nodes.select("node", "key", "least_id").join(cells.select("node").distinct(), "node")
         once = rows.select("key", F.col("id").alias("least_id"), "signature", "shingles")
         full = cells.join(_likely(once, chosen).join(chosen, ["key", "least_id"]).drop("key", "least_id"), "node")
-        return full.groupBy("cluster", "part").applyInPandas(compare, "a long, b long")
-
-    # First within blocks of each cluster, its hub in every block.
-    sizes = clusters.groupBy("component").count().select(
-        F.col("component").alias("cluster"), F.ceil(F.col("count") / BLOCK).alias("parts"))
-    placed = clusters.select("node", F.col("component").alias("cluster")).join(sizes, "cluster")
-    cells = placed.select("node", "cluster", "parts", F.explode(F.when(
-        F.col("node") == F.col("cluster"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("node"), "parts")))).alias("part"))
-    links = compared(cells.select("cluster", "part", "node", F.lit(True).alias("outside"),
-                                  F.col("node").alias("component"))).checkpoint()
-    joined = connected_components(links)
+        return full.groupBy("cluster", "part").applyInPandas(compare_sets, "a long, b long")
 
-    # In clusters of several blocks, what is not connected with the hub still has to meet the other blocks.
-    wide = placed.where("parts > 1")
-    if not wide.isEmpty():
-        state = wide.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        home = state.where("node = cluster").select("cluster", F.col("component").alias("home"))
-        state = state.join(home, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), "parts")).checkpoint()
-        apart = state.where("component != home")
-        blocks = apart.groupBy("cluster", "parts").count().select(
-            "cluster", F.ceil(F.col("count") / BLOCK).alias("rounds"))
-        # A cell is one block of those apart with one block of the cluster.
-        every = F.sequence(F.lit(0).cast("long"), F.col("rounds") - 1)
-        whole = state.join(blocks, "cluster").select(
-            "cluster", "node", "component", F.lit(False).alias("outside"), F.explode(every).alias("round"), "block", "parts")
-        left = apart.join(blocks, "cluster").select(
-            "cluster", "node", "component", F.lit(True).alias("outside"),
-            F.pmod(F.xxhash64(F.lit(1), "node"), "rounds").alias("round"),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("block"), "parts")
-        cells = left.unionByName(whole).groupBy("cluster", "node", "component", "round", "block", "parts").agg(
-            F.max("outside").alias("outside")).withColumn("part", F.col("round") * F.col("parts") + F.col("block"))
-        more = compared(cells.select("cluster", "part", "node", "outside", "component"))
-        joined = connected_components(links.union(more))
+    # Whatever is similar lies in one cluster of documents whose signatures are alike.
+    clusters = connected_within(buckets, by_signature).select("node", F.col("component").alias("cluster")).checkpoint()
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))
+    joined = connected_within(clusters.join(sizes, "cluster").withColumn("hub", F.col("cluster")), by_sets)
 
     named = nodes.select("node", "key", "least_id").join(joined, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
