@@ -82,6 +82,22 @@ def test_series_that_move_together_are_found_without_comparing_all(spark):
     assert all(got[k] == (want[k][0], pytest.approx(want[k][1])) for k in got) and min(r for _, r in got.values()) < 0
 
 
+def test_like_series_in_several_blocks_are_all_paired(spark, monkeypatch):
+    monkeypatch.setattr(rhythm, "BLOCK_SERIES", 15)
+    rng = np.random.default_rng(6)
+    shape = rng.normal(size=30)
+    rows = [("t", m, f"h{i}", int((START + h) * HOUR), float(50 + shape[h] + 0.1 * rng.normal()))
+            for i in range(40) for m in "mn" for h in range(30 - i % 5)]
+    rows += [("t", "m", f"other{i}", int((START + h) * HOUR), float(v)) for i in range(20) for h, v in enumerate(rng.normal(size=30))]
+    readings = spark.createDataFrame(rows, "topic string, metric string, host string, time long, value double")
+    means = _means(rows)
+    want = {a + b for a, b in combinations(sorted(means), 2) if abs(_pearson(means[a], means[b]) or 0) >= 0.8}
+    found = [tuple(r)[:6] for r in rhythm.correlated_series(readings).collect()]
+    assert sorted(found) == sorted(want) and len(want) >= 80 * 79 // 2
+    sketched = [tuple(r)[:6] for r in rhythm.correlated_series(readings, compare_all=10).collect()]
+    assert len(set(sketched)) == len(sketched) >= 0.95 * len(want) and set(sketched) <= want
+
+
 def test_codes_grow_with_the_number_of_series():
     few, many = rhythm.sketch_size(100, 0.8), rhythm.sketch_size(1_000_000, 0.8)
     assert few[0] < many[0]
