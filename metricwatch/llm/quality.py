@@ -8,7 +8,7 @@ those of good ones; labelled documents set how quick is too quick.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import DEFAULT_BROADCAST_ROWS
 from ..functions.workers import ensure_on_workers
+from ..session import work_folder
 from .chunks import text_blocks
 
 #: White space between words; no other character separates them.
@@ -28,8 +30,9 @@ SYMBOLS = b"#*$%&|<>"
 MARKS = b"!?=_~^+/\\@{}[]" + SYMBOLS
 #: Words in a window when looking for repeats.
 WINDOW = 8
-#: About so many labelled documents fit the forest and its threshold.
-SAMPLE = 20_000
+#: Steps from 0 to 1 in which anomalies are counted to find the threshold; a power of two, so borders are exact.
+STEPS = 1 << 16
+FEATURES = ["symbols", "marks", "doubled", "repeated", "lines"]
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -84,98 +87,151 @@ def base_failed(rows: np.ndarray) -> np.ndarray:
 
 @dataclass
 class IsolationForest:
-    """Random binary trees over feature vectors; ``threshold`` is the highest score that is still normal."""
+    """Random binary trees over feature vectors; ``threshold`` is the highest score that is still normal.
+
+    Where a tree splits does not depend on the rows.  So any number of them can be counted in
+    parts, and a document's path ends where fewer than two of them are left beside it.
+    """
 
     column: np.ndarray  # of each tree's inner nodes, heap order
     split: np.ndarray
     depth: np.ndarray  # expected path length that ends in each node of the last level
-    usual: float
+    usual: float = 1.0
     threshold: float = 1.0
 
     @classmethod
-    def fit(cls, data: np.ndarray, low: np.ndarray, high: np.ndarray, *, trees: int = 200, sample: int = 2048,
-            height: int = 10, seed: int = 1) -> IsolationForest:
-        """Split the range from ``low`` to ``high`` at random until at most one row of a sample is left on a side.
+    def grow(cls, low: np.ndarray, high: np.ndarray, *, trees: int = 200, height: int = 10, seed: int = 1) -> IsolationForest:
+        """Split the range from ``low`` to ``high`` at random, ``height`` times on each path.
 
-        The range may be wider than that of ``data``: what lies where no row does is isolated soonest.
+        The range may be wider than that of the rows counted later: what lies where no row does is isolated soonest.
         """
         rng = np.random.default_rng(seed)
-        sample = min(sample, len(data))
-        column = np.zeros((trees, 2**height - 1), np.int64)
-        split = np.full((trees, 2**height - 1), np.inf)
-        depth = np.zeros((trees, 2**height))
-
-        def grow(tree: int, node: int, level: int, rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
-            if level == height or len(rows) < 2:  # all rows below go left without further splits
-                leaf = (node + 1 << height - level) - 1
-                depth[tree, leaf - (2**height - 1)] = level + _path(len(rows))
-                return
-            k = rng.integers(len(low))
-            at = rng.uniform(low[k], high[k])
-            column[tree, node], split[tree, node] = k, at
-            left, cut = rows[:, k] <= at, np.arange(len(low)) == k
-            grow(tree, 2 * node + 1, level + 1, rows[left], low, np.where(cut, at, high))
-            grow(tree, 2 * node + 2, level + 1, rows[~left], np.where(cut, at, low), high)
-
-        for tree in range(trees):
-            grow(tree, 0, 0, data[rng.choice(len(data), sample, replace=False)], low, high)
-        return cls(column, split, depth, _path(sample))
+        column = rng.integers(len(low), size=(trees, 2**height - 1))
+        split = rng.random(column.shape)
+        tree, ranges = np.arange(trees), {0: (np.tile(low, (trees, 1)), np.tile(high, (trees, 1)))}
+        for node in range(2**height - 1):
+            (low, high), k = ranges.pop(node), column[:, node]
+            split[:, node] = at = low[tree, k] + split[:, node] * (high[tree, k] - low[tree, k])
+            below, above = high.copy(), low.copy()
+            below[tree, k] = above[tree, k] = at
+            ranges |= {2 * node + 1: (low, below), 2 * node + 2: (above, high)}
+        return cls(column, split, np.zeros((trees, 2**height)))
 
-    def score(self, data: np.ndarray) -> np.ndarray:
-        """Anomaly of each row, from 0 to 1: near 1 for rows that few splits isolate."""
-        total, inner = np.zeros(len(data)), self.column.shape[1]
-        rows = np.arange(len(data))
-        for column, split, depth in zip(self.column, self.split, self.depth):
+    @classmethod
+    def fit(cls, data: np.ndarray, low: np.ndarray, high: np.ndarray, *, sample: int = 2048, **shape: int) -> IsolationForest:
+        """A forest grown from ``low`` to ``high`` with all rows of ``data`` counted."""
+        forest = cls.grow(low, high, **shape)
+        forest.weigh(forest.count(data), sample)
+        return forest
+
+    def _ends(self, data: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the node of the last level that each row falls into."""
+        inner, rows = self.column.shape[1], np.arange(len(data))
+        for column, split in zip(self.column, self.split):
             node = np.zeros(len(data), np.int64)
             while len(node) and node[0] < inner:
                 node = 2 * node + 1 + (data[rows, column[node]] > split[node])
-            total += depth[node - inner]
+            yield node - inner
+
+    def count(self, data: np.ndarray) -> np.ndarray:
+        """Rows in each node of the last level, by tree; counts of parts add up."""
+        return np.stack([np.bincount(ends, minlength=self.depth.shape[1]) for ends in self._ends(data)])
+
+    def weigh(self, counts: np.ndarray, scale: int = 2048) -> None:
+        """Set path lengths by the counts of all rows.
+
+        Counts are brought to a total of ``scale``, so that scores do not depend on how many rows there are.
+        """
+        total = int(counts[0].sum())
+        scale, height = min(scale, total), counts.shape[1].bit_length() - 1
+        self.usual, ended = _path(scale), np.zeros(counts.shape, bool)
+        for level in range(height + 1):
+            rows = counts.reshape(len(counts), 2**level, -1).sum(axis=2) * scale / max(total, 1)
+            rows = np.repeat(rows, 2 ** (height - level), axis=1)
+            ends = ~ended & ((rows < 2) | (level == height))
+            self.depth[ends] = level + _path(rows[ends])
+            ended |= ends
+
+    def score(self, data: np.ndarray) -> np.ndarray:
+        """Anomaly of each row, from 0 to 1: near 1 for rows that few splits isolate."""
+        total = np.zeros(len(data))
+        for depth, ends in zip(self.depth, self._ends(data)):
+            total += depth[ends]
         return 2.0 ** (-total / len(self.depth) / max(self.usual, 1e-9))
 
 
-def _path(n: int) -> float:
+def _path(n: np.ndarray | float) -> np.ndarray | float:
     """Expected path length of an unsuccessful search among n rows."""
-    return 0.0 if n < 2 else 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n if n > 2 else 1.0
+    many = np.maximum(n, 2)
+    return np.where(np.less(n, 2), 0.0, np.where(np.equal(n, 2), 1.0, 2 * (np.log(many - 1) + np.euler_gamma) - 2 * (many - 1) / many))[()]
 
 
-def fit_forest(docs: DataFrame, labels: DataFrame, *, sample: int = SAMPLE, lost: float = 0.002) -> IsolationForest | None:
-    """A forest fitted on the good ones of about ``sample`` labelled documents that pass the plain rules.
-
-    The threshold separates the labels ``quality`` 1 and 0 best among those that
-    reject at most the share ``lost`` of the good documents.  None if no labelled
-    document is there.  Only the sample's statistics reach the driver.
-    """
-    ensure_on_workers(docs.sparkSession)
-    known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    share = min(1.0, sample / max(known.count(), 1))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
+def _labelled_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``good`` and the ``FEATURES`` of every labelled document that passes the plain rules."""
+    known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
+    texts = docs.select("doc_id", "text")
+    if known.count() <= DEFAULT_BROADCAST_ROWS:  # else all are counted: texts are too large to be shuffled
+        texts = texts.join(F.broadcast(known), "doc_id", "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             counts = statistics(block.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([block.column("quality"), pa.array(counts.tolist(), pa.list_(pa.int64()))],
-                                             ["quality", "counts"])
+            passed = ~base_failed(counts)
+            yield pa.RecordBatch.from_arrays([block.column("doc_id").filter(pa.array(passed)), *map(pa.array, features(counts[passed]).T)],
+                                             ["doc_id", *FEATURES])
 
-    found = rows.mapInArrow(run, "quality int, counts array<long>").toArrow()
-    if not found.num_rows:
-        return None
-    counts, good = np.array(found["counts"].to_pylist()), found["quality"].to_numpy() > 0
-    order = np.lexsort(np.column_stack([counts, good]).T)  # the same forest however the rows arrive
-    counts, good = counts[order], good[order]
-    passed = ~base_failed(counts)
-    if not passed.any():
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    found = texts.mapInArrow(run, f"doc_id {kind}, {', '.join(f'{c} double' for c in FEATURES)}")
+    return found.join(known, "doc_id").select("good", *FEATURES)
+
+
+def _totals(rows: DataFrame, count: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """The sum over all rows of ``count(features, good)``, an array of ``size`` numbers; each task adds up its own."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                data = np.column_stack([batch.column(c).to_numpy() for c in FEATURES])
+                total += count(data, batch.column("good").to_numpy(zero_copy_only=False)).ravel()
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
+
+    found = rows.mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(size, np.int64)
+    total[found["at"].to_numpy()] = found["n"].to_numpy()
+    return total
+
+
+def fit_forest(docs: DataFrame, labels: DataFrame, *, lost: float = 0.002) -> IsolationForest | None:
+    """A forest fitted on all good ones of the labelled documents that pass the plain rules.
+
+    The threshold separates the labels ``quality`` 1 and 0 of all of them best among those that
+    reject at most the share ``lost`` of the good documents.  None if no labelled
+    document is there.  Only counts of fixed size reach the driver.
+    """
+    ensure_on_workers(docs.sparkSession)
+    path = f"{work_folder(docs.sparkSession, 'quality-features')}/rows"
+    _labelled_features(docs, labels).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    n, any_good, *ends = rows.agg(F.count("*"), F.max("good"), *map(F.min, FEATURES), *map(F.max, FEATURES)).first()
+    if not n:
         return None
-    data, good = features(counts[passed]), good[passed]
-    forest = IsolationForest.fit(data[good] if good.any() else data, data.min(axis=0), data.max(axis=0))
-    scores = forest.score(data)
-    limits = np.unique(np.append(scores, 1.0))
-    bad_caught = (~good).sum() - np.searchsorted(np.sort(scores[~good]), limits, "right")
-    good_lost = good.sum() - np.searchsorted(np.sort(scores[good]), limits, "right")
+    forest = IsolationForest.grow(np.array(ends[:len(FEATURES)]), np.array(ends[len(FEATURES):]))
+    counts = _totals(rows.where("good") if any_good else rows, lambda data, good: forest.count(data), forest.depth.size)
+    forest.weigh(counts.reshape(forest.depth.shape))
+
+    def by_score(data: np.ndarray, good: np.ndarray) -> np.ndarray:
+        step = np.ceil(forest.score(data) * STEPS).astype(np.int64)
+        return np.stack([np.bincount(step[side], minlength=STEPS + 1) for side in (~good, good)])
+
+    bad, good = _totals(rows, by_score, 2 * (STEPS + 1)).reshape(2, -1)
+    limits = np.union1d(np.flatnonzero(bad + good), [STEPS])
+    bad_caught, good_lost = (bad.sum() - np.cumsum(bad))[limits], (good.sum() - np.cumsum(good))[limits]
     worth = np.where(good_lost <= lost * max(good.sum(), 1), bad_caught - good_lost, -np.inf)
     best = int(worth.argmax())
-    above = limits[best + 1] if best + 1 < len(limits) else 1.0
-    forest.threshold = float((limits[best] + above) / 2)
+    above = limits[best + 1] - 1 if best + 1 < len(limits) else STEPS
+    forest.threshold = float((limits[best] + above) / 2 / STEPS)
     return forest
 
 

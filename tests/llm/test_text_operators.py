@@ -255,6 +255,20 @@ def test_pipeline_selects_rows_whatever_their_ids(spark, small):
     assert found and corpus_pipeline.identify_language(spark, docs.withColumn("doc_id", F.lit(None).cast("long")), small).count() == found
 
 
+def test_every_labelled_document_counts_for_the_forest(spark):
+    rng = random.Random(4)
+    words = [f"word{i}" for i in range(5000)]
+    texts = [" ".join(rng.sample(words, 40)) + " #" * (i % 7) for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    labels = spark.createDataFrame([(i, int(i % 7 < 6)) for i in range(3000)], "doc_id long, quality int")
+    forest = quality.fit_forest(docs, labels)
+    data = quality.features(quality.statistics(texts))
+    good = np.arange(3000) % 7 < 6
+    want = quality.IsolationForest.fit(data[good], data.min(axis=0), data.max(axis=0))
+    assert np.array_equal(forest.depth, want.depth) and forest.usual == want.usual
+    assert np.array_equal(forest.score(data) <= forest.threshold, good)
+
+
 def test_path_lengths_equal_a_plain_recursion():
     rng = np.random.default_rng(8)
     data, height = rng.random((60, 3)), 6
