@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metricwatch.sources.tables import read_if_present
-from metricwatch.functions.joins import pin_small
+from metricwatch.functions.joins import bounded_broadcast, pin_small
 from metricwatch.operators import detect as D
 from metricwatch.operators import publish as PB
 from metricwatch.operators import readings as R
@@ -207,7 +207,7 @@ def sustained_alerts(decoded: DataFrame, rules: DataFrame, out_path: str, checkp
     """
     pinned = pin_small(rules)
     usage = M.timed_readings(decoded).where("time is not null and value is not null and not isnan(value)").withWatermark(
-        "time", WATERMARK).join(pinned.select("topic", "metric").distinct(), ["topic", "metric"], "left_semi")
+        "time", WATERMARK).join(bounded_broadcast(pinned.select("topic", "metric").distinct()), ["topic", "metric"], "left_semi")
     means = usage.groupBy(F.window("time", length).alias("span"), "topic", "metric", "host").agg(
         F.avg(100 - F.col("value")).alias("value"))
     judged = D.classify(D.attach_rules(means, pinned), complement=False).withColumns({

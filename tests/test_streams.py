@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from metricwatch.plans import samples as SQ
 from metricwatch.plans import streams as ST
+from metricwatch.plans.messages import registry_of
+from metricwatch.sources import messages as M
 from metricwatch.sources import rules as RL
 from metricwatch.sources.tables import read_if_present
 from metricwatch.streaming import jobs as J
@@ -27,6 +29,15 @@ def _land_in_arrival_order(spark, folder, table, landing, parts=4):
             .write.parquet(f"{landing}/{table}-{i:02d}")
 
 
+def test_sustained_alerts_do_not_shuffle_single_readings(spark, small, tmp_path, capsys):
+    messages = SRC.file_stream(spark, small, "metric_messages", SRC.MESSAGE_SCHEMA)
+    rules = RL.rules_scan(spark.read.parquet(f"{small}/rule_lines.parquet"))
+    query = J.sustained_alerts(M.decode_all(messages, registry_of(spark, small)), rules, str(tmp_path / "alerts"), str(tmp_path / "ck"))
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "LeftSemi" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_detection_is_the_same_whatever_the_batches(spark, small, tmp_path):
     landing = str(tmp_path / "landing")
     _land_in_arrival_order(spark, small, "cpu_samples", landing)
