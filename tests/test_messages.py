@@ -8,6 +8,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from avro_rowwise import Truncated, decode_exact
 from metricwatch.plans import messages as MQ
@@ -18,6 +19,7 @@ from metricwatch.operators.publish import require_encodable
 from metricwatch.plans import publish as PQ
 from metricwatch.plans.publish import alert_schema
 from metricwatch.session import work_folder
+from metricwatch.sources import messages as M
 from metricwatch.sources.messages import decode_all, decode_topic
 from metricwatch.sources.registry import Registry
 from rowcompare import _norm, diff, spark_rows
@@ -193,6 +195,24 @@ def test_streaming_job_publishes_encodable_alerts(spark, folder):
     assert got == want, diff(got, want)
 
 
+def test_ingest_deals_a_hot_topic_over_tasks(spark, small, monkeypatch):
+    monkeypatch.setattr(M, "OFFSET_RANGE", 50)
+    work = work_folder(spark, "ingest-hot-topic")
+    messages = spark.read.parquet(f"{small}/metric_messages.parquet").where("topic = 'host.cpu'").withColumns(
+        {"partition": F.lit(1), "timestamp": F.lit(dt.datetime(2025, 3, 3, 12))})
+    # One split holds all staged messages, so that only the ingest itself can deal them out.
+    changed = {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "1",
+               "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        MQ.ingest_messages(spark, messages, MQ.registry_of(spark, small), f"{work}/readings", f"{work}/rejects")
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
+    assert len(spark.read.parquet(f"{work}/readings").inputFiles()) >= 4
+
+
 def test_ingest_is_keyed_and_replay_safe(spark, folder):
     work = work_folder(spark, "ingest-test")
     messages = spark.read.parquet(f"{folder}/metric_messages.parquet")
