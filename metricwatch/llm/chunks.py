@@ -29,7 +29,10 @@ _CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
                 limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of the batches in slices of about ``limit`` bytes of text."""
+    """The rows of the batches in slices of about ``limit`` bytes of text.
+
+    After the last one, unused buffers go back to the system: workers wait for their next task without them.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -38,6 +41,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
         starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in itertools.pairwise(starts):
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
 
 
 def index_chunks(texts: Iterable[str | None]) -> tuple[list[np.ndarray], list[str]]:

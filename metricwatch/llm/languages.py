@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.workers import ensure_on_workers
+from ..functions.workers import ensure_on_workers, release_memory
 from .chunks import text_blocks
 
 #: N-grams in a profile.
@@ -67,6 +67,7 @@ def learn_profiles(labelled: DataFrame, *, sample: int = SAMPLE, most: int = PRO
         F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for block in text_blocks(batches):
             grams: dict[str, list] = {}
             for lang, text in zip(block.column("lang").to_pylist(), block.column("text").to_pylist()):
@@ -123,6 +124,7 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], *, most: int = PR
     guess = classifier(profiles, most)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for block in text_blocks(batches):
             langs, scores = zip(*map(guess, block.column("text").to_pylist()))
             yield pa.RecordBatch.from_arrays([block.column("id"), pa.array(langs), pa.array(scores)],
@@ -140,6 +142,7 @@ def in_known_languages(docs: DataFrame, profiles: dict[str, np.ndarray], least_s
     guess = classifier(profiles)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for block in text_blocks(batches, text_column):
             found = map(guess, block.column(text_column).to_pylist())
             yield block.filter(pa.array([lang != "und" and score >= least_score for lang, score in found]))

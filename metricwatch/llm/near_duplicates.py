@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.components import connected_components
-from ..functions.workers import ensure_on_workers
+from ..functions.workers import ensure_on_workers, release_memory
 from ..session import work_folder
 from .chunks import ragged, text_blocks
 
@@ -238,6 +238,7 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, miss:
     folder = work_folder(spark, "near-duplicates")
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for block in text_blocks(batches, limit=2 << 20):
             sets = shingle_sets(block.column("text").to_pylist(), words)
             full = [s for s in sets if len(s)]

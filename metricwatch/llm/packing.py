@@ -20,6 +20,9 @@ from ..functions.workers import ensure_on_workers
 from .chunks import gather, index_chunks, ragged, text_blocks
 from .token_counts import once_each
 
+#: Bytes of text tokenized at a time; the pieces of a larger block are packed together.
+STEP_BYTES = 2 << 20
+
 PIECES = ("id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
@@ -80,7 +83,8 @@ def pack_documents(docs: DataFrame, definition: str, *, capacity: int = 4096, en
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 32
         for block in text_blocks(batches):
-            tokens = tokenize(definition, block.column("text").to_pylist(), end_id)
+            tokens = [ids for step in text_blocks([block], limit=STEP_BYTES)
+                      for ids in tokenize(definition, step.column("text").to_pylist(), end_id)]
             sizes = np.array([len(t) for t in tokens], np.int64)
             counts = -(-sizes // capacity)
             doc = np.repeat(np.arange(len(tokens)), counts)

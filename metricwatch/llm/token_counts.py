@@ -13,13 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Encoding, Tokenizer
 
-from ..functions.workers import ensure_on_workers
+from ..functions.workers import ensure_on_workers, remembered
 from .chunks import index_chunks, split_mark, text_blocks
 
 #: Pre-tokens given to the tokenizer at a time, and those that a Python worker remembers between blocks.
 BATCH, REMEMBERED = 20_000, 500_000
 
 
+@remembered
 @lru_cache(maxsize=1)
 def load_tokenizer(definition: str) -> tuple[Tokenizer, dict]:
     """A tokenizer from its JSON text, for a task that has one core, and the worker's memory for its results."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from metricwatch.functions.workers import release_memory
 from metricwatch.llm import (
     bpe, conversations, languages, lines, near_duplicates, neighbours, packing, quality, sharding, token_counts,
 )
@@ -84,6 +85,15 @@ def test_packing_holds_every_token_once(odd_docs, empty_docs):
     assert packing.pack_documents(empty_docs, definition).count() == 0
 
 
+def test_other_work_gets_the_memory_of_tokenizing():
+    definition = _definition("word_bpe_49k.json")
+    ids = packing.tokenize(definition, ["some words to remember"], 2)[0].tolist()
+    assert token_counts.load_tokenizer.cache_info().currsize == 1
+    release_memory()
+    assert token_counts.load_tokenizer.cache_info().currsize == 0
+    assert packing.tokenize(definition, ["some words to remember"], 2)[0].tolist() == ids
+
+
 def test_first_fit_equals_a_plain_search():
     sizes = np.random.default_rng(1).integers(1, 100, 300)
     free, want = [], {}
